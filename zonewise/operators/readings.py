@@ -53,9 +53,7 @@ def join_registry(readings: DataFrame, registry: DataFrame, broadcast: bool) ->
     otherwise Spark shuffles both sides and adaptive execution splits a hot
     device's partition.
     """
-    side = registry.select(
-        F.col("device_id").alias("_reg_id"), "cyclist", "threshold_speed"
-    )
+    side = registry.withColumnRenamed("device_id", "_reg_id")
     if broadcast:
         side = F.broadcast(side)
     joined = readings.join(side, readings["device_id"].cast("bigint") == side["_reg_id"])
