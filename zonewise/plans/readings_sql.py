@@ -122,9 +122,15 @@ ENRICHED_CTES = with_ctes(PARSED_CTE, DECODED_CTE, CLEAN_CTE, ENRICHED_CTE)
 
 DECODED_ENVELOPES_SQL = with_ctes(PARSED_CTE, DECODED_CTE) + "SELECT * FROM decoded"
 
-QUARANTINED_RECORDS_SQL = with_ctes(PARSED_CTE) + (
-    "SELECT shard_id, seq_no, arrival_ts, payload FROM parsed WHERE NOT usable"
-)
+QUARANTINED_RECORDS_SQL = with_ctes(PARSED_CTE) + """
+SELECT shard_id, seq_no, arrival_ts, payload,
+  CASE WHEN payload IS NULL OR trim(payload) = '' THEN 'empty payload'
+       WHEN j IS NULL THEN 'not JSON text'
+       WHEN json_type(j) <> 'OBJECT' THEN 'JSON but not an object'
+       WHEN coalesce(json_type(j, '$.data'), 'NULL') = 'NULL' THEN 'data member missing or null'
+       ELSE 'data member not an object' END AS reason
+FROM parsed WHERE NOT usable
+"""
 
 CLEAN_READINGS_SQL = with_ctes(PARSED_CTE, DECODED_CTE, CLEAN_CTE) + (
     'SELECT shard_id, seq_no, "timestamp", device_id, speed_km_per_h, power_watts, '
