@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonewise.operators import envelopes, publish, readings, registry
 from zonewise.plans.common import Telemetry
+from zonewise.session import ship_package
 
 
 def scan_sensor_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +50,7 @@ def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rider_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Registry names that differ only in case, spacing or Unicode form."""
+    ship_package(spark)
     return registry.rider_name_variants(Telemetry(spark, folder).registry)
 
 

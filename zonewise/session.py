@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so its own disk is shared by all.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="zonewise-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -57,3 +62,29 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job below the shared folder."""
     return os.path.join(shared_dir(spark), "zonewise", job, uuid.uuid4().hex)
+
+
+_SHIPPED_FLAG = "spark.zonewise.pythonPackageShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs with pandas UDFs or grouped state functions run library code in
+    executor Python processes; the package is zipped on the driver and
+    distributed with ``addPyFile`` unless it is already installed there.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="zonewise-py-"), "zonewise.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_FLAG, "true")

@@ -1,0 +1,148 @@
+"""Per-rider state on the stream: ride changes and running red-zone time.
+
+``lag`` is not available on a stream, so each rider series keeps its last
+reading and red-zone total in Spark's state store through
+``applyInPandasWithState``. Rows of a micro-batch are sorted per rider and
+processed as numpy arrays. A row ordered at or before the stored last
+reading arrived too late: it gets NULL changes and leaves the state alone,
+so on in-order input the stream gives the batch metrics exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from zonewise.constants import RED_ZONE, RIDER_KEY
+from zonewise.operators import envelopes, readings
+
+MEASURE_CHANGES = {
+    "speed_km_per_h": "speed_change",
+    "elevation_m": "elevation_change",
+    "power_watts": "power_change",
+}
+
+STATE_SCHEMA = (
+    "ts_us bigint, seq_no bigint, shard_id string, speed_km_per_h int, "
+    "elevation_m int, power_watts int, red boolean, readings bigint, red_micros bigint"
+)
+CHANGES_SCHEMA = (
+    "shard_id string, seq_no bigint, ts_us bigint, device_id int, cyclist string, "
+    "threshold_speed int, speed_km_per_h int, elevation_m int, power_watts int, "
+    "speed_change bigint, elevation_change bigint, power_change bigint"
+)
+TOTALS_SCHEMA = (
+    "device_id int, cyclist string, threshold_speed int, readings bigint, red_micros bigint"
+)
+
+
+def series_input(records: DataFrame, registry: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+    """Deduplicated, timestamped, labelled (not zero-filled) stream rows.
+
+    Re-delivered copies share (shard_id, seq_no) and arrive together; the
+    watermark on arrival time bounds the dedup state.
+    """
+    unique = records.withWatermark("arrival_ts", dedup_delay).dropDuplicatesWithinWatermark(
+        ["shard_id", "seq_no"]
+    )
+    clean = readings.clean_readings(envelopes.decode_envelopes(unique)).where(
+        F.col("timestamp").isNotNull()
+    )
+    zoned = readings.zone_readings(
+        clean, registry, readings.fits_broadcast(registry), fill=False
+    )
+    return zoned.select(
+        "shard_id", "seq_no", F.unix_micros("timestamp").alias("ts_us"), *RIDER_KEY,
+        *MEASURE_CHANGES, (F.col("zone") == F.lit(RED_ZONE)).alias("red"),
+    )
+
+
+def _after(pdf: pd.DataFrame, last: tuple) -> np.ndarray:
+    """Rows ordered strictly after the stored last reading."""
+    ts, seq, shard = last[0], last[1], last[2]
+    later_ts = pdf["ts_us"].to_numpy() > ts
+    same_ts = pdf["ts_us"].to_numpy() == ts
+    later_seq = pdf["seq_no"].to_numpy() > seq
+    same_seq = pdf["seq_no"].to_numpy() == seq
+    later_shard = pdf["shard_id"].astype(str).to_numpy() > str(shard)
+    return later_ts | (same_ts & (later_seq | (same_seq & later_shard)))
+
+
+def _advance(pdf: pd.DataFrame, state: GroupState):
+    """Changes for one rider's rows of the batch; updates the rider's state.
+
+    Returns the sorted rows, their changes, and the running reading count
+    and red-zone micros.
+    """
+    pdf = pdf.sort_values(["ts_us", "seq_no", "shard_id"], kind="mergesort").reset_index(drop=True)
+    last = state.get if state.exists else None
+    count = int(last[7]) if last else 0
+    red_micros = int(last[8]) if last else 0
+    fresh = _after(pdf, last) if last else np.ones(len(pdf), dtype=bool)
+    changes = {c: pd.array([pd.NA] * len(pdf), dtype="Int64") for c in MEASURE_CHANGES.values()}
+    idx = np.flatnonzero(fresh)
+    new_last = tuple(last[:7]) if last else None
+    if len(idx):
+        rows = pdf.loc[idx]
+        for i, (measure, change) in enumerate(MEASURE_CHANGES.items()):
+            cur = pd.array(rows[measure].tolist(), dtype="Int64")
+            before = [last[3 + i] if last and last[3 + i] is not None else pd.NA]
+            prev = pd.array(before + cur[:-1].tolist(), dtype="Int64")
+            changes[change][idx] = cur - prev
+        ts = rows["ts_us"].to_numpy(dtype=np.int64)
+        red = rows["red"].fillna(False).to_numpy(dtype=bool)
+        prev_ts = np.concatenate([[last[0] if last else ts[0]], ts[:-1]])
+        prev_red = np.concatenate([[bool(last[6]) if last else False], red[:-1]])
+        red_micros += int(np.sum(np.where(prev_red, ts - prev_ts, 0)))
+        tail = rows.iloc[-1]
+        new_last = (
+            int(tail["ts_us"]), int(tail["seq_no"]), str(tail["shard_id"]),
+            *(None if pd.isna(tail[m]) else int(tail[m]) for m in MEASURE_CHANGES),
+            bool(red[-1]),
+        )
+    count += len(pdf)
+    state.update((*new_last, count, red_micros))
+    return pdf, changes, count, red_micros
+
+
+def ride_changes_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf, changes, _, _ = _advance(pdf, state)
+    out = pdf[["shard_id", "seq_no", "ts_us", *RIDER_KEY, *MEASURE_CHANGES]].copy()
+    for change, values in changes.items():
+        out[change] = values
+    yield out
+
+
+def red_time_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    _, _, total_readings, red = _advance(pdf, state)
+    device_id, cyclist, threshold = key
+    yield pd.DataFrame(
+        {
+            "device_id": [device_id], "cyclist": [cyclist], "threshold_speed": [threshold],
+            "readings": [total_readings], "red_micros": [red],
+        }
+    )
+
+
+def ride_changes_stream(rows: DataFrame) -> DataFrame:
+    """Per-reading changes from each rider's previous reading, as a stream."""
+    return rows.groupBy(*RIDER_KEY).applyInPandasWithState(
+        ride_changes_fn, CHANGES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    ).select(
+        "shard_id", "seq_no", F.timestamp_micros("ts_us").alias("timestamp"), *RIDER_KEY,
+        *MEASURE_CHANGES, *MEASURE_CHANGES.values(),
+    )
+
+
+def red_time_stream(rows: DataFrame) -> DataFrame:
+    """Running per-rider red-zone time; one snapshot row per rider and batch."""
+    return rows.groupBy(*RIDER_KEY).applyInPandasWithState(
+        red_time_fn, TOTALS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
