@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 # A lenient integer: surrounding ASCII white space, an optional sign, then
 # digits with an optional fraction, or a bare fraction such as ".5" or ".".
 LENIENT_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]*)\s*$"
+# The same, capturing the number without the white space around it.
+LENIENT_TOKEN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]*))\s*$"
 # A strict integer: optional sign and ASCII digits, spaces around allowed.
 STRICT_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
 # One CSV field: a quoted cell (doubled quotes inside) or a run of
@@ -34,13 +36,18 @@ def lenient_int(text: Column) -> Column:
     ``'.5'`` and ``'.'`` give 0, ``'+7'`` and ``'007'`` give 7. Exponents,
     thousands separators, non-ASCII digits, junk and values outside the
     32-bit range give NULL. The result does not depend on ANSI mode.
+
+    One regex pass extracts the numeric token ('' when the text is not a
+    number); its part before the '.' is then cast.
     """
-    sign = F.regexp_extract(text, r"^\s*([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^\s*[+-]?([0-9]*)", 1)
-    whole = F.when(digits == "", F.lit(0)).otherwise(
-        F.concat(sign, digits).try_cast("int")
+    token = F.regexp_extract(text, LENIENT_TOKEN, 1)
+    whole = F.substring_index(token, ".", 1)
+    return (
+        F.when(token == "", F.lit(None))
+        .when(whole.isin("", "+", "-"), F.lit(0))
+        .otherwise(whole.try_cast("int"))
+        .cast("int")
     )
-    return F.when(text.rlike(LENIENT_NUMBER), whole).cast("int")
 
 
 def strict_int(text: Column) -> Column:

@@ -16,14 +16,12 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def iso_timestamp(text: Column) -> Column:
-    """Parse ISO-8601 text; zone-less text is UTC, anything else is NULL."""
-    zone = F.regexp_extract(text, ISO_DATETIME, 3)
-    local = F.regexp_extract(text, ISO_DATETIME, 1)
-    offset = F.when(zone == "", F.lit("Z")).otherwise(zone)
-    return F.when(
-        text.rlike(ISO_DATETIME),
-        F.concat(local, offset).try_cast("timestamp"),
-    )
+    """Parse ISO-8601 date-and-time text; anything else is NULL.
+
+    Text without a zone is read in the session time zone, which every job
+    pins to UTC (``zonewise.session.use_utc``).
+    """
+    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
 
 
 def utc_day(ts: Column) -> Column:

@@ -90,22 +90,31 @@ def envelope_columns(env: Column) -> list[Column]:
     ]
 
 
+def usable_envelopes(df: DataFrame, *keep: str, payload: str = "payload") -> DataFrame:
+    """Rows of ``df`` whose payload is a usable envelope, parsed once as ``_env``.
+
+    The parse and the usability test sit inside one generator, which Spark
+    does not split: the JSON is parsed once per row, and the filter is not
+    pushed below (and re-evaluated before) earlier operators.
+    """
+    env = F.explode(F.filter(F.array(parse_envelope(F.col(payload))), is_usable))
+    return df.select(*keep, env.alias("_env"))
+
+
 def decode_envelopes(records: DataFrame) -> DataFrame:
     """Usable envelopes of stream records, cells lifted to text columns."""
-    env = parse_envelope(F.col("payload"))
-    return (
-        records.select("shard_id", "seq_no", "arrival_ts", env.alias("_env"))
-        .where(is_usable(F.col("_env")))
-        .select("shard_id", "seq_no", "arrival_ts", *envelope_columns(F.col("_env")))
+    return usable_envelopes(records, "shard_id", "seq_no", "arrival_ts").select(
+        "shard_id", "seq_no", "arrival_ts", *envelope_columns(F.col("_env"))
     )
 
 
-def rejection_reason(payload: Column) -> Column:
+def rejection_reason(payload: Column, env: Column | None = None) -> Column:
     """Why a payload is not a usable envelope (NULL when it is usable).
 
-    The variant parse only runs for rejected rows, which are rare.
+    ``env`` is the payload's parsed envelope when already at hand. The
+    second, variant parse only runs for rejected rows, which are rare.
     """
-    env = parse_envelope(payload)
+    env = parse_envelope(payload) if env is None else env
     tree = F.try_parse_json(payload)
     data = F.try_variant_get(tree, "$.data", "variant")
     data_json = F.to_json(data)

@@ -44,14 +44,17 @@ def zone_label(speed: Column, threshold: Column) -> Column:
     return F.when(speed > threshold, F.lit(RED_ZONE)).otherwise(F.lit(SAFE_ZONE))
 
 
-def join_registry(readings: DataFrame, registry: DataFrame, broadcast: bool) -> DataFrame:
+def join_registry(readings: DataFrame, registry: DataFrame,
+                  broadcast: bool | None = None) -> DataFrame:
     """Inner equi-join of readings to registry rows on ``device_id``.
 
     Readings with a NULL or unregistered id drop out; a device registered
-    twice gives two rows. ``broadcast`` ships the registry to every task
-    (callers decide it from a checked row count, see ``registry.registry_side``);
-    otherwise Spark shuffles both sides and adaptive execution splits a hot
-    device's partition.
+    twice gives two rows. With ``broadcast=None`` the planner decides: it
+    broadcasts the registry only when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution
+    re-checks the real size at run time); a larger registry is joined by
+    shuffle, where adaptive skew handling splits a hot device's partition.
+    ``True`` forces the broadcast, e.g. after ``fits_broadcast`` checked it.
     """
     side = registry.withColumnRenamed("device_id", "_reg_id")
     if broadcast:
@@ -72,7 +75,7 @@ def zero_fill(zoned: DataFrame) -> DataFrame:
 
 
 def zone_readings(
-    clean: DataFrame, registry: DataFrame, broadcast: bool, fill: bool = True
+    clean: DataFrame, registry: DataFrame, broadcast: bool | None = None, fill: bool = True
 ) -> DataFrame:
     """Zoned readings: join, label, then (by default) zero-fill."""
     zoned = label_zones(join_registry(clean, registry, broadcast))
@@ -97,11 +100,24 @@ def repeat_rows(df: DataFrame, times: str = "listed") -> DataFrame:
     return df.select("*", copies.alias("_copy")).drop("_copy", times)
 
 
-# Registries are small next to readings, but their size is not bounded by
-# anything; ship one to every task only when a row count says it fits.
+# Registries are small next to readings, but nothing bounds their size; a
+# caller that wants to force a broadcast checks the row count first.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
+    """True when ``df`` has at most ``max_rows`` rows (runs a job; stops early)."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over every core when it has fewer partitions.
+
+    A large input already has far more partitions than cores and is left
+    alone; a narrow one (a small file, a small micro-batch) would otherwise
+    leave cores idle during payload parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from zonewise.session import ensure_checkpoint_dir
+
 SERIES = "_series"
 BUCKET = "_bucket"
 
@@ -40,6 +42,7 @@ def series_scan(
     tie: Sequence[str] = ("seq_no", "shard_id"),
     flag: Column | None = None,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Attach each row's neighbours within its series.
 
@@ -49,7 +52,9 @@ def series_scan(
     timestamp (NULL for the last row); ``pos``, the 1-based position; and,
     when ``flag`` is given, ``flag_pos``, the number of flagged rows up to
     and including this one. Also keeps ``_series``, a struct of ``key``.
-    ``ts`` must not be NULL.
+    ``ts`` must not be NULL. ``materialize`` checkpoints the shuffled rows
+    (an eager action); without it, Spark computes the input twice, once for
+    the rows and once for the bucket summary.
     """
     order = [F.col(ts), *(F.col(c) for c in tie)]
     flagged = (flag if flag is not None else F.lit(False)).cast("int")
@@ -59,6 +64,14 @@ def series_scan(
         F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)).alias(BUCKET),
         flagged.alias("_flag"),
     )
+    # The typed rows are checkpointed in the shared checkpoint folder: the
+    # in-bucket window (which shuffles them once by rider and bucket) and the
+    # per-bucket summary (which shuffles only partial aggregates) both read
+    # that copy, so upstream work such as payload parsing runs once, and a
+    # lost executor costs a re-read rather than the whole lineage.
+    if materialize:
+        ensure_checkpoint_dir(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     inside = Window.partitionBy(SERIES, BUCKET).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.select(
@@ -68,7 +81,7 @@ def series_scan(
         F.row_number().over(inside).alias("_rn"),
         F.sum("_flag").over(upto).alias("_flag_local"),
     )
-    summary = local.groupBy(SERIES, BUCKET).agg(
+    summary = rows.groupBy(SERIES, BUCKET).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_flag").alias("_nf"),
         F.min(F.col(ts)).alias("_first_ts"),

@@ -16,7 +16,10 @@ class Telemetry:
     """Lazy views of the tables in ``folder`` and the readings derived from them."""
 
     def __init__(self, spark: SparkSession, folder: str,
-                 broadcast_max_rows: int = readings.BROADCAST_MAX_ROWS):
+                 broadcast_max_rows: int | None = None):
+        """``broadcast_max_rows`` forces a broadcast registry join when a row
+        count shows the registry within it; by default the planner decides
+        from size estimates."""
         use_utc(spark)
         self.spark = spark
         self.folder = folder
@@ -25,26 +28,40 @@ class Telemetry:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    @property
+    @cached_property
     def records(self) -> DataFrame:
-        return self.table("stream_records")
+        """The stream table, spread over every core when its scan is narrower.
+
+        A large table scans into far more splits than there are cores and is
+        left alone; a small one stored in few row groups would otherwise
+        leave most cores idle while its payloads are parsed.
+        """
+        return readings.spread(self.table("stream_records"))
 
     @property
     def registry(self) -> DataFrame:
         return self.table("rider_thresholds")
 
     @cached_property
-    def broadcast_registry(self) -> bool:
-        return readings.fits_broadcast(self.registry, self.broadcast_max_rows)
+    def broadcast_registry(self) -> bool | None:
+        if self.broadcast_max_rows is None:
+            return None
+        return readings.fits_broadcast(self.registry, self.broadcast_max_rows) or None
 
-    def decoded(self, dedup: bool = False) -> DataFrame:
-        records = self.records
-        if dedup:
-            records = readings.dedup_records(records)
-        return envelopes.decode_envelopes(records)
+    def decoded(self) -> DataFrame:
+        return envelopes.decode_envelopes(self.records)
 
     def clean(self, dedup: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-        return readings.clean_readings(self.decoded(dedup), keep)
+        """Clean readings; with ``dedup``, one per (shard_id, seq_no).
+
+        Re-delivered copies are identical rows, so they are collapsed after
+        typing: the shuffle then carries a few fixed-width columns instead of
+        the JSON payload, and it runs as a hash aggregate.
+        """
+        clean = readings.clean_readings(self.decoded(), keep)
+        if dedup:
+            clean = readings.dedup_records(clean)
+        return clean
 
     def zoned(self, dedup: bool = False, fill: bool = True,
               registry: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -79,10 +79,7 @@ def sensor_files_to_zones(spark: SparkSession, folder: str) -> DataFrame:
     messages = publish.sensor_publish(t.table("sensor_lines")).select(
         "file_key", "line_no", F.col("value").alias("payload")
     )
-    env = envelopes.parse_envelope(F.col("payload"))
-    decoded = messages.select("file_key", "line_no", env.alias("_env")).where(
-        envelopes.is_usable(F.col("_env"))
-    ).select(
+    decoded = envelopes.usable_envelopes(messages, "file_key", "line_no").select(
         "file_key", "line_no",
         F.lit(None).cast("string").alias("shard_id"),
         F.lit(None).cast("bigint").alias("seq_no"),

@@ -59,6 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder; returns it."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job below the shared folder."""
     return os.path.join(shared_dir(spark), "zonewise", job, uuid.uuid4().hex)

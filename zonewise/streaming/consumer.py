@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonewise.constants import MILESTONE_EVERY, MILESTONE_NOTICE
 from zonewise.operators import envelopes, readings, store
+from zonewise.operators.readings import spread
 from zonewise.streaming.batches import read_batches, write_batch
 
 RegistryLoader = Callable[[], DataFrame]
@@ -72,12 +73,11 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: RegistryLoader
                   out: ConsumerOutputs) -> None:
     """Quarantine, zone and store one micro-batch, then record its count."""
     spark = batch.sparkSession
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(envelopes.quarantine_bad_records(batch), out.quarantine, batch_id)
-        registry = load_registry()
         clean = readings.clean_readings(envelopes.decode_envelopes(batch))
-        zoned = readings.zone_readings(clean, registry, readings.fits_broadcast(registry))
+        zoned = readings.zone_readings(clean, load_registry())
         items = zoned.select(
             F.col("device_id").cast("bigint").alias("device_id"),
             *(c for c in store.ITEM_COLUMNS if c != "device_id"),

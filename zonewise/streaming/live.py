@@ -17,7 +17,7 @@ from zonewise.streaming.batches import write_batch
 def zoned_stream(records: DataFrame, registry: DataFrame, fill: bool = True) -> DataFrame:
     """Stream-static pipeline: decode, clean and zone a stream of records."""
     clean = readings.clean_readings(envelopes.decode_envelopes(records))
-    return readings.zone_readings(clean, registry, readings.fits_broadcast(registry), fill)
+    return readings.zone_readings(clean, registry, fill=fill)
 
 
 def start_rider_zone_counts(records: DataFrame, registry: DataFrame, root: str,

@@ -54,7 +54,7 @@ def series_input(records: DataFrame, registry: DataFrame, dedup_delay: str = "1
         F.col("timestamp").isNotNull()
     )
     zoned = readings.zone_readings(
-        clean, registry, readings.fits_broadcast(registry), fill=False
+        clean, registry, fill=False
     )
     return zoned.select(
         "shard_id", "seq_no", F.unix_micros("timestamp").alias("ts_us"), *RIDER_KEY,
