@@ -121,3 +121,31 @@ def rider_metrics_summary(enriched: DataFrame) -> DataFrame:
         "abs_power_change", "red_micros",
     )
 
+
+
+def red_share_by_day(enriched: DataFrame) -> DataFrame:
+    """Per rider series and UTC day: time covered, time in the red zone, share.
+
+    Each row covers the time until the rider's next reading (0 for the last
+    one) and counts toward the UTC day of its own timestamp.
+    """
+    from zonewise.functions import utc_day
+
+    scanned = scanned_series(enriched)
+    gap = F.when(
+        F.col("next_ts").isNotNull(), _micros(F.col("next_ts")) - _micros(F.col("timestamp"))
+    ).otherwise(F.lit(0))
+    per = scanned.select(
+        *RIDER_KEY, "listed", utc_day(F.col("timestamp")).alias("day"),
+        gap.alias("_gap"), red_duration().alias("_red"),
+    ).groupBy("day", *RIDER_KEY, "listed").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("_gap").cast("bigint").alias("covered_micros"),
+        F.sum("_red").cast("bigint").alias("red_micros"),
+    )
+    share = F.when(
+        F.col("covered_micros") > 0, F.col("red_micros") / F.col("covered_micros")
+    )
+    return repeat_rows(per).select(
+        "day", *RIDER_KEY, "readings", "covered_micros", "red_micros", share.alias("red_share")
+    )

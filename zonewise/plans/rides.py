@@ -47,6 +47,11 @@ def rider_metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.rider_metrics_summary(_enriched_by_rider(Telemetry(spark, folder)))
 
 
+def rider_red_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rider and UTC day: time covered by readings and the share spent in the red zone."""
+    return metrics.red_share_by_day(_enriched_by_rider(Telemetry(spark, folder)))
+
+
 def top_red_time_riders(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Riders with the most red-zone time; ties share a rank and all make the cut.
 

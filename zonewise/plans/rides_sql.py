@@ -133,3 +133,14 @@ SELECT device_id, arg_max_null("timestamp", ("timestamp", seq_no)) AS "timestamp
        arg_max_null(elevation_m, ("timestamp", seq_no)) AS elevation_m
 FROM zoned WHERE "timestamp" IS NOT NULL GROUP BY device_id
 """
+
+RIDER_RED_SHARE_BY_DAY_SQL = SERIES_CTES + """
+SELECT day, device_id, cyclist, threshold_speed, readings, covered_micros, red_micros,
+       CASE WHEN covered_micros > 0 THEN red_micros / covered_micros END AS red_share
+FROM (SELECT CAST("timestamp" AS DATE) AS day, device_id, cyclist, threshold_speed, listed,
+             count(*) AS readings,
+             CAST(sum(CASE WHEN next_ts IS NOT NULL THEN epoch_us(next_ts) - epoch_us("timestamp")
+                           ELSE 0 END) AS BIGINT) AS covered_micros,
+             CAST(sum(red_us) AS BIGINT) AS red_micros
+      FROM timed GROUP BY ALL), range(listed)
+"""

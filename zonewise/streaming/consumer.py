@@ -23,14 +23,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonewise.constants import MILESTONE_EVERY, MILESTONE_NOTICE
-from zonewise.operators import envelopes, readings, store
+from zonewise.operators import envelopes, positions, readings, store
 from zonewise.operators.readings import spread
-from zonewise.streaming.batches import read_batches, write_batch
+from zonewise.streaming.batches import batch_path, read_batches, write_batch
 
 RegistryLoader = Callable[[], DataFrame]
 
@@ -53,13 +54,30 @@ class ConsumerOutputs:
     def counts(self) -> str:
         return os.path.join(self.root, "counts")
 
+    @property
+    def positions(self) -> str:
+        return os.path.join(self.root, "positions")
+
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoint")
 
 
 def previous_total(spark: SparkSession, counts: str, batch_id: int) -> int:
-    """Running total after the latest batch before ``batch_id`` (0 if none)."""
+    """Running total after the latest batch before ``batch_id`` (0 if none).
+
+    Batch ids rise by one per micro-batch and every batch writes its count
+    row, so normally only the previous batch's folder is read; the whole
+    count log is searched only when that folder is missing.
+    """
+    if batch_id == 0:
+        return 0
+    try:
+        row = spark.read.parquet(batch_path(counts, batch_id - 1)).first()
+        if row is not None:
+            return int(row.total)
+    except AnalysisException:
+        pass
     done = read_batches(spark, counts)
     if done is None:
         return 0
@@ -69,9 +87,26 @@ def previous_total(spark: SparkSession, counts: str, batch_id: int) -> int:
     return int(row.t) if row is not None and row.t is not None else 0
 
 
+def committed_positions(batch: DataFrame, consumer_name: str) -> DataFrame:
+    """The greatest sequence number the batch processed in each shard."""
+    return batch.groupBy("shard_id").agg(F.max("seq_no").alias("seq_no")).select(
+        F.lit(consumer_name).alias("consumer"), "shard_id", "seq_no",
+        F.current_timestamp().alias("committed_at"),
+    )
+
+
+def latest_positions(spark: SparkSession, out: ConsumerOutputs) -> DataFrame:
+    """Per (consumer, shard): the position committed by the newest batch."""
+    log = spark.read.parquet(out.positions)
+    return log.groupBy("consumer", "shard_id").agg(
+        F.max_by("seq_no", "batch_id").alias("seq_no")
+    )
+
+
 def process_batch(batch: DataFrame, batch_id: int, load_registry: RegistryLoader,
-                  out: ConsumerOutputs) -> None:
-    """Quarantine, zone and store one micro-batch, then record its count."""
+                  out: ConsumerOutputs, consumer_name: str = "zone-writer") -> None:
+    """Quarantine, zone and store one micro-batch, then record its count and
+    the shard positions it reached (as ``shard_checkpoints`` rows)."""
     spark = batch.sparkSession
     batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -88,6 +123,7 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: RegistryLoader
         total = previous_total(spark, out.counts, batch_id) + written
         counts = spark.createDataFrame([(written, total)], "n bigint, total bigint")
         write_batch(counts, out.counts, batch_id)
+        write_batch(committed_positions(batch, consumer_name), out.positions, batch_id)
     finally:
         batch.unpersist()
 
@@ -97,16 +133,22 @@ def start_zone_consumer(
     load_registry: RegistryLoader,
     out: ConsumerOutputs,
     trigger: dict | None = None,
+    resume_from: DataFrame | None = None,
+    consumer_name: str = "zone-writer",
 ) -> StreamingQuery:
     """Start the consumer on a streaming DataFrame of stream records.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default runs
     until the available input is consumed (``availableNow``). A deployment
-    would use ``{"processingTime": "3 seconds"}``.
+    would use ``{"processingTime": "3 seconds"}``. ``resume_from`` holds
+    committed positions (``shard_id``, ``position``), one row per shard;
+    records at or before them are skipped.
     """
+    if resume_from is not None:
+        records = positions.after_positions(records, resume_from)
     return (
         records.writeStream.foreachBatch(
-            lambda df, batch_id: process_batch(df, batch_id, load_registry, out)
+            lambda df, batch_id: process_batch(df, batch_id, load_registry, out, consumer_name)
         )
         .option("checkpointLocation", out.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))

@@ -11,6 +11,22 @@ from pyspark.sql import functions as F
 from zonewise.sources.tables import TABLE_SCHEMAS, table_path
 
 
+def event_stream(raw: DataFrame) -> DataFrame:
+    """Stream records from a Kafka-style source (key, value, partition, offset, timestamp).
+
+    A broker's partition plays the shard, its offset the sequence number
+    and its append time the arrival time. Start such a source from the
+    earliest offsets and bound micro-batches with ``maxOffsetsPerTrigger``.
+    """
+    return raw.select(
+        F.col("offset").cast("bigint").alias("seq_no"),
+        F.format_string("shard-%03d", F.col("partition")).alias("shard_id"),
+        F.col("key").cast("string").alias("partition_key"),
+        F.col("timestamp").cast("timestamp").alias("arrival_ts"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -49,13 +65,18 @@ def landed_files(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    root = landing.split("://", 1)[-1].rstrip("/")
-    key = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + re.escape(root) + "/(.*)$", 1)
     return reader.load(landing).select(
-        F.url_decode(key).alias("file_key"), F.col("value").alias("content")
+        file_key_column(landing), F.col("value").alias("content")
     )
 
 
+def file_key_column(root: str):
+    """A file's path relative to ``root``, from the source's file metadata."""
+    bare = root.split("://", 1)[-1].rstrip("/")
+    key = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + re.escape(bare) + "/(.*)$", 1)
+    return F.url_decode(key).alias("file_key")
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """Whole files as numbered lines (``file_key``, ``line_no``, ``line``).
 
