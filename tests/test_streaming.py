@@ -12,7 +12,7 @@ from zonewise.operators import envelopes
 from zonewise.plans import readings, rides, uploads
 from zonewise.sources.tables import TABLE_SCHEMAS, read_table
 from zonewise.streaming import consumer, live, stateful
-from zonewise.streaming.batches import write_batch
+from zonewise.streaming.batches import read_batch, read_batches, write_batch
 
 
 def _split_stream(spark, folder, parts=4):
@@ -55,9 +55,9 @@ def test_consumer_survives_a_restart(spark, scratch_dir):
     q = consumer.start_zone_consumer(_stream(spark, landing), loader, out)
     q.awaitTermination()
     # Replaying an already committed batch rewrites its own folders only.
-    first = spark.read.parquet(os.path.join(out.store, "batch_id=0")).count()
+    first = read_batch(spark, out.store, 0).count()
     consumer.process_batch(spark.read.parquet(files[0]), 0, loader, out)
-    assert spark.read.parquet(os.path.join(out.store, "batch_id=0")).count() == first
+    assert read_batch(spark, out.store, 0).count() == first
     _land(files[2:], landing, start=2)
     q = consumer.start_zone_consumer(_stream(spark, landing), loader, out)
     q.awaitTermination()
@@ -126,7 +126,7 @@ def test_stateful_changes_equal_batch_on_in_order_input(spark, scratch_dir):
     ).option("checkpointLocation", out + "_ck").trigger(availableNow=True).start()
     q.awaitTermination()
     key = ["shard_id", "seq_no", "device_id", "cyclist", "threshold_speed"]
-    got = spark.read.parquet(out)
+    got = read_batches(spark, out)
     for measure in ("speed_change", "power_change", "elevation_change"):
         job = getattr(rides, measure)
         want = job(spark, folder).select(*key, measure).distinct()

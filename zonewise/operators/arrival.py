@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from zonewise.operators.series import DEFAULT_BUCKET_MICROS
+from zonewise.session import ensure_checkpoint_dir
 
 
-def out_of_order(rows: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+def out_of_order(rows: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS,
+                 materialize: bool = True) -> DataFrame:
     """Per device: records, how many arrived after a later-stamped one, worst lag.
 
     ``rows`` carries device_id, seq_no, timestamp and arrival_ts, one row per
@@ -20,6 +22,11 @@ def out_of_order(rows: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) ->
     """
     bucket = F.floor(F.unix_micros("arrival_ts") / F.lit(bucket_micros))
     rows = rows.select("device_id", "seq_no", "timestamp", "arrival_ts", bucket.alias("_b"))
+    if materialize:
+        # The window and the per-bucket summary both read one checkpointed
+        # copy, so the stream is parsed once.
+        ensure_checkpoint_dir(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     inside = (
         Window.partitionBy("device_id", "_b")
         .orderBy("arrival_ts", "seq_no")

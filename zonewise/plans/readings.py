@@ -44,11 +44,19 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages sent more than once: one partition key and payload, several records.
 
-    Re-deliveries are collapsed first, so a copy is a distinct record.
+    Re-deliveries (same shard and sequence number) count once. The partition
+    key carries the publish timestamp, so repeats are rare: candidate keys
+    are found first from small (key, shard, sequence) rows, and only the
+    candidates' payload text is shuffled for the exact comparison.
     """
-    records = readings.dedup_records(Telemetry(spark, folder).records)
+    records = Telemetry(spark, folder).records
+    keys = records.select("partition_key", "shard_id", "seq_no").distinct()
+    candidates = keys.groupBy("partition_key").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") >= 2
+    ).select("partition_key")
+    repeated = readings.dedup_records(records.join(candidates, "partition_key", "left_semi"))
     return (
-        records.groupBy("partition_key", "payload")
+        repeated.groupBy("partition_key", "payload")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("seq_no").alias("first_seq_no"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonewise.session import run_dir, ship_package, use_utc
 from zonewise.sources.tables import read_table
 from zonewise.streaming import consumer, live, stateful
-from zonewise.streaming.batches import write_batch
+from zonewise.streaming.batches import read_batches, write_batch
 from zonewise.streaming.sources import stream_table
 
 
@@ -101,7 +101,7 @@ def stream_ride_changes(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "stream_ride_changes")
     rows = stateful.series_input(stream_table(spark, folder), read_table(spark, folder, "rider_thresholds"))
     _finish(_start_append(stateful.ride_changes_stream(rows), root))
-    return spark.read.parquet(root + "/out").drop("batch_id")
+    return read_batches(spark, root + "/out").drop("batch_id")
 
 
 def stream_time_in_red_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def stream_time_in_red_zone(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "stream_time_in_red_zone")
     rows = stateful.series_input(stream_table(spark, folder), read_table(spark, folder, "rider_thresholds"))
     _finish(_start_append(stateful.red_time_stream(rows), root))
-    snapshots = spark.read.parquet(root + "/out")
+    snapshots = read_batches(spark, root + "/out")
     latest = F.max_by(F.struct("readings", "red_micros"), F.struct("readings", "batch_id"))
     return snapshots.groupBy("device_id", "cyclist", "threshold_speed").agg(latest.alias("r")).select(
         "device_id", "cyclist", "threshold_speed", "r.readings", "r.red_micros"

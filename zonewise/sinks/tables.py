@@ -77,8 +77,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_documents(documents: DataFrame, path: str) -> None:
-    """Write one JSON document per line of text files below ``path``."""
-    documents.select("document").write.mode("overwrite").text(path)
+    """Write one JSON document per line of text files into a new folder ``path``."""
+    documents.select("document").write.mode("errorifexists").text(path)
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

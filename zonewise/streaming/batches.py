@@ -1,16 +1,21 @@
-"""Idempotent per-micro-batch outputs.
+"""Per-micro-batch outputs that make replays harmless without deleting.
 
-A sink folder holds one sub-folder per batch id. Writing a batch replaces
-that sub-folder, so a batch that Spark replays after a failure overwrites
-its earlier, possibly partial, output and nothing is written twice.
+A sink folder holds ``batch_id=N/attempt=A`` sub-folders. Every attempt of
+a batch writes a new attempt folder (attempt names sort by write time), and
+readers keep only the newest committed attempt of each batch. A batch that
+Spark replays after a failure thus supersedes its earlier, possibly
+partial, output; nothing is written twice and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def batch_path(sink: str, batch_id: int) -> str:
@@ -18,16 +23,32 @@ def batch_path(sink: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Replace the output of ``batch_id`` in ``sink`` with ``df``."""
-    df.write.mode("overwrite").parquet(batch_path(sink, batch_id))
+    """Write ``df`` as a new attempt of ``batch_id`` in ``sink``."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(
+        os.path.join(batch_path(sink, batch_id), f"attempt={attempt}")
+    )
 
 
-def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame | None:
-    """All batch outputs of ``sink`` with a ``batch_id`` column; None if empty."""
+def _newest_attempts(log: DataFrame, by: list[str]) -> DataFrame:
+    latest = log.groupBy(*by).agg(F.max("attempt").alias("attempt"))
+    return log.join(latest, [*by, "attempt"], "left_semi").drop("attempt")
+
+
+def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
+    """Every batch's newest attempt, with a ``batch_id`` column; None if empty."""
+    try:
+        log = spark.read.parquet(sink)
+    except AnalysisException:
+        return None
+    return _newest_attempts(log, ["batch_id"])
+
+
+def read_batch(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
+    """The newest attempt of one batch; None when the batch wrote nothing."""
     try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(sink)
+        log = spark.read.parquet(batch_path(sink, batch_id))
     except AnalysisException:
         return None
+    latest = log.agg(F.max("attempt")).first()[0]
+    return log.where(F.col("attempt") == latest).drop("attempt")

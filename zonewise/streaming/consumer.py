@@ -23,7 +23,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonewise.constants import MILESTONE_EVERY, MILESTONE_NOTICE
 from zonewise.operators import envelopes, positions, readings, store
 from zonewise.operators.readings import spread
-from zonewise.streaming.batches import batch_path, read_batches, write_batch
+from zonewise.streaming.batches import read_batch, read_batches, write_batch
 
 RegistryLoader = Callable[[], DataFrame]
 
@@ -72,12 +71,10 @@ def previous_total(spark: SparkSession, counts: str, batch_id: int) -> int:
     """
     if batch_id == 0:
         return 0
-    try:
-        row = spark.read.parquet(batch_path(counts, batch_id - 1)).first()
-        if row is not None:
-            return int(row.total)
-    except AnalysisException:
-        pass
+    previous = read_batch(spark, counts, batch_id - 1)
+    row = previous.first() if previous is not None else None
+    if row is not None:
+        return int(row.total)
     done = read_batches(spark, counts)
     if done is None:
         return 0
@@ -97,7 +94,7 @@ def committed_positions(batch: DataFrame, consumer_name: str) -> DataFrame:
 
 def latest_positions(spark: SparkSession, out: ConsumerOutputs) -> DataFrame:
     """Per (consumer, shard): the position committed by the newest batch."""
-    log = spark.read.parquet(out.positions)
+    log = read_batches(spark, out.positions)
     return log.groupBy("consumer", "shard_id").agg(
         F.max_by("seq_no", "batch_id").alias("seq_no")
     )
@@ -119,7 +116,7 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: RegistryLoader
             F.current_timestamp().alias("written_at"),
         )
         write_batch(items, out.store, batch_id)
-        written = spark.read.parquet(os.path.join(out.store, f"batch_id={batch_id}")).count()
+        written = read_batch(spark, out.store, batch_id).count()
         total = previous_total(spark, out.counts, batch_id) + written
         counts = spark.createDataFrame([(written, total)], "n bigint, total bigint")
         write_batch(counts, out.counts, batch_id)
@@ -158,7 +155,7 @@ def start_zone_consumer(
 
 def keyed_store(spark: SparkSession, out: ConsumerOutputs) -> DataFrame:
     """The consumer's store resolved to one row per key, newest batch first."""
-    log = spark.read.parquet(out.store)
+    log = read_batches(spark, out.store)
     current = store.newest_per_key(log, ("batch_id", "written_at"), (*store.ITEM_COLUMNS,))
     return current.select(
         F.col("device_id").cast("int").alias("device_id"),
@@ -168,7 +165,7 @@ def keyed_store(spark: SparkSession, out: ConsumerOutputs) -> DataFrame:
 
 def written_counts(spark: SparkSession, out: ConsumerOutputs) -> DataFrame:
     """Per micro-batch that wrote rows: batch id, rows, running total."""
-    return spark.read.parquet(out.counts).where(F.col("n") > 0).select(
+    return read_batches(spark, out.counts).where(F.col("n") > 0).select(
         F.col("batch_id").cast("bigint").alias("batch_id"), "n", "total"
     )
 
@@ -193,5 +190,5 @@ def milestones(counts: DataFrame, every: int = MILESTONE_EVERY) -> DataFrame:
 
 def quarantined(spark: SparkSession, out: ConsumerOutputs) -> DataFrame:
     """Records the consumer set aside, with reasons."""
-    return spark.read.parquet(out.quarantine).drop("batch_id")
+    return read_batches(spark, out.quarantine).drop("batch_id")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonewise.operators import publish, registry
-from zonewise.streaming.batches import write_batch
+from zonewise.streaming.batches import read_batches, write_batch
 from zonewise.streaming.sources import file_lines, landed_files
 
 
@@ -52,7 +52,7 @@ def start_registry_file_load(spark: SparkSession, landing: str, root: str,
 
 
 def loaded_registry(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "registry")).select(
+    return read_batches(spark, os.path.join(root, "registry")).select(
         "device_id", "cyclist", "threshold_speed"
     )
 
@@ -73,4 +73,4 @@ def start_sensor_file_publish(spark: SparkSession, landing: str, root: str,
 
 
 def published_messages(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "messages")).select(*publish.PUBLISHED_COLUMNS)
+    return read_batches(spark, os.path.join(root, "messages")).select(*publish.PUBLISHED_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonewise.constants import RED_ZONE, RIDER_KEY
 from zonewise.operators import envelopes, readings
-from zonewise.streaming.batches import write_batch
+from zonewise.streaming.batches import read_batches, write_batch
 
 
 def zoned_stream(records: DataFrame, registry: DataFrame, fill: bool = True) -> DataFrame:
@@ -46,7 +46,7 @@ def start_rider_zone_counts(records: DataFrame, registry: DataFrame, root: str,
 
 def rider_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     """Latest counts per rider from the update log."""
-    log = spark.read.parquet(os.path.join(root, "updates"))
+    log = read_batches(spark, os.path.join(root, "updates"))
     latest = F.max_by(F.struct("readings", "red_readings", "last_ts"), F.col("batch_id"))
     return log.groupBy(*RIDER_KEY).agg(latest.alias("r")).select(
         *RIDER_KEY, "r.readings", "r.red_readings", "r.last_ts"
@@ -99,4 +99,4 @@ def start_live_registry_zoning(records: DataFrame, load_registry: Callable[[], D
 
 
 def live_zoned(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "zoned")).select(*readings.ZONED_COLUMNS)
+    return read_batches(spark, os.path.join(root, "zoned")).select(*readings.ZONED_COLUMNS)
