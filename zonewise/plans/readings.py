@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -9,6 +11,8 @@ from pyspark.sql.window import Window
 from zonewise.functions import iso_timestamp, lenient_int
 from zonewise.operators import envelopes, readings
 from zonewise.plans.common import Telemetry
+from zonewise.session import run_dir
+from zonewise.sinks.tables import write_rejects
 
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,8 +21,14 @@ def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream rows whose payload is not a usable envelope, with the reason."""
-    return envelopes.quarantine_bad_records(Telemetry(spark, folder).records)
+    """Stream rows whose payload is not a usable envelope, with the reason.
+
+    The rejects are also appended to a side table below the run folder; the
+    usable rows go on through ``decode_envelopes`` untouched.
+    """
+    rejects = envelopes.quarantine_bad_records(Telemetry(spark, folder).records)
+    write_rejects(rejects, os.path.join(run_dir(spark, "quarantine_bad_records"), "rejects"))
+    return rejects
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.operators import envelopes, positions, readings, store
 from zonewise.plans.common import Telemetry
+from zonewise.session import run_dir
+from zonewise.sinks.tables import export_documents, read_current, replace_table
 
 
 def _derived_store_rows(t: Telemetry, records: DataFrame | None = None) -> DataFrame:
@@ -22,18 +26,29 @@ def store_keyed_view(spark: SparkSession, folder: str) -> DataFrame:
     return store.store_keyed_view(Telemetry(spark, folder).table("zone_items"))
 
 
-def zone_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """The compacted store: exactly the current item of every key.
+def compact_store(spark: SparkSession, log: DataFrame, store_root: str) -> DataFrame:
+    """Rewrite a store write log as a new version holding one item per key.
 
-    ``zonewise.sinks.replace_table`` writes it as a new version of the
-    store and switches readers over in one step.
+    Readers of ``store_root`` switch from the old version to the new one in
+    one step (``sinks.tables.read_current``); compacting the result again
+    writes the same rows.
     """
-    return store.store_keyed_view(Telemetry(spark, folder).table("zone_items"))
+    replace_table(store.store_keyed_view(log), store_root)
+    return read_current(spark, store_root)
+
+
+def zone_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The compacted store, written as a new store version and read back."""
+    t = Telemetry(spark, folder)
+    return compact_store(spark, t.table("zone_items"), os.path.join(
+        run_dir(spark, "zone_store_compaction"), "store"))
 
 
 def store_documents_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Current store items as one JSON document each."""
-    return store.document_json(store_keyed_view(spark, folder))
+    """Current store items as one JSON document each, also written as text files."""
+    documents = store.document_json(store_keyed_view(spark, folder))
+    export_documents(documents, os.path.join(run_dir(spark, "store_documents_export"), "documents"))
+    return documents
 
 
 def store_rezone_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.operators import envelopes, publish, readings, registry
 from zonewise.plans.common import Telemetry
-from zonewise.session import ship_package
+from zonewise.session import run_dir, ship_package
+from zonewise.sinks.tables import write_rejects
 
 
 def scan_sensor_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +24,13 @@ def scan_registry_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Registry data rows that fail validation, with the first bad column."""
-    return registry.registry_bad_rows(Telemetry(spark, folder).table("registry_lines"))
+    """Registry data rows that fail validation, with the first bad column.
+
+    The rows are also appended to a quarantine table below the run folder.
+    """
+    rejected = registry.registry_bad_rows(Telemetry(spark, folder).table("registry_lines"))
+    write_rejects(rejected, os.path.join(run_dir(spark, "registry_bad_rows"), "quarantine"))
+    return rejected
 
 
 def registry_load_status(spark: SparkSession, folder: str) -> DataFrame:
