@@ -158,3 +158,63 @@ def test_registry_file_loader_equals_batch_load(spark, scratch_dir):
     file_loads.start_registry_file_load(spark, landing, root, max_files_per_trigger=1).awaitTermination()
     got = file_loads.loaded_registry(spark, root)
     assert _multiset(got) == _multiset(uploads.registry_load(spark, folder))
+
+
+def test_live_registry_edits_reach_later_batches(spark, scratch_dir):
+    folder = table_dir("sf0.001")
+    files = _split_stream(spark, folder, parts=2)
+    landing = os.path.join(scratch_dir, "live_registry_landing")
+    os.makedirs(landing)
+    registry_root = os.path.join(scratch_dir, "live_registry_table")
+    base = read_table(spark, folder, "rider_thresholds")
+    base.write.parquet(os.path.join(registry_root, "v0"))
+    current = {"path": os.path.join(registry_root, "v0")}
+
+    def loader():
+        return spark.read.parquet(current["path"])
+
+    root = os.path.join(scratch_dir, "live_registry_run")
+    _land(files[:1], landing)
+    live.start_live_registry_zoning(_stream(spark, landing), loader, root).awaitTermination()
+    # Every rider's threshold drops to -1 (made up for the test): later
+    # readings with a known speed must all be Red; only unreadable speeds
+    # (labelled Safe, then zero-filled) stay Safe.
+    base.withColumn("threshold_speed", F.lit(-1)).write.parquet(os.path.join(registry_root, "v1"))
+    current["path"] = os.path.join(registry_root, "v1")
+    _land(files[1:], landing, start=1)
+    live.start_live_registry_zoning(_stream(spark, landing), loader, root).awaitTermination()
+    zoned = read_batches(spark, os.path.join(root, "zoned"))
+    later = zoned.where(F.col("batch_id") == 1)
+    assert later.count() > 0
+    assert later.where(F.col("threshold_speed") != -1).count() == 0
+    assert later.where(F.col("zone") == "Safe zone").where(F.col("speed_km_per_h") != 0).count() == 0
+    assert later.where(F.col("zone") == "Red zone").count() > 0
+    earlier = zoned.where(F.col("batch_id") == 0)
+    assert earlier.where(F.col("threshold_speed") == -1).count() == 0
+
+
+def test_consumer_resumed_from_positions_equals_batch_resume(spark, scratch_dir):
+    from zonewise.operators import positions
+    from zonewise.plans import store as store_jobs
+
+    folder = table_dir("sf0.001")
+    commits = positions.latest_commits(read_table(spark, folder, "shard_checkpoints")).where(
+        F.col("consumer") == "zone-writer"
+    )
+    out = consumer.ConsumerOutputs(os.path.join(scratch_dir, "resume_run"))
+    stream = spark.readStream.schema(TABLE_SCHEMAS["stream_records"]).parquet(
+        os.path.join(folder, "stream_records.parquet")
+    ) if os.path.isdir(os.path.join(folder, "stream_records.parquet")) else spark.readStream.schema(
+        TABLE_SCHEMAS["stream_records"]
+    ).option("pathGlobFilter", "stream_records.parquet").parquet(folder)
+    consumer.start_zone_consumer(
+        stream, lambda: read_table(spark, folder, "rider_thresholds"), out, resume_from=commits
+    ).awaitTermination()
+    got = consumer.keyed_store(spark, out).select(
+        F.col("device_id").cast("bigint"), "timestamp", "seq_no", "speed_km_per_h",
+        "power_watts", "elevation_m",
+    )
+    want = store_jobs.stream_consumer_resume(spark, folder).select(*got.columns)
+    assert _multiset(got) == _multiset(want)
+    committed = consumer.latest_positions(spark, out).collect()
+    assert committed and all(r.consumer == "zone-writer" for r in committed)

@@ -1,4 +1,4 @@
-"""Timestamp parsing and rendering that do not depend on the session zone."""
+"""Timestamp parsing, rendering and calendar days for UTC readings."""
 
 from __future__ import annotations
 
@@ -34,8 +34,7 @@ def utc_day(ts: Column) -> Column:
 def utc_text(ts: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> Column:
     """Render a timestamp as UTC wall-clock text.
 
-    ``date_format`` renders in the session time zone, so the instant is first
-    shifted by that zone's offset; jobs that call this pin the session to UTC
-    (see ``zonewise.session.use_utc``), which makes the shift zero.
+    ``date_format`` renders in the session time zone; every job pins the
+    session to UTC first (see ``zonewise.session.use_utc``).
     """
     return F.date_format(ts, pattern)

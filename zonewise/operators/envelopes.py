@@ -142,11 +142,3 @@ def quarantine_bad_records(records: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
     )
 
-
-def split_envelopes(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded envelopes and quarantined records from one pass over the input.
-
-    Both come from the same parsed column, so a cached or checkpointed input
-    is parsed once per output.
-    """
-    return decode_envelopes(records), quarantine_bad_records(records)

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonewise.constants import MILESTONE_EVERY, MILESTONE_NOTICE
 from zonewise.operators import envelopes, positions, readings, store
 from zonewise.operators.readings import spread
+from zonewise.session import use_utc
 from zonewise.streaming.batches import read_batch, read_batches, write_batch
 
 RegistryLoader = Callable[[], DataFrame]
@@ -141,6 +142,7 @@ def start_zone_consumer(
     committed positions (``shard_id``, ``position``), one row per shard;
     records at or before them are skipped.
     """
+    use_utc(records.sparkSession)
     if resume_from is not None:
         records = positions.after_positions(records, resume_from)
     return (

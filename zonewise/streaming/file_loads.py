@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonewise.operators import publish, registry
+from zonewise.session import use_utc
 from zonewise.streaming.batches import read_batches, write_batch
 from zonewise.streaming.sources import file_lines, landed_files
 
 
 def _start(files: DataFrame, handle, root: str, trigger: dict | None) -> StreamingQuery:
+    use_utc(files.sparkSession)
     return (
         files.writeStream.foreachBatch(handle)
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonewise.constants import RED_ZONE, RIDER_KEY
 from zonewise.operators import envelopes, readings
+from zonewise.session import use_utc
 from zonewise.streaming.batches import read_batches, write_batch
 
 
 def zoned_stream(records: DataFrame, registry: DataFrame, fill: bool = True) -> DataFrame:
     """Stream-static pipeline: decode, clean and zone a stream of records."""
+    use_utc(records.sparkSession)
     clean = readings.clean_readings(envelopes.decode_envelopes(records))
     return readings.zone_readings(clean, registry, fill=fill)
 

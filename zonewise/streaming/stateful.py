@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from zonewise.constants import RED_ZONE, RIDER_KEY
 from zonewise.operators import envelopes, readings
+from zonewise.session import use_utc
 
 MEASURE_CHANGES = {
     "speed_km_per_h": "speed_change",
@@ -47,6 +48,7 @@ def series_input(records: DataFrame, registry: DataFrame, dedup_delay: str = "1
     Re-delivered copies share (shard_id, seq_no) and arrive together; the
     watermark on arrival time bounds the dedup state.
     """
+    use_utc(records.sparkSession)
     unique = records.withWatermark("arrival_ts", dedup_delay).dropDuplicatesWithinWatermark(
         ["shard_id", "seq_no"]
     )
