@@ -79,7 +79,8 @@ def stream_consumer_resume(spark: SparkSession, folder: str,
         F.col("consumer") == F.lit(consumer)
     )
     pending = positions.after_positions(t.records, commits)
-    return _derived_store_rows(t, pending)
+    rows = _derived_store_rows(t, pending)
+    return rows.withColumn("device_id", F.col("device_id").cast("int"))
 
 
 def consumer_backlog(spark: SparkSession, folder: str) -> DataFrame:
