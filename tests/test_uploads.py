@@ -12,7 +12,7 @@ from zonewise.plans import uploads
 from zonewise.sources.tables import read_table
 
 BOM = "﻿"
-SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(table_dir(s))]
+SCALES = [s for s in ("sf0.01", "sf0.1", "odd") if os.path.isdir(table_dir(s))]
 
 
 def _files(spark, folder, table):

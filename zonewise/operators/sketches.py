@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from zonewise.functions import utc_day
 
-# Relative rank error of the quantile sketch is 1 / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Relative rank error of the quantile sketch is 1 / QUANTILE_ACCURACY: ten
+# times finer than the 1% rank tolerance the reports promise, while the
+# sketch kept per device (one per group) stays small.
+QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
