@@ -99,3 +99,26 @@ def test_milestones_cross_each_multiple_once(spark):
     )
     got = [r.record_count for r in milestones(counts).orderBy("record_count").collect()]
     assert got == [100, 200, 300]
+
+
+def test_documents_round_trip_to_store_items(spark):
+    import json as _json
+
+    from tests.conftest import table_dir
+    from zonewise.plans import store as store_jobs
+
+    folder = table_dir("sf0.001")
+    items = {(r.device_id, r.timestamp, r.seq_no): r for r in store_jobs.store_keyed_view(spark, folder).collect()}
+    docs = store_jobs.store_documents_export(spark, folder).collect()
+    assert len(docs) == len(items)
+    for d in docs:
+        item = items[(d.device_id, d.timestamp, d.seq_no)]
+        doc = _json.loads(d.document)
+        for field in ("device_id", "seq_no", "speed_km_per_h", "power_watts", "elevation_m",
+                      "cyclist", "threshold_speed", "zone"):
+            value = getattr(item, field)
+            assert doc.get(field) == value if value is not None else field not in doc
+        if item.timestamp is None:
+            assert "timestamp" not in doc
+        else:
+            assert doc["timestamp"].endswith("Z") and len(doc["timestamp"]) == 24

@@ -218,3 +218,24 @@ def test_consumer_resumed_from_positions_equals_batch_resume(spark, scratch_dir)
     assert _multiset(got) == _multiset(want)
     committed = consumer.latest_positions(spark, out).collect()
     assert committed and all(r.consumer == "zone-writer" for r in committed)
+
+
+def test_stateful_red_time_equals_batch_on_in_order_input(spark, scratch_dir):
+    folder = table_dir("sf0.001")
+    registry = read_table(spark, folder, "rider_thresholds").dropDuplicates(
+        ["device_id", "cyclist", "threshold_speed"]
+    )
+    records = read_table(spark, folder, "stream_records")
+    ordered = tempfile.mkdtemp(prefix="zonewise-ordered-")
+    ts = envelopes.parse_envelope(F.col("payload"))
+    records.select("*", ts.alias("e")).orderBy(F.expr("cast(variant_get(e.timestamp, '$', 'string') as string)")) \
+        .drop("e").coalesce(1).write.parquet(os.path.join(ordered, "in"))
+    stream = spark.readStream.schema(TABLE_SCHEMAS["stream_records"]).parquet(os.path.join(ordered, "in"))
+    out = os.path.join(scratch_dir, "stateful_red_time")
+    q = stateful.red_time_stream(stateful.series_input(stream, registry)).writeStream.foreachBatch(
+        lambda df, i: write_batch(df, out, i)
+    ).option("checkpointLocation", out + "_ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = read_batches(spark, out).drop("batch_id")
+    want = rides.time_in_red_zone(spark, folder).distinct()
+    assert _multiset(got) == _multiset(want.select(*got.columns))

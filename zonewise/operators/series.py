@@ -52,9 +52,9 @@ def series_scan(
     timestamp (NULL for the last row); ``pos``, the 1-based position; and,
     when ``flag`` is given, ``flag_pos``, the number of flagged rows up to
     and including this one. Also keeps ``_series``, a struct of ``key``.
-    ``ts`` must not be NULL. ``materialize`` checkpoints the shuffled rows
-    (an eager action); without it, Spark computes the input twice, once for
-    the rows and once for the bucket summary.
+    ``ts`` must not be NULL. ``materialize`` checkpoints the input rows (an
+    eager action); without it, Spark computes the input twice, once for the
+    rows and once for the bucket summary.
     """
     order = [F.col(ts), *(F.col(c) for c in tie)]
     flagged = (flag if flag is not None else F.lit(False)).cast("int")

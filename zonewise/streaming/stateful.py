@@ -55,9 +55,7 @@ def series_input(records: DataFrame, registry: DataFrame, dedup_delay: str = "1
     clean = readings.clean_readings(envelopes.decode_envelopes(unique)).where(
         F.col("timestamp").isNotNull()
     )
-    zoned = readings.zone_readings(
-        clean, registry, fill=False
-    )
+    zoned = readings.zone_readings(clean, registry, fill=False)
     return zoned.select(
         "shard_id", "seq_no", F.unix_micros("timestamp").alias("ts_us"), *RIDER_KEY,
         *MEASURE_CHANGES, (F.col("zone") == F.lit(RED_ZONE)).alias("red"),
