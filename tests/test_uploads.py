@@ -159,3 +159,17 @@ def test_reload_diff_statuses(spark):
     got = {r.device_id: (r.file_rows, r.table_rows, r.status)
            for r in uploads.registry_reload_diff(spark, folder).collect()}
     assert got == want
+
+
+def test_repeated_header_name_keeps_its_last_cell(spark):
+    from zonewise.operators.publish import sensor_publish
+
+    # Made-up upload whose header names the speed column twice.
+    lines = spark.createDataFrame(
+        [("f.csv", 1, "Device ID,Speed (km/h),Speed (km/h)"), ("f.csv", 2, "7,10,20"), ("f.csv", 3, ",,")],
+        "file_key string, line_no int, line string",
+    )
+    rows = sensor_publish(lines).collect()
+    assert [(r.record_key, dict(r.data)) for r in rows] == [
+        ("7", {"Device ID": "7", "Speed (km/h)": "20"})
+    ]

@@ -54,6 +54,19 @@ def keyed_rows(lines: DataFrame) -> DataFrame:
     ).select("*", first_filled(F.col("paired")).alias("record_key"))
 
 
+def header_map(names: Column, cells: Column) -> Column:
+    """Map header names to cells; a name repeated in the header keeps its
+    last cell, as a JSON object would, instead of failing the map build."""
+    pairs = F.arrays_zip(names.alias("k"), cells.alias("v"))
+    last = F.filter(
+        pairs,
+        lambda p, i: ~F.array_contains(
+            F.slice(names, (i + 2).cast("int"), F.size(names)), p["k"]
+        ),
+    )
+    return F.map_from_entries(last)
+
+
 def encode_envelope(timestamp: Column, data: Column, key: Column) -> Column:
     """JSON envelope text; NULL members are written, not dropped."""
     return F.to_json(
@@ -70,7 +83,7 @@ def sensor_publish(lines: DataFrame, publish_ts: Column | None = None) -> DataFr
     """
     ts = utc_text(publish_ts if publish_ts is not None else F.current_timestamp())
     rows = keyed_rows(lines).where(F.col("record_key").isNotNull())
-    data = F.map_from_arrays(F.col("header_cells"), F.col("paired"))
+    data = header_map(F.col("header_cells"), F.col("paired"))
     return rows.select(
         "file_key", "line_no", "record_key", data.alias("data"), ts.alias("timestamp")
     ).select(
