@@ -130,15 +130,16 @@ def rejection_reason(payload: Column, env: Column | None = None) -> Column:
 
 
 def quarantine_bad_records(records: DataFrame) -> DataFrame:
-    """Stream records whose payload is not a usable envelope, with a reason."""
-    return (
-        records.select(
-            "shard_id",
-            "seq_no",
-            "arrival_ts",
-            "payload",
-            rejection_reason(F.col("payload")).alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    """Stream records whose payload is not a usable envelope, with a reason.
 
+    The payload is parsed once inside a generator; the cheap usability test
+    filters, and the reason (with its second parse) runs for rejects only.
+    """
+    parsed = records.select(
+        "shard_id", "seq_no", "arrival_ts", "payload",
+        F.explode(F.array(parse_envelope(F.col("payload")))).alias("_env"),
+    )
+    return parsed.where(~is_usable(F.col("_env"))).select(
+        "shard_id", "seq_no", "arrival_ts", "payload",
+        rejection_reason(F.col("payload"), F.col("_env")).alias("reason"),
+    )

@@ -10,6 +10,7 @@ from zonewise.constants import RED_ZONE, RIDER_KEY
 from zonewise.functions import utc_day
 from zonewise.operators import metrics, readings
 from zonewise.plans.common import Telemetry
+from zonewise.session import ensure_checkpoint_dir
 
 
 def _enriched_by_rider(t: Telemetry) -> DataFrame:
@@ -60,9 +61,12 @@ def top_red_time_riders(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     the counts per distinct value among those rows, at most k values.
     """
     t = Telemetry(spark, folder)
+    # One row per rider: checkpointed so the cut-off and the result read it
+    # instead of scanning the readings twice.
+    ensure_checkpoint_dir(spark)
     per_rider = metrics.time_in_red_zone(_enriched_by_rider(t)).select(
         *RIDER_KEY, "red_micros"
-    ).distinct()
+    ).distinct().checkpoint(eager=True)
     top = per_rider.orderBy(F.col("red_micros").desc()).limit(k)
     cutoff = top.agg(F.min("red_micros")).first()[0]
     if cutoff is None:
