@@ -110,14 +110,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over every core when it has fewer partitions.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread ``df`` over every core when it has fewer partitions.
 
     A large input already has far more partitions than cores and is left
     alone; a narrow one (a small file, a small micro-batch) would otherwise
-    leave cores idle during payload parsing.
+    leave cores idle during payload parsing. Hashing on ``keys`` (when
+    given) needs no sort to be deterministic on retry, unlike round-robin,
+    and a later grouping on the same keys reuses the partitioning.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df

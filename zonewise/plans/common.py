@@ -36,7 +36,7 @@ class Telemetry:
         left alone; a small one stored in few row groups would otherwise
         leave most cores idle while its payloads are parsed.
         """
-        return readings.spread(self.table("stream_records"))
+        return readings.spread(self.table("stream_records"), *readings.RECORD_KEY)
 
     @property
     def registry(self) -> DataFrame:

@@ -106,7 +106,7 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: RegistryLoader
     """Quarantine, zone and store one micro-batch, then record its count and
     the shard positions it reached (as ``shard_checkpoints`` rows)."""
     spark = batch.sparkSession
-    batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = spread(batch, *readings.RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(envelopes.quarantine_bad_records(batch), out.quarantine, batch_id)
         clean = readings.clean_readings(envelopes.decode_envelopes(batch))
