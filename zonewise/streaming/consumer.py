@@ -23,7 +23,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -116,8 +116,10 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: RegistryLoader
             *(c for c in store.ITEM_COLUMNS if c != "device_id"),
             F.current_timestamp().alias("written_at"),
         )
-        write_batch(items, out.store, batch_id)
-        written = read_batch(spark, out.store, batch_id).count()
+        # The rows handed to the store are counted while they are written.
+        seen = Observation(f"store-batch-{batch_id}")
+        write_batch(items.observe(seen, F.count(F.lit(1)).alias("n")), out.store, batch_id)
+        written = int(seen.get["n"])
         total = previous_total(spark, out.counts, batch_id) + written
         counts = spark.createDataFrame([(written, total)], "n bigint, total bigint")
         write_batch(counts, out.counts, batch_id)
