@@ -88,9 +88,12 @@ def test_live_counts_and_alert_feed_equal_batch(spark, scratch_dir):
     files = _split_stream(spark, folder, parts=3)
     landing = os.path.join(scratch_dir, "live_landing")
     os.makedirs(landing)
-    _land(files, landing)
     registry = read_table(spark, folder, "rider_thresholds")
     root = os.path.join(scratch_dir, "live_counts")
+    # Stop after the first file and restart: the aggregation state resumes.
+    _land(files[:1], landing)
+    live.start_rider_zone_counts(_stream(spark, landing), registry, root).awaitTermination()
+    _land(files[1:], landing, start=1)
     live.start_rider_zone_counts(_stream(spark, landing), registry, root).awaitTermination()
     got = live.rider_zone_counts(spark, root)
     zoned = readings.zoned_readings(spark, folder)
