@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
+from zonewise.functions import iso_timestamp
 from zonewise.operators import envelopes
 from zonewise.plans import readings, rides, uploads
 from zonewise.sources.tables import TABLE_SCHEMAS, read_table
@@ -242,3 +243,36 @@ def test_stateful_red_time_equals_batch_on_in_order_input(spark, scratch_dir):
     got = read_batches(spark, out).drop("batch_id")
     want = rides.time_in_red_zone(spark, folder).distinct()
     assert _multiset(got) == _multiset(want.select(*got.columns))
+
+
+def test_table_state_ride_metrics_equal_batch_across_batches(spark, scratch_dir):
+    from zonewise.streaming import ride_state
+
+    folder = table_dir("sf0.001")
+    registry = read_table(spark, folder, "rider_thresholds").dropDuplicates(
+        ["device_id", "cyclist", "threshold_speed"]
+    )
+    # In reading-time order, cut into three files: three micro-batches.
+    staged = tempfile.mkdtemp(prefix="zonewise-ordered-")
+    ts = envelopes.parse_envelope(F.col("payload"))
+    text = F.expr("cast(variant_get(e.timestamp, '$', 'string') as string)")
+    order_key = F.coalesce(F.unix_micros(iso_timestamp(text)), F.lit(0))
+    read_table(spark, folder, "stream_records").select("*", ts.alias("e"), order_key.alias("_o")) \
+        .repartitionByRange(3, "_o").sortWithinPartitions("_o").drop("e", "_o") \
+        .write.parquet(os.path.join(staged, "all"))
+    files = sorted(glob.glob(os.path.join(staged, "all", "part-*.parquet")))
+    landing = os.path.join(scratch_dir, "ride_state_landing")
+    os.makedirs(landing)
+    _land(files, landing)
+    root = os.path.join(scratch_dir, "ride_state_run")
+    # Readings arrive up to hours late; a long dedup delay keeps every one.
+    rows = stateful.series_input(_stream(spark, landing), registry, dedup_delay="3650 days")
+    ride_state.start_ride_state(rows, root).awaitTermination()
+    key = ["shard_id", "seq_no", "device_id", "cyclist", "threshold_speed"]
+    got = ride_state.ride_changes(spark, root)
+    for measure in ("speed_change", "power_change", "elevation_change"):
+        want = getattr(rides, measure)(spark, folder).select(*key, measure).distinct()
+        assert _multiset(got.select(*key, measure)) == _multiset(want)
+    red = ride_state.red_time(spark, root)
+    want = rides.time_in_red_zone(spark, folder).distinct()
+    assert _multiset(red) == _multiset(want.select(*red.columns))

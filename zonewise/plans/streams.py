@@ -8,12 +8,10 @@ contents. Run folders live below the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonewise.session import run_dir, ship_package, use_utc
+from zonewise.session import run_dir, use_utc
 from zonewise.sources.tables import read_table
-from zonewise.streaming import consumer, live, stateful
-from zonewise.streaming.batches import read_batches, write_batch
+from zonewise.streaming import consumer, live, ride_state, stateful
 from zonewise.streaming.sources import stream_table
 
 
@@ -85,34 +83,27 @@ def stream_zones_live_registry(spark: SparkSession, folder: str) -> DataFrame:
     return live.live_zoned(spark, root)
 
 
-def _start_append(rows: DataFrame, root: str):
-    return (
-        rows.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, root + "/out", batch_id))
-        .option("checkpointLocation", root + "/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+def _ride_state(spark: SparkSession, folder: str, job: str) -> str:
+    """Run the table-state ride metrics over the stream; returns the run folder."""
+    use_utc(spark)
+    root = run_dir(spark, job)
+    rows = stateful.series_input(
+        stream_table(spark, folder), read_table(spark, folder, "rider_thresholds")
     )
+    _finish(ride_state.start_ride_state(rows, root))
+    return root
 
 
 def stream_ride_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-reading speed, elevation and power changes computed on the stream."""
-    use_utc(spark)
-    ship_package(spark)
-    root = run_dir(spark, "stream_ride_changes")
-    rows = stateful.series_input(stream_table(spark, folder), read_table(spark, folder, "rider_thresholds"))
-    _finish(_start_append(stateful.ride_changes_stream(rows), root))
-    return read_batches(spark, root + "/out").drop("batch_id")
+    """Per-reading speed, elevation and power changes computed on the stream.
+
+    Each rider's last reading is carried between micro-batches in a state
+    table, and every batch runs the bucketed series scan, so a busy rider's
+    rows are spread over many tasks (``streaming.ride_state``).
+    """
+    return ride_state.ride_changes(spark, _ride_state(spark, folder, "stream_ride_changes"))
 
 
 def stream_time_in_red_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """Running red-zone time per rider kept in per-rider stream state."""
-    use_utc(spark)
-    ship_package(spark)
-    root = run_dir(spark, "stream_time_in_red_zone")
-    rows = stateful.series_input(stream_table(spark, folder), read_table(spark, folder, "rider_thresholds"))
-    _finish(_start_append(stateful.red_time_stream(rows), root))
-    snapshots = read_batches(spark, root + "/out")
-    latest = F.max_by(F.struct("readings", "red_micros"), F.struct("readings", "batch_id"))
-    return snapshots.groupBy("device_id", "cyclist", "threshold_speed").agg(latest.alias("r")).select(
-        "device_id", "cyclist", "threshold_speed", "r.readings", "r.red_micros"
-    )
+    """Running red-zone time per rider, carried in per-rider stream state."""
+    return ride_state.red_time(spark, _ride_state(spark, folder, "stream_time_in_red_zone"))

@@ -1,0 +1,157 @@
+"""Ride metrics on the stream with rider state kept in a table.
+
+The alternative to ``stateful`` for very busy riders: each micro-batch is
+processed with the same bucketed series scan as the batch metrics, seeded
+with each rider's last reading from a state snapshot written by the
+previous batch. Nothing runs in Python and one rider's rows are spread
+over many tasks, however large the batch.
+
+Per micro-batch ``N``:
+
+1. read snapshot ``N-1`` (one row per rider: last reading, readings so far,
+   red-zone micros so far);
+2. rows ordered at or before the rider's last reading are late: they get
+   NULL changes and leave the state alone;
+3. the other rows, with the rider's last reading as a seed row in front,
+   go through ``series_scan``: changes and red-zone time come from each
+   row's predecessor;
+4. write the changes to ``changes/batch_id=N`` and snapshot ``N`` (updated
+   riders merged over the old snapshot) to ``state/batch_id=N``.
+
+Both outputs replace nothing (see ``streaming.batches``), so a replayed
+batch recomputes from the same snapshot ``N-1``.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from zonewise.constants import RIDER_KEY
+from zonewise.operators.series import series_scan
+from zonewise.streaming.batches import read_batch, read_batches, write_batch
+from zonewise.streaming.stateful import MEASURE_CHANGES
+
+ORDER = ("ts_us", "seq_no", "shard_id")
+LAST = ("ts_us", "seq_no", "shard_id", *MEASURE_CHANGES, "red")
+STATE_SCHEMA = (
+    "device_id int, cyclist string, threshold_speed int, ts_us bigint, seq_no bigint, "
+    "shard_id string, speed_km_per_h int, elevation_m int, power_watts int, red boolean, "
+    "readings bigint, red_micros bigint"
+)
+
+
+def _series_key() -> F.Column:
+    return F.struct(*RIDER_KEY)
+
+
+def _after_last(row_order: list, last_order: list) -> F.Column:
+    """True when the row orders strictly after the stored last reading."""
+    (ts, seq, shard), (lts, lseq, lshard) = row_order, last_order
+    return (ts > lts) | ((ts == lts) & ((seq > lseq) | ((seq == lseq) & (shard > lshard))))
+
+
+def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    spark = batch.sparkSession
+    state_dir, changes_dir = os.path.join(root, "state"), os.path.join(root, "changes")
+    previous = read_batch(spark, state_dir, batch_id - 1) if batch_id > 0 else None
+    if previous is None:
+        previous = spark.createDataFrame([], STATE_SCHEMA)
+    rows = batch.select(
+        "shard_id", "seq_no", "ts_us", *RIDER_KEY, *MEASURE_CHANGES,
+        F.coalesce(F.col("red"), F.lit(False)).alias("red"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        last = previous.select(
+            _series_key().alias("_k"), *(F.col(c).alias(f"_last_{c}") for c in ORDER)
+        )
+        keyed = rows.withColumn("_k", _series_key()).join(last, "_k", "left")
+        fresh_flag = F.col("_last_ts_us").isNull() | _after_last(
+            [F.col(c) for c in ORDER], [F.col(f"_last_{c}") for c in ORDER]
+        )
+        keyed = keyed.withColumn("_fresh", fresh_flag)
+        late = keyed.where(~F.col("_fresh")).select(
+            "shard_id", "seq_no", "ts_us", *RIDER_KEY, *MEASURE_CHANGES,
+            *(F.lit(None).cast("bigint").alias(c) for c in MEASURE_CHANGES.values()),
+        )
+        fresh = keyed.where(F.col("_fresh")).select(
+            "shard_id", "seq_no", "ts_us", *RIDER_KEY, *MEASURE_CHANGES, "red",
+            F.lit(False).alias("_seed"),
+        )
+        # Each rider with fresh rows gets its stored last reading as a seed row.
+        seeds = (
+            previous.withColumn("_k", _series_key())
+            .join(fresh.select(_series_key().alias("_k")).distinct(), "_k", "left_semi")
+            .select("shard_id", "seq_no", "ts_us", *RIDER_KEY, *MEASURE_CHANGES, "red",
+                    F.lit(True).alias("_seed"))
+        )
+        scanned = series_scan(
+            fresh.unionByName(seeds).withColumn("timestamp", F.timestamp_micros("ts_us")),
+            key=RIDER_KEY, carry=(*MEASURE_CHANGES, "red", "ts_us"),
+        ).where(~F.col("_seed"))
+        gap = F.when(
+            F.coalesce(F.col("prev.red"), F.lit(False)), F.col("ts_us") - F.col("prev.ts_us")
+        ).otherwise(F.lit(0))
+        scanned = scanned.select(
+            "*",
+            *((F.col(m).cast("bigint") - F.col(f"prev.{m}").cast("bigint")).alias(c)
+              for m, c in MEASURE_CHANGES.items()),
+            gap.alias("_gained"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        changes = scanned.select(
+            "shard_id", "seq_no", "ts_us", *RIDER_KEY, *MEASURE_CHANGES, *MEASURE_CHANGES.values()
+        ).unionByName(late)
+        write_batch(changes, changes_dir, batch_id)
+        counts = keyed.groupBy(*RIDER_KEY).agg(F.count(F.lit(1)).alias("_new_readings"))
+        moved = scanned.groupBy(*RIDER_KEY).agg(
+            F.max_by(F.struct(*LAST), F.struct(*ORDER)).alias("_l"),
+            F.sum("_gained").alias("_gained"),
+        )
+        # Rider keys hold NULLs, so rows are matched on the struct of the key,
+        # whose equality treats NULL fields as equal.
+        updates = counts.withColumn("_k", _series_key()).join(
+            moved.withColumn("_k", _series_key()).drop(*RIDER_KEY), "_k", "left"
+        )
+        old = previous.withColumn("_k", _series_key())
+        merged = updates.drop(*RIDER_KEY).join(old.drop(*RIDER_KEY), "_k", "full")
+        snapshot = merged.select(
+            *(F.col(f"_k.{c}").alias(c) for c in RIDER_KEY),
+            *(F.coalesce(F.col(f"_l.{c}"), F.col(c)).alias(c) for c in LAST),
+            (F.coalesce(F.col("readings"), F.lit(0)) + F.coalesce(F.col("_new_readings"), F.lit(0)))
+            .cast("bigint").alias("readings"),
+            (F.coalesce(F.col("red_micros"), F.lit(0)) + F.coalesce(F.col("_gained"), F.lit(0)))
+            .cast("bigint").alias("red_micros"),
+        )
+        write_batch(snapshot, state_dir, batch_id)
+        scanned.unpersist()
+    finally:
+        rows.unpersist()
+
+
+def start_ride_state(rows: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the table-state ride metrics on ``stateful.series_input`` rows."""
+    return (
+        rows.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root))
+        .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def ride_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every row's changes, as written by the micro-batches."""
+    return read_batches(spark, os.path.join(root, "changes")).select(
+        "shard_id", "seq_no", F.timestamp_micros("ts_us").alias("timestamp"), *RIDER_KEY,
+        *MEASURE_CHANGES, *MEASURE_CHANGES.values(),
+    )
+
+
+def red_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per rider: readings and red-zone micros, from the newest snapshot."""
+    snapshots = read_batches(spark, os.path.join(root, "state"))
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == newest).select(*RIDER_KEY, "readings", "red_micros")
