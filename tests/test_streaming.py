@@ -276,3 +276,24 @@ def test_table_state_ride_metrics_equal_batch_across_batches(spark, scratch_dir)
     red = ride_state.red_time(spark, root)
     want = rides.time_in_red_zone(spark, folder).distinct()
     assert _multiset(red) == _multiset(want.select(*red.columns))
+
+
+def test_table_state_carries_a_null_last_measure(spark, scratch_dir):
+    from zonewise.streaming import ride_state
+
+    # Made-up rider rows over two micro-batches: the first batch ends on a
+    # reading without a speed, so the next batch's first change is NULL.
+    schema = ("shard_id string, seq_no bigint, ts_us bigint, device_id int, cyclist string, "
+              "threshold_speed int, speed_km_per_h int, elevation_m int, power_watts int, red boolean")
+    first = spark.createDataFrame(
+        [("s", 1, 1_000_000, 5, "A", 30, 20, 1, 100, False),
+         ("s", 2, 2_000_000, 5, "A", 30, None, 1, 100, False)], schema)
+    second = spark.createDataFrame(
+        [("s", 3, 3_000_000, 5, "A", 30, 25, 2, 110, False),
+         ("s", 4, 4_000_000, 5, "A", 30, 27, 2, 120, False)], schema)
+    root = os.path.join(scratch_dir, "null_last_measure")
+    ride_state.process_batch(first, 0, root)
+    ride_state.process_batch(second, 1, root)
+    got = {r.seq_no: (r.speed_change, r.power_change)
+           for r in ride_state.ride_changes(spark, root).collect()}
+    assert got == {1: (None, None), 2: (None, 0), 3: (None, 10), 4: (2, 10)}

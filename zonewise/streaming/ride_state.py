@@ -55,12 +55,32 @@ def _after_last(row_order: list, last_order: list) -> F.Column:
     return (ts > lts) | ((ts == lts) & ((seq > lseq) | ((seq == lseq) & (shard > lshard))))
 
 
+def latest_snapshot(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """The rider state as of the batch before ``batch_id`` (empty at the start).
+
+    Normally that is snapshot ``batch_id - 1``; if it is missing, the newest
+    earlier snapshot is used.
+    """
+    empty = spark.createDataFrame([], STATE_SCHEMA)
+    if batch_id == 0:
+        return empty
+    previous = read_batch(spark, state_dir, batch_id - 1)
+    if previous is not None:
+        return previous
+    snapshots = read_batches(spark, state_dir)
+    if snapshots is None:
+        return empty
+    earlier = snapshots.where(F.col("batch_id") < batch_id)
+    newest = earlier.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return empty
+    return earlier.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     state_dir, changes_dir = os.path.join(root, "state"), os.path.join(root, "changes")
-    previous = read_batch(spark, state_dir, batch_id - 1) if batch_id > 0 else None
-    if previous is None:
-        previous = spark.createDataFrame([], STATE_SCHEMA)
+    previous = latest_snapshot(spark, state_dir, batch_id)
     rows = batch.select(
         "shard_id", "seq_no", "ts_us", *RIDER_KEY, *MEASURE_CHANGES,
         F.coalesce(F.col("red"), F.lit(False)).alias("red"),
@@ -120,7 +140,10 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         merged = updates.drop(*RIDER_KEY).join(old.drop(*RIDER_KEY), "_k", "full")
         snapshot = merged.select(
             *(F.col(f"_k.{c}").alias(c) for c in RIDER_KEY),
-            *(F.coalesce(F.col(f"_l.{c}"), F.col(c)).alias(c) for c in LAST),
+            # A rider that moved takes its new last reading whole, NULL
+            # measures included; the others keep their stored one.
+            *(F.when(F.col("_l").isNotNull(), F.col(f"_l.{c}")).otherwise(F.col(c)).alias(c)
+              for c in LAST),
             (F.coalesce(F.col("readings"), F.lit(0)) + F.coalesce(F.col("_new_readings"), F.lit(0)))
             .cast("bigint").alias("readings"),
             (F.coalesce(F.col("red_micros"), F.lit(0)) + F.coalesce(F.col("_gained"), F.lit(0)))
