@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.sources.tables import TABLE_SCHEMAS, table_path
+from zonewise.sources.uploads import file_key_column, file_lines
+
+__all__ = ["event_stream", "file_lines", "landed_files", "stream_table"]
 
 
 def event_stream(raw: DataFrame) -> DataFrame:
@@ -68,26 +70,3 @@ def landed_files(
     return reader.load(landing).select(
         file_key_column(landing), F.col("value").alias("content")
     )
-
-
-def file_key_column(root: str):
-    """A file's path relative to ``root``, from the source's file metadata."""
-    bare = root.split("://", 1)[-1].rstrip("/")
-    key = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + re.escape(bare) + "/(.*)$", 1)
-    return F.url_decode(key).alias("file_key")
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Whole files as numbered lines (``file_key``, ``line_no``, ``line``).
-
-    Lines end with a newline; the empty piece after a file's final newline
-    is not a line.
-    """
-    pieces = F.split(F.col("content"), "\n", -1)
-    exploded = files.select(
-        "file_key", F.posexplode(pieces).alias("pos", "line"), F.size(pieces).alias("_n")
-    )
-    trailing = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return exploded.where(~trailing).select(
-        "file_key", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
