@@ -28,6 +28,7 @@ PAIRS = {
     "rider_metrics_summary": (rides.rider_metrics_summary, rides_sql.RIDER_METRICS_SUMMARY_SQL),
     "top_red_time_riders": (rides.top_red_time_riders, rides_sql.TOP_RED_TIME_RIDERS_SQL),
     "rider_red_share_by_day": (rides.rider_red_share_by_day, rides_sql.RIDER_RED_SHARE_BY_DAY_SQL),
+    "rider_rides": (rides.rider_rides, rides_sql.RIDER_RIDES_SQL),
     "daily_zone_counts": (rides.daily_zone_counts, rides_sql.DAILY_ZONE_COUNTS_SQL),
     "rider_zone_summary": (rides.rider_zone_summary, rides_sql.RIDER_ZONE_SUMMARY_SQL),
     "latest_reading_per_device": (rides.latest_reading_per_device, rides_sql.LATEST_READING_PER_DEVICE_SQL),

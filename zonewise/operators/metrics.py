@@ -149,3 +149,44 @@ def red_share_by_day(enriched: DataFrame) -> DataFrame:
     return repeat_rows(per).select(
         "day", *RIDER_KEY, "readings", "covered_micros", "red_micros", share.alias("red_share")
     )
+
+
+# A gap longer than this between a rider's readings ends one ride and
+# starts the next.
+RIDE_GAP_MICROS = 300_000_000
+
+
+def rides(enriched: DataFrame, gap_micros: int = RIDE_GAP_MICROS) -> DataFrame:
+    """Each rider's series cut into rides at gaps longer than ``gap_micros``.
+
+    Two bucketed scans: the first finds each row's previous reading and so
+    the ride starts; the second counts starts up to each row, which numbers
+    the rides. A red reading lasts until the next reading of the same ride.
+    """
+    first = series_scan(enriched, key=RIDER_KEY, carry=("timestamp",))
+    gap = _micros(F.col("timestamp")) - _micros(F.col("prev.timestamp"))
+    starts = first.select(
+        *(c for c in enriched.columns),
+        (F.col("prev").isNull() | (gap > F.lit(gap_micros))).alias("_start"),
+    )
+    second = series_scan(starts, key=RIDER_KEY, carry=("timestamp",), flag=F.col("_start"))
+    step = _micros(F.col("next_ts")) - _micros(F.col("timestamp"))
+    red = F.when(
+        (F.col("zone") == F.lit(RED_ZONE)) & F.col("next_ts").isNotNull()
+        & (step <= F.lit(gap_micros)),
+        step,
+    ).otherwise(F.lit(0))
+    per = second.select(
+        *RIDER_KEY, "listed", "timestamp", "speed_km_per_h",
+        F.col("flag_pos").alias("_ride"), red.alias("_red"),
+    ).groupBy(*RIDER_KEY, "listed", "_ride").agg(
+        F.min("timestamp").alias("ride_start"),
+        F.max("timestamp").alias("ride_end"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max("speed_km_per_h").alias("top_speed"),
+        F.avg("speed_km_per_h").cast("double").alias("avg_speed"),
+        F.sum("_red").cast("bigint").alias("red_micros"),
+    )
+    return repeat_rows(per.drop("_ride")).select(
+        *RIDER_KEY, "ride_start", "ride_end", "readings", "top_speed", "avg_speed", "red_micros"
+    )

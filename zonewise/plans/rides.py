@@ -53,6 +53,11 @@ def rider_red_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.red_share_by_day(_enriched_by_rider(Telemetry(spark, folder)))
 
 
+def rider_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rider's rides (readings no more than five minutes apart) with speeds and red time."""
+    return metrics.rides(_enriched_by_rider(Telemetry(spark, folder)))
+
+
 def top_red_time_riders(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Riders with the most red-zone time; ties share a rank and all make the cut.
 

@@ -144,3 +144,34 @@ FROM (SELECT CAST("timestamp" AS DATE) AS day, device_id, cyclist, threshold_spe
              CAST(sum(red_us) AS BIGINT) AS red_micros
       FROM timed GROUP BY ALL), range(listed)
 """
+
+RIDER_RIDES_SQL = with_ctes(PARSED_CTE, DECODED_CTE, CLEAN_CTE, ENRICHED_CTE) + """,
+listed AS (
+  SELECT device_id, cyclist, threshold_speed, count(*) AS listed FROM rider_thresholds GROUP BY ALL
+),
+ordered AS (
+  SELECT e.*, l.listed,
+         lag(e."timestamp") OVER w AS prev_ts, lead(e."timestamp") OVER w AS next_ts
+  FROM (SELECT DISTINCT * FROM enriched) e
+  JOIN listed l ON l.device_id = e.device_id AND l.cyclist IS NOT DISTINCT FROM e.cyclist
+       AND l.threshold_speed IS NOT DISTINCT FROM e.threshold_speed
+  WINDOW w AS (PARTITION BY e.device_id, e.cyclist, e.threshold_speed
+               ORDER BY e."timestamp", e.seq_no, e.shard_id)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR epoch_us("timestamp") - epoch_us(prev_ts) > 300000000
+                     THEN 1 ELSE 0 END)
+             OVER (PARTITION BY device_id, cyclist, threshold_speed
+                   ORDER BY "timestamp", seq_no, shard_id ROWS UNBOUNDED PRECEDING) AS ride,
+         CASE WHEN zone = 'Red zone' AND next_ts IS NOT NULL
+                   AND epoch_us(next_ts) - epoch_us("timestamp") <= 300000000
+              THEN epoch_us(next_ts) - epoch_us("timestamp") ELSE 0 END AS red_us
+  FROM ordered
+)
+SELECT device_id, cyclist, threshold_speed, ride_start, ride_end, readings, top_speed, avg_speed,
+       red_micros
+FROM (SELECT device_id, cyclist, threshold_speed, listed, min("timestamp") AS ride_start,
+             max("timestamp") AS ride_end, count(*) AS readings, max(speed_km_per_h) AS top_speed,
+             avg(speed_km_per_h)::DOUBLE AS avg_speed, CAST(sum(red_us) AS BIGINT) AS red_micros
+      FROM numbered GROUP BY device_id, cyclist, threshold_speed, listed, ride), range(listed)
+"""
