@@ -297,3 +297,20 @@ def test_table_state_carries_a_null_last_measure(spark, scratch_dir):
     got = {r.seq_no: (r.speed_change, r.power_change)
            for r in ride_state.ride_changes(spark, root).collect()}
     assert got == {1: (None, None), 2: (None, 0), 3: (None, 10), 4: (2, 10)}
+
+
+def test_hourly_counts_equal_batch_on_one_batch(spark, scratch_dir):
+    folder = table_dir("sf0.001")
+    registry = read_table(spark, folder, "rider_thresholds")
+    landing = os.path.join(scratch_dir, "hourly_landing")
+    os.makedirs(landing)
+    _land(_split_stream(spark, folder, parts=1), landing)
+    root = os.path.join(scratch_dir, "hourly_run")
+    live.start_rider_hourly_counts(_stream(spark, landing), registry, root).awaitTermination()
+    got = live.rider_hourly_counts(spark, root)
+    zoned = readings.zoned_readings(spark, folder).where(F.col("timestamp").isNotNull())
+    want = zoned.groupBy(
+        F.date_trunc("hour", "timestamp").alias("hour_start"), "device_id", "cyclist", "threshold_speed"
+    ).agg(F.count(F.lit(1)).alias("readings"),
+          F.count_if(F.col("zone") == "Red zone").alias("red_readings"))
+    assert _multiset(got) == _multiset(want.select(*got.columns))

@@ -63,6 +63,16 @@ def stream_rider_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     return live.rider_zone_counts(spark, root)
 
 
+def stream_rider_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rider and hour of reading time, counts kept on the stream with a watermark."""
+    use_utc(spark)
+    root = run_dir(spark, "stream_rider_hourly_counts")
+    _finish(live.start_rider_hourly_counts(
+        stream_table(spark, folder), read_table(spark, folder, "rider_thresholds"), root
+    ))
+    return live.rider_hourly_counts(spark, root)
+
+
 def stream_red_zone_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every red-zone reading, emitted as an alert as it is zoned."""
     use_utc(spark)
