@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
@@ -24,17 +25,19 @@ def _rows(n=3000, seed=7):
     return rows
 
 
-def test_bucketed_scan_equals_brute_force(spark):
+@pytest.mark.parametrize("bucket_micros", [1_000_000, 7_000_000, 3_600_000_000])
+def test_bucketed_scan_equals_brute_force(spark, bucket_micros):
     rows = _rows()
     df = spark.createDataFrame(
         rows,
         "device_id int, cyclist string, threshold_speed int, ts_us long, seq_no long, "
         "shard_id string, speed int, zone string",
     ).withColumn("timestamp", F.timestamp_micros("ts_us"))
-    # A 7-second bucket cuts every series into many pieces, so seams matter.
+    # Small buckets cut every series into many pieces, so seams matter; an
+    # hour-wide bucket holds whole series.
     got = series_scan(
         df, key=("device_id", "cyclist", "threshold_speed"), carry=("speed",),
-        flag=F.col("zone") == "Red zone", bucket_micros=7_000_000,
+        flag=F.col("zone") == "Red zone", bucket_micros=bucket_micros,
     ).select("seq_no", F.col("prev.speed").alias("prev_speed"),
              F.col("prev").isNull().alias("first"), F.unix_micros("next_ts").alias("next_ts"),
              "pos", "flag_pos").collect()
