@@ -102,3 +102,20 @@ def test_arrival_delays_and_active_devices(spark):
     for r in stream_reports.approx_active_devices_per_day(spark, folder).collect():
         assert r.readings == counts[r.day]
         assert abs(r.devices - len(devices[r.day])) <= 0.05 * len(devices[r.day])
+
+
+def test_arrival_scan_does_not_depend_on_bucket_width(spark):
+    from collections import Counter
+
+    from zonewise.operators.arrival import out_of_order
+
+    t = Telemetry(spark, table_dir("sf0.01"))
+    rows = t.clean(dedup=True, keep=("arrival_ts",)).where(
+        F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    results = [
+        Counter(tuple(r) for r in out_of_order(rows, bucket_micros=width).collect())
+        for width in (1_000_000, 60_000_000, 86_400_000_000)
+    ]
+    assert results[0] == results[1] == results[2]
+    assert sum(r[2] for r in results[0]) > 0
