@@ -173,3 +173,17 @@ def test_repeated_header_name_keeps_its_last_cell(spark):
     assert [(r.record_key, dict(r.data)) for r in rows] == [
         ("7", {"Device ID": "7", "Speed (km/h)": "20"})
     ]
+
+
+def test_registry_bad_rows_are_written_to_a_quarantine_table(spark):
+    import glob as _glob
+
+    from zonewise.session import shared_dir
+
+    folder = table_dir("sf0.01")
+    rejected = uploads.registry_bad_rows(spark, folder)
+    written = _glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "zonewise",
+                                      "registry_bad_rows", "*", "quarantine"))
+    assert written
+    stored = spark.read.parquet(max(written, key=os.path.getmtime))
+    assert Counter(tuple(r) for r in stored.collect()) == Counter(tuple(r) for r in rejected.collect())
