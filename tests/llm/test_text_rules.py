@@ -62,7 +62,7 @@ def test_benchmark_passages(spark, tables):
 
 def test_large_benchmarks_are_looked_up_in_blocks(spark, tables, monkeypatch):
     whole = by_id(queries.contamination_report(spark, tables[0]), "n_hit", "items_sha256")
-    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 200)
+    monkeypatch.setattr(decontamination, "SET_SIZE", 200)
     assert by_id(queries.contamination_report(spark, tables[0]), "n_hit", "items_sha256") == whole
 
 

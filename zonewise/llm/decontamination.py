@@ -21,14 +21,15 @@ from zonewise.llm.columns import (
     words,
 )
 
-#: Windows broadcast at once: at about 500 bytes each with their words, 100 MB.
-BROADCAST_WINDOWS = 200_000
+#: Window hashes sent to the tasks at once, as a set of 8-byte numbers.
+SET_SIZE = 50_000
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """Distinct word windows of all items: ``h``, ``n``, ``window``, ``item_ids``.
+    """Distinct word windows of all items, with the ids of their items.
 
     An item shorter than ``size`` words is one window of its own length ``n``.
+    ``h`` is the window's hash, and ``inner`` holds those of shorter ones in it.
     Items without words or without an ``item_id`` have none.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select(
@@ -40,62 +41,78 @@ def benchmark_windows(benchmark: DataFrame, size: int = 10) -> DataFrame:
         "item_id", n.alias("n"), F.explode(F.transform(starts, lambda i: F.slice("tokens", i, n))).alias("window")
     )
     grouped = windows.groupBy("window", "n").agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
-    hashes = F.transform("window", lambda w: F.xxhash64(w))
 
-    def hashed(k: int) -> Callable[[Column], Column]:
-        return lambda h: window_hashes(h, k)
+    def hashed(k: int) -> Column:
+        inner = window_hashes(F.col("window"), _inner(k))
+        return F.when(F.col("n") == k, F.struct(F.get(window_hashes(F.col("window"), k), F.lit(0)).alias("h"), inner.alias("inner")))
 
-    by_length = [F.when(F.col("n") == k, let(hashes, hashed(k))) for k in range(1, size + 1)]
-    return grouped.withColumn("h", F.get(F.coalesce(*by_length), F.lit(0)))
+    return grouped.select("*", F.coalesce(*[hashed(k) for k in range(1, size + 1)]).alias("hashes")).select(
+        "window", "n", "item_ids", "hashes.*"
+    )
+
+
+def _inner(n: int) -> int:
+    """Length of the shorter windows that tell whether a text is worth a full search.
+
+    One of them lies in every window of ``n`` words if a text is tried at every
+    (n - length + 1)-th word.
+    """
+    return (n + 1) // 2
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """Per document with benchmark passages: ``spans`` and ``item_ids``.
 
     Words are compared with A-Z in lower case and without punctuation. The
-    hash of every window of a document is looked up in a broadcast hash table
-    of the benchmark's windows, and a match counts once its words are equal.
-    A benchmark of more than ``BROADCAST_WINDOWS`` windows is looked up in
-    blocks of that size. ``spans`` holds (pos, n) structs of word positions from
-    0, sorted. The result is keyed by ``doc_id`` and ``version``, the hash of
-    the text, so that rows which share a ``doc_id`` stay apart.
+    hash of every window of a document is looked up in a hash set of the
+    benchmark's windows that goes out with the tasks; texts where nothing is
+    found for a sparse series of shorter windows are spared that. What passes
+    is joined to the benchmark by its words, so that equal hashes alone never
+    count. A benchmark of more than ``SET_SIZE`` windows is looked up in blocks.
+    ``spans`` holds (pos, n) structs of word positions from 0, sorted. The result
+    is keyed by ``doc_id`` and ``version``, the hash of the text, so that rows
+    which share a ``doc_id`` stay apart.
     """
     windows = benchmark_windows(benchmark, size)
-    # A row per distinct length, of which there are `size` at most.
-    sizes = {row["n"]: row["windows"] for row in windows.groupBy("n").agg(F.count("*").alias("windows")).collect()}
-    blocks = -(-sum(sizes.values()) // BROADCAST_WINDOWS)
+    blocks = -(-windows.count() // SET_SIZE)
     text = F.coalesce(F.col("text"), F.lit(""))
     tokens = docs.select("doc_id", F.xxhash64(text).alias("version"), words(lower_ascii(text), PLAIN_WORD).alias("tokens"))
 
-    def places(hashes: Column) -> Column:
-        def placed(n: int) -> Column:
-            return F.transform(
-                window_hashes(hashes, n), lambda h, i: F.struct(h.alias("h"), i.alias("pos"), F.lit(n).alias("n"))
-            )
-
-        return F.concat(*[placed(n) for n in sorted(sizes)])
-
-    if not sizes:
-        return docs.select(
-            "doc_id",
-            F.lit(0).cast("long").alias("version"),
-            F.array(F.struct(F.lit(0).alias("pos"), F.lit(0).alias("n"))).alias("spans"),
-            F.array(F.lit("")).alias("item_ids"),
-        ).where(F.lit(False))
-    at = tokens.select("*", F.inline(let(F.transform("tokens", lambda w: F.xxhash64(w)), places)).alias("h", "pos", "n"))
-
-    def hits(block: int) -> DataFrame:
-        part = windows.where(F.pmod(F.xxhash64("h"), F.lit(blocks)) == block) if blocks > 1 else windows
-        same = F.slice("tokens", F.col("pos") + 1, at["n"]) == F.col("window")
-        return at.join(F.broadcast(part.withColumnRenamed("n", "size")), "h").where(same).select(
-            "doc_id", "version", F.struct("pos", "n").alias("span"), "item_ids"
-        )
-
+    def candidates(block: int) -> DataFrame:
+        part = windows.where(F.pmod(F.xxhash64("h"), F.lit(blocks)) == block)
+        rows = part.groupBy("n").agg(
+            F.collect_set("h").alias("h"), F.array_distinct(F.flatten(F.collect_list("inner"))).alias("inner")
+        ).collect()
+
+        def search(words_: Column) -> Column:
+            def of_length(n: int, hashes: list[int], inner: list[int]) -> Column:
+                at = F.transform(window_hashes(words_, n), lambda h, i: F.when(h.isin(hashes), i))
+                found = F.transform(
+                    F.array_compact(at),
+                    lambda i: F.struct(i.alias("pos"), F.lit(n).alias("n"), F.slice(words_, i + 1, F.lit(n)).alias("window")),
+                )
+                sparse = window_hashes(words_, _inner(n), step=n - _inner(n) + 1)
+                return F.when(F.exists(sparse, lambda h: h.isin(inner)), found).otherwise(F.array())
+
+            return F.concat(*[of_length(*row) for row in rows]) if rows else F.array()
+
+        # An outer generator, as the optimizer tests the array of an inner one
+        # for rows first and so computes it twice.
+        return tokens.select("doc_id", "version", F.explode_outer(let(F.col("tokens"), search)).alias("found"))
+
+    none = tokens.limit(0).selectExpr(
+        "doc_id", "version", "named_struct('pos', 0, 'n', 0, 'window', tokens) found"
+    )
     return (
-        reduce(DataFrame.unionAll, [hits(block) for block in range(blocks)])
+        reduce(DataFrame.unionAll, [candidates(block) for block in range(blocks)] or [none])
+        .where(F.col("found").isNotNull())
+        .select("doc_id", "version", F.struct("found.pos", "found.n").alias("span"), "found.window")
+        .groupBy("doc_id", "version", "window")
+        .agg(F.collect_set("span").alias("spans"))
+        .join(windows.select("window", "item_ids"), "window")
         .groupBy("doc_id", "version")
         .agg(
-            F.sort_array(F.collect_set("span")).alias("spans"),
+            F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
     )
@@ -129,7 +146,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = 10, remove:
 
 def _cut(text: Column, spans: Column) -> Column:
     """``text`` without the words in ``spans`` and the separators before them."""
-    separator = PLAIN_WORD.replace("[^", "[")[:-1] + "*"
+    separator = PLAIN_WORD.replace("[", "[^")[:-1] + "*"
     pieces = F.regexp_extract_all(text, F.lit(separator + PLAIN_WORD), F.lit(0))
     tail = F.regexp_extract(text, separator + "$", 0)
     positions = F.array_sort(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["pos"], s["pos"] + s["n"] - 1)))))

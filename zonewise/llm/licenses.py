@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.llm.columns import PLAIN_WORD, count_words, let, lower_ascii, pack, unpack, words
+from zonewise.llm.columns import PLAIN_WORD, let, lower_ascii, pack, unpack, words
 
 #: Phrases that name a licence beyond doubt. They are never suppressed.
 PHRASES = {
@@ -84,11 +84,11 @@ SENTENCES = (
     ("creative-commons", r"creative commons"),
 )
 SENTENCE_PRIORITY, SENTENCE_SCORE = 5, 0.6
-#: Every match of a phrase, declaration or sentence has one of these in it.
+#: Every match of a phrase, declaration or sentence has one of these words in it.
 KEYWORDS = (
-    r"licen[sc]|spdx|under|\bcc\b|subject|governed|covered|accordance|permission|redistribut|neither"
-    r"|provided|software|public|reserved|proprietary|creative"
-)
+    "license licence licensed licenced spdx under cc subject governed covered accordance permission "
+    "redistribution neither software library public reserved proprietary creative"
+).split()
 
 _SPANS = "array<struct<start:int,n:int>>"
 
@@ -204,19 +204,19 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``n_words``, ``labels`` (of both, distinct and sorted) and ``score``, that
     of the surest find or 0.
 
-    Most texts hold none of ``KEYWORDS`` and cost one search; in the others,
+    Most texts hold none of ``KEYWORDS`` and cost a look at each word; in the others,
     only rules run whose licence name occurs. All in one projection without a
     shuffle. A NULL text has no words. Columns of ``docs`` pass through, except
     those named as an added one.
     """
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    lowered = lower_ascii(text)
-    line = F.when(
-        F.rlike(lowered, F.lit(KEYWORDS)),
-        F.concat(F.lit(" "), F.array_join(words(lowered, PLAIN_WORD), " "), F.lit(" ")),
-    )
-    found = let(line, lambda x: F.when(x.isNotNull(), F.struct(_phrases(x).alias("phrases"), _detections(x).alias("detections"))))
-    scanned = pack(docs).withColumn("found", found).withColumn("n_words", count_words(text, PLAIN_WORD))
+    def find(tokens: Column) -> Column:
+        line = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+        found = let(line, lambda x: F.struct(_phrases(x).alias("phrases"), _detections(x).alias("detections")))
+        named = F.arrays_overlap(tokens, F.array(*[F.lit(k) for k in KEYWORDS]))
+        return F.struct(F.size(tokens).cast("long").alias("n_words"), F.when(named, found).alias("finds"))
+
+    tokens = words(lower_ascii(F.col("row.text")), PLAIN_WORD)
+    scanned = pack(docs).select("row", let(tokens, find).alias("found")).select("row", "found.n_words", F.col("found.finds").alias("found"))
     phrases = F.coalesce(F.col("found.phrases"), F.array().cast("array<struct<start:int,label:string>>"))
     detections = F.coalesce(
         F.col("found.detections"),

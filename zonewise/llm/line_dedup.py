@@ -44,7 +44,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Data
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.xxhash64(text).alias("version"), F.posexplode(_line_keys(text)).alias("pos", "key"))
+        .select("doc_id", F.xxhash64(text).alias("version"), F.posexplode_outer(_line_keys(text)).alias("pos", "key"))
         .where(F.col("key.chars") >= min_chars)
         .select("doc_id", "version", "pos", "key.h1", "key.h2")
     )

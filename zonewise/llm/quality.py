@@ -40,7 +40,7 @@ RULES = (
     Rule("duplicate_lines", "duplicate_line_share", most=0.3),
     Rule("ellipsis_lines", "ellipsis_line_share", most=0.3),
     Rule("bullet_lines", "bullet_line_share", most=0.9),
-    Rule("shouting", "shouted_word_share", most=0.5, min_words=20),
+    Rule("shouting", "capital_share", most=0.4),
     Rule("no_stop_words", "stop_word_share", least=0.02, most=0.9, min_words=50),
 )
 
@@ -87,12 +87,8 @@ def text_statistics(text: Column) -> Column:
             _repeated_words(tokens).cast("long").alias("n_repeat_words"),
             (share(lines, lambda x: x.rlike(r"(\.\.\.|…)\s*$")) / n_lines).alias("ellipsis_line_share"),
             (share(lines, lambda x: x.rlike(r"^\s*[-*•]\s")) / n_lines).alias("bullet_line_share"),
-            (share(tokens, lambda w: (F.length(w) > 1) & (F.upper(w) == w) & (F.lower(w) != w)) / per_word).alias(
-                "shouted_word_share"
-            ),
-            (share(tokens, lambda w: F.rtrim(F.lower(w), F.lit(",.;:!?")).isin(STOP_WORDS)) / per_word).alias(
-                "stop_word_share"
-            ),
+            (share(tokens, lambda w: w.isin(STOP_WORDS)) / per_word).alias("stop_word_share"),
+            (F.regexp_count(text, F.lit(r"\p{Lu}")) / F.greatest(F.length(text), F.lit(1))).alias("capital_share"),
             per_word.alias("per_word"),
             n_lines.alias("n_lines"),
         )
