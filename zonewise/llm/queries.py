@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import chat, decontamination, licenses, line_dedup, quality
+from zonewise.llm import chat, decontamination, licenses, line_dedup, packing, pseudonyms, quality, toxicity, warc
+from zonewise.session import run_dir
 from zonewise.sources.tables import read_table
 
 
@@ -59,3 +62,36 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once per participant, with loss masks."""
     return chat.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to web archives without repeated payloads, then read back."""
+    archives = run_dir(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in sequences of 4096."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from four fifths of the labels."""
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(part != 0)
+    scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", (part == 0).alias("held_out"), "score", predicted.alias("predicted"), "toxic")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
+    """Every document with pseudonyms for the personal data in it.
+
+    Give a key of your own where the result leaves the house.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    changed = pseudonyms.pseudonymise_documents(docs, key)
+    return changed.select("doc_id", "text", F.size("kinds").cast("long").alias("n_values"), F.array_sort(F.array_distinct("kinds")).alias("kinds"))
