@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import chat, decontamination, licenses, line_dedup, packing, pseudonyms, quality, toxicity, warc
+from zonewise.llm import chat, decontamination, licenses, line_dedup, near_duplicates, packing, pseudonyms, quality, toxicity, warc
 from zonewise.session import run_dir
 from zonewise.sources.tables import read_table
 
@@ -95,3 +95,9 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "docume
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     changed = pseudonyms.pseudonymise_documents(docs, key)
     return changed.select("doc_id", "text", F.size("kinds").cast("long").alias("n_values"), F.array_sort(F.array_distinct("kinds")).alias("kinds"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates; the first of each group is kept."""
+    found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
