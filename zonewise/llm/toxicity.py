@@ -26,13 +26,13 @@ BLOCK_WORDS = 200_000
 class Training(NamedTuple):
     """Bounds of the labelled sample that the driver holds, and the network's size."""
 
-    documents: int = 3_000
+    documents: int = 4_000
     max_words: int = 1_500
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
     dimensions: int = 8
-    steps: int = 400
-    dropout: float = 0.5
+    steps: int = 800
+    dropout: float = 0.3
     harmless_per_toxic: float = 10
     rate: float = 0.02
     seed: int = 7
