@@ -52,10 +52,12 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> Data
         lines.groupBy("h1", "h2")
         .agg(F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
-        .drop("n_docs")
+        .select(F.col("h1").alias("shared"), F.col("h2").alias("check"), "keeper")
     )
     dropped = (
-        lines.join(shared, ["h1", "h2"])
+        # Joined on one hash, not the two that lines were counted by: rows are dealt
+        # anew then, and Spark can split what belongs to a very common line.
+        lines.join(shared, (F.col("h1") == F.col("shared")) & (F.col("h2").bitwiseXOR(F.col("check")) == 0))
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set("pos")).alias("positions"))

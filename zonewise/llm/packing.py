@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from zonewise.session import ensure_checkpoint_dir, ship_package
 
-#: Words whose ids a Python worker remembers: about 200 MB.
-CACHED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers: about 300 MB.
+CACHED_WORDS = 1_500_000
 #: Pieces packed together: enough to fill sequences to the end, few enough for one task.
 GROUP_PIECES = 10_000
 
@@ -37,6 +38,17 @@ class Capacity(NamedTuple):
     weights: tuple[float, float, float] = (1.0, 0.05, 0.05)
 
 
+class _Letters(dict):
+    """The symbols by which the tokenizer's model knows each letter."""
+
+    def __init__(self, pre_tokenizer):
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class WordTokenizer:
     """Ids of texts by a tokenizer that never joins text across white space.
 
@@ -45,15 +57,33 @@ class WordTokenizer:
     """
 
     #: Commas and full stops after a letter are tokens of their own anyway.
-    STOPS = re.compile(r"(?<=[A-Za-z])([,.])(?=[ \n])")
+    STOPS = re.compile(r"([,.])(?=[ \n])(?<=[^\W\d_][,.])")
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.letters = _Letters(self.tokenizer.pre_tokenizer)
         self.known: dict[str, bytes] = {}
 
+    def learn(self, words: list[str]) -> None:
+        """Tokenise new words; plain ones go straight to the model, which is much faster."""
+        rest = []
+        for word in words:
+            # Letters alone are never split before the model sees them.
+            if word.isalpha() and word.isascii():
+                tokens = self.model.tokenize(word.lower())
+                self.known[word] = array("I", [token.id for token in tokens]).tobytes()
+            elif word.isalpha() and (plain := self.normalizer.normalize_str(word)).isalpha():
+                tokens = self.model.tokenize(plain.translate(self.letters))
+                self.known[word] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                rest.append(word)
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.known[word] = array("I", found.ids).tobytes()
+
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         words = self.STOPS.sub(r" \1", text).replace("\n", " ").split(" ")
@@ -62,8 +92,7 @@ class WordTokenizer:
             if len(known) > CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            self.learn(new)
         return b"".join(map(known.__getitem__, words))
 
 

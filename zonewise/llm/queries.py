@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(part != 0)
-    scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, labels)
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", (part == 0).alias("held_out"), "score", predicted.alias("predicted"), "toxic")
 

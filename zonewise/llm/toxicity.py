@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ class Training(NamedTuple):
     """Bounds of the labelled sample that the driver holds, and the network's size."""
 
     documents: int = 4_000
-    max_words: int = 1_500
+    max_chars: int = 10_000
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
     dimensions: int = 8
@@ -187,24 +186,24 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, harmless_per_toxic: f
     return float(np.median(steps[np.isclose(errors, errors.min())]))
 
 
-def fit(labelled: DataFrame, training: Training = Training()) -> tuple[Network, dict[str, float]]:
+def fit(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[Network, dict[str, float]]:
     """A network, and per language the score that best tells the two classes apart.
 
-    ``labelled`` has text, lang and toxic (0 or 1). At most ``documents`` texts
-    of up to ``max_words`` words, chosen by hash and half of them toxic where
-    there are enough, come to the driver. A fifth of them is kept from the
-    network to calibrate the thresholds; a language without both classes there
-    has 0.5.
+    Of each class, ``documents`` / 2 labels at most are chosen by hash, and the
+    words of their texts of up to ``max_chars`` characters come to the driver. A
+    fifth of them is kept from the network to calibrate the scores and the
+    thresholds; a language without both classes there has 0.5.
     """
-    texts = labelled.where("toxic in (0, 1) and text is not null")
-    rows = []
-    for toxic in (0, 1):
-        hashed = texts.where(F.col("toxic") == toxic).select(
-            F.coalesce("lang", F.lit("")).alias("lang"), "toxic", F.xxhash64("text").alias("order"), hashed_words(F.col("text")).alias("buckets")
-        )
-        short = hashed.where(F.size("buckets") <= training.max_words * PARTS)
-        rows.append(short.orderBy("order").limit(training.documents // 2).toPandas())
-    sample = pd.concat(rows).sort_values(["order", "lang"]).reset_index(drop=True)
+    def some(toxic: int) -> DataFrame:
+        own = labels.where((F.col("toxic") == toxic) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").distinct()
+        return own.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.documents // 2)
+
+    lang = F.col("lang") if "lang" in docs.columns else F.lit("")
+    texts = docs.select("doc_id", "text", F.coalesce(lang, F.lit("")).alias("lang")).where(F.length("text") <= training.max_chars)
+    # At most `documents` ids and labels, so texts need no shuffle to meet them.
+    chosen = texts.join(F.broadcast(some(0).unionAll(some(1))), "doc_id")
+    rows = chosen.select("lang", "toxic", F.xxhash64("doc_id").alias("order"), hashed_words(F.col("text")).alias("buckets"))
+    sample = rows.toPandas().sort_values(["order", "lang"]).reset_index(drop=True)
     buckets = [np.asarray(b, "i4") for b in sample["buckets"]]
     labels = sample["toxic"].to_numpy()
     if len(set(labels)) < 2:
@@ -226,9 +225,10 @@ def fit(labelled: DataFrame, training: Training = Training()) -> tuple[Network,
     return network, thresholds
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, training: Training = Training()) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """Add ``score`` (0 to 1) and ``toxic``, by the threshold of the row's language.
 
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) for some of the documents.
     The network sees the words of the whole text and nothing else. NULL and
     empty texts have no words and all get the same low score. Without labels of
     both classes scores mean nothing and are 0.5. Columns of ``docs`` pass
@@ -236,7 +236,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, training: Training = Tr
     """
     spark = docs.sparkSession
     ship_package(spark)
-    network, thresholds = fit(labelled, training)
+    network, thresholds = fit(docs, labels, training)
     packed = pack(docs).withColumn("buckets", hashed_words(F.coalesce("row.text", F.lit(""))))
     schema = packed.select("row", F.lit(0.0).alias("score")).schema
     scored = packed.mapInArrow(_scored(spark.sparkContext.broadcast(network)), schema)
