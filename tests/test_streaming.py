@@ -180,9 +180,7 @@ def test_live_registry_edits_reach_later_batches(spark, scratch_dir):
     root = os.path.join(scratch_dir, "live_registry_run")
     _land(files[:1], landing)
     live.start_live_registry_zoning(_stream(spark, landing), loader, root).awaitTermination()
-    # Every rider's threshold drops to -1 (made up for the test): later
-    # readings with a known speed must all be Red; only unreadable speeds
-    # (labelled Safe, then zero-filled) stay Safe.
+    # Every rider's threshold drops to -1, made up for the test.
     base.withColumn("threshold_speed", F.lit(-1)).write.parquet(os.path.join(registry_root, "v1"))
     current["path"] = os.path.join(registry_root, "v1")
     _land(files[1:], landing, start=1)
@@ -191,7 +189,9 @@ def test_live_registry_edits_reach_later_batches(spark, scratch_dir):
     later = zoned.where(F.col("batch_id") == 1)
     assert later.count() > 0
     assert later.where(F.col("threshold_speed") != -1).count() == 0
-    assert later.where(F.col("zone") == "Safe zone").where(F.col("speed_km_per_h") != 0).count() == 0
+    # Negative speeds up to the threshold are safe, and so are unreadable ones, stored as 0.
+    wrong = (F.col("zone") == "Safe zone") & (F.col("speed_km_per_h") > 0)
+    assert later.where(wrong | ((F.col("zone") == "Red zone") & (F.col("speed_km_per_h") <= -1))).count() == 0
     assert later.where(F.col("zone") == "Red zone").count() > 0
     earlier = zoned.where(F.col("batch_id") == 0)
     assert earlier.where(F.col("threshold_speed") == -1).count() == 0

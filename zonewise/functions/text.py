@@ -15,16 +15,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Patterns end with \z, as $ would also match before a final line end.
 # A lenient integer: surrounding ASCII white space, an optional sign, then
 # digits with an optional fraction, or a bare fraction such as ".5" or ".".
-LENIENT_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]*)\s*$"
+LENIENT_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]*)\s*\z"
 # The same, capturing the number without the white space around it.
-LENIENT_TOKEN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]*))\s*$"
+LENIENT_TOKEN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]*))\s*\z"
 # A strict integer: optional sign and ASCII digits, spaces around allowed.
-STRICT_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
+STRICT_NUMBER = r"^\s*[+-]?[0-9]+\s*\z"
 # One CSV field: a quoted cell (doubled quotes inside) or a run of
-# non-commas, each bounded by the line start or end or a comma.
-CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
+# non-commas, each bounded by the line start or end or a comma. Possessive
+# repeats never step back, so a cell of any length fits on the stack.
+CSV_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*)(?=,|$)'
 
 _SPACES = re.compile(r"\s+")
 
@@ -52,7 +54,7 @@ def lenient_int(text: Column) -> Column:
 
 def strict_int(text: Column) -> Column:
     """Optional sign and ASCII digits within 32 bits, spaces around allowed."""
-    trimmed = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)\s*$", 1)
+    trimmed = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)\s*\z", 1)
     return F.when(text.rlike(STRICT_NUMBER), trimmed.try_cast("int")).cast("int")
 
 
@@ -77,7 +79,7 @@ def csv_cells(line: Column) -> Column:
     return F.transform(
         raw,
         lambda c: F.when(
-            c.rlike(r'^"(?:[^"]|"")*"$'),
+            c.rlike(r'^"(?:[^"]++|"")*+"\z'),
             F.regexp_replace(F.substring(c, 2, F.length(c) - 2), '""', '"'),
         ).otherwise(c),
     )

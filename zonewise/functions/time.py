@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # of up to six digits, and an optional 'Z' or numeric offset.
 ISO_DATETIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 
 MICROS_PER_DAY = 86_400_000_000

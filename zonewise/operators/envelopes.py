@@ -47,12 +47,23 @@ DECODED_COLUMNS = (
 )
 
 
+def is_one_json_value(payload: Column) -> Column:
+    """True when the whole text is one JSON value; text after it does not count as JSON."""
+    keys = F.json_object_keys(F.concat(F.lit('{"x":'), payload, F.lit("}")))
+    return F.coalesce(keys == F.array(F.lit("x")), F.lit(False))
+
+
 def parse_envelope(payload: Column) -> Column:
     """Parse a payload into the envelope struct; never fails on bad input."""
     return F.from_json(
-        payload,
+        F.when(is_one_json_value(payload), payload),
         ENVELOPE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": CORRUPT,
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
 
 
@@ -121,7 +132,7 @@ def rejection_reason(payload: Column, env: Column | None = None) -> Column:
     return (
         F.when(is_usable(env), F.lit(None).cast("string"))
         .when(payload.isNull() | (F.trim(payload) == ""), F.lit("empty payload"))
-        .when(tree.isNull(), F.lit("not JSON text"))
+        .when(tree.isNull() | ~is_one_json_value(payload), F.lit("not JSON text"))
         .when(~F.startswith(F.to_json(tree), F.lit("{")), F.lit("JSON but not an object"))
         .when(data.isNull() | (data_json == "null"), F.lit("data member missing or null"))
         .when(~F.startswith(data_json, F.lit("{")), F.lit("data member not an object"))
