@@ -127,7 +127,9 @@ def apply_quality_rules(
     words and fail for their length. Repeated rows get equal verdicts. Columns
     of ``docs`` pass through, except those named as an added one.
     """
-    judged = pack(docs).withColumn("found", text_statistics(F.col("row.text")))
+    # In a generator, since a filter on the verdict would otherwise move before
+    # this step and compute the statistics again for every rule.
+    judged = pack(docs).select("row", F.explode_outer(F.array(text_statistics(F.col("row.text")))).alias("found"))
     failed = F.concat(failed_rules(F.col("found"), base), failed_rules(F.col("found"), rules))
     return unpack(
         judged,
