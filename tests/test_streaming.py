@@ -12,7 +12,7 @@ from zonewise.functions import iso_timestamp
 from zonewise.operators import envelopes
 from zonewise.plans import readings, rides, uploads
 from zonewise.sources.tables import TABLE_SCHEMAS, read_table
-from zonewise.streaming import consumer, live, stateful
+from zonewise.streaming import consumer, live, ride_state
 from zonewise.streaming.batches import read_batch, read_batches, write_batch
 
 
@@ -111,32 +111,6 @@ def test_live_counts_and_alert_feed_equal_batch(spark, scratch_dir):
     assert _multiset(alerts) == _multiset(zoned.where(F.col("zone") == "Red zone").select(*alerts.columns))
 
 
-def test_stateful_changes_equal_batch_on_in_order_input(spark, scratch_dir):
-    folder = table_dir("sf0.001")
-    registry = read_table(spark, folder, "rider_thresholds").dropDuplicates(
-        ["device_id", "cyclist", "threshold_speed"]
-    )
-    # Deliver the records in reading-time order so every rider's rows are in order.
-    records = read_table(spark, folder, "stream_records")
-    ordered = tempfile.mkdtemp(prefix="zonewise-ordered-")
-    ts = envelopes.parse_envelope(F.col("payload"))
-    records.select("*", ts.alias("e")).orderBy(F.expr("cast(variant_get(e.timestamp, '$', 'string') as string)")) \
-        .drop("e").coalesce(1).write.parquet(os.path.join(ordered, "in"))
-    stream = spark.readStream.schema(TABLE_SCHEMAS["stream_records"]).parquet(os.path.join(ordered, "in"))
-    rows = stateful.series_input(stream, registry)
-    out = os.path.join(scratch_dir, "stateful_changes")
-    q = stateful.ride_changes_stream(rows).writeStream.foreachBatch(
-        lambda df, i: write_batch(df, out, i)
-    ).option("checkpointLocation", out + "_ck").trigger(availableNow=True).start()
-    q.awaitTermination()
-    key = ["shard_id", "seq_no", "device_id", "cyclist", "threshold_speed"]
-    got = read_batches(spark, out)
-    for measure in ("speed_change", "power_change", "elevation_change"):
-        job = getattr(rides, measure)
-        want = job(spark, folder).select(*key, measure).distinct()
-        assert _multiset(got.select(*key, measure)) == _multiset(want)
-
-
 def test_registry_file_loader_equals_batch_load(spark, scratch_dir):
     from zonewise.streaming import file_loads
 
@@ -224,30 +198,7 @@ def test_consumer_resumed_from_positions_equals_batch_resume(spark, scratch_dir)
     assert committed and all(r.consumer == "zone-writer" for r in committed)
 
 
-def test_stateful_red_time_equals_batch_on_in_order_input(spark, scratch_dir):
-    folder = table_dir("sf0.001")
-    registry = read_table(spark, folder, "rider_thresholds").dropDuplicates(
-        ["device_id", "cyclist", "threshold_speed"]
-    )
-    records = read_table(spark, folder, "stream_records")
-    ordered = tempfile.mkdtemp(prefix="zonewise-ordered-")
-    ts = envelopes.parse_envelope(F.col("payload"))
-    records.select("*", ts.alias("e")).orderBy(F.expr("cast(variant_get(e.timestamp, '$', 'string') as string)")) \
-        .drop("e").coalesce(1).write.parquet(os.path.join(ordered, "in"))
-    stream = spark.readStream.schema(TABLE_SCHEMAS["stream_records"]).parquet(os.path.join(ordered, "in"))
-    out = os.path.join(scratch_dir, "stateful_red_time")
-    q = stateful.red_time_stream(stateful.series_input(stream, registry)).writeStream.foreachBatch(
-        lambda df, i: write_batch(df, out, i)
-    ).option("checkpointLocation", out + "_ck").trigger(availableNow=True).start()
-    q.awaitTermination()
-    got = read_batches(spark, out).drop("batch_id")
-    want = rides.time_in_red_zone(spark, folder).distinct()
-    assert _multiset(got) == _multiset(want.select(*got.columns))
-
-
 def test_table_state_ride_metrics_equal_batch_across_batches(spark, scratch_dir):
-    from zonewise.streaming import ride_state
-
     folder = table_dir("sf0.001")
     registry = read_table(spark, folder, "rider_thresholds").dropDuplicates(
         ["device_id", "cyclist", "threshold_speed"]
@@ -265,8 +216,7 @@ def test_table_state_ride_metrics_equal_batch_across_batches(spark, scratch_dir)
     os.makedirs(landing)
     _land(files, landing)
     root = os.path.join(scratch_dir, "ride_state_run")
-    # Readings arrive up to hours late; a long dedup delay keeps every one.
-    rows = stateful.series_input(_stream(spark, landing), registry, dedup_delay="3650 days")
+    rows = ride_state.series_input(_stream(spark, landing), registry)
     ride_state.start_ride_state(rows, root).awaitTermination()
     key = ["shard_id", "seq_no", "device_id", "cyclist", "threshold_speed"]
     got = ride_state.ride_changes(spark, root)
@@ -279,8 +229,6 @@ def test_table_state_ride_metrics_equal_batch_across_batches(spark, scratch_dir)
 
 
 def test_table_state_carries_a_null_last_measure(spark, scratch_dir):
-    from zonewise.streaming import ride_state
-
     # Made-up rider rows over two micro-batches: the first batch ends on a
     # reading without a speed, so the next batch's first change is NULL.
     schema = ("shard_id string, seq_no bigint, ts_us bigint, device_id int, cyclist string, "
@@ -299,18 +247,52 @@ def test_table_state_carries_a_null_last_measure(spark, scratch_dir):
     assert got == {1: (None, None), 2: (None, 0), 3: (None, 10), 4: (2, 10)}
 
 
-def test_hourly_counts_equal_batch_on_one_batch(spark, scratch_dir):
+def _land_by_shard(spark, folder, landing):
+    """Three shards, a file and a trigger each, the last one delivered twice."""
+    records = read_table(spark, folder, "stream_records")
+    shards = sorted(r[0] for r in records.select("shard_id").distinct().collect())[:3]
+    for i, shard in enumerate([*shards, shards[-1]]):
+        staged = os.path.join(tempfile.mkdtemp(prefix="zonewise-shard-"), f"shard{i}")
+        records.where(F.col("shard_id") == shard).coalesce(1).write.parquet(staged)
+        _land(glob.glob(os.path.join(staged, "part-*.parquet")), landing, start=i)
+    return shards
+
+
+def test_lagging_shards_keep_every_record(spark, scratch_dir):
     folder = table_dir("sf0.001")
-    registry = read_table(spark, folder, "rider_thresholds")
-    landing = os.path.join(scratch_dir, "hourly_landing")
+    registry = read_table(spark, folder, "rider_thresholds").distinct()
+    landing = os.path.join(scratch_dir, "shard_landing")
     os.makedirs(landing)
-    _land(_split_stream(spark, folder, parts=1), landing)
-    root = os.path.join(scratch_dir, "hourly_run")
+    shards = _land_by_shard(spark, folder, landing)
+    root = os.path.join(scratch_dir, "shard_changes")
+    ride_state.start_ride_state(ride_state.series_input(_stream(spark, landing), registry), root).awaitTermination()
+    key = ["shard_id", "seq_no", "device_id", "cyclist", "threshold_speed"]
+    want = rides.speed_change(spark, folder).where(F.col("shard_id").isin(shards)).select(*key).distinct()
+    assert _multiset(ride_state.ride_changes(spark, root).select(*key)) == _multiset(want)
+
+    root = os.path.join(scratch_dir, "shard_hours")
     live.start_rider_hourly_counts(_stream(spark, landing), registry, root).awaitTermination()
     got = live.rider_hourly_counts(spark, root)
-    zoned = readings.zoned_readings(spark, folder).where(F.col("timestamp").isNotNull())
+    records = read_table(spark, folder, "stream_records").where(F.col("shard_id").isin(shards))
+    twice = records.unionAll(records.where(F.col("shard_id") == shards[-1]))
+    zoned = live.zoned_stream(twice, registry).where(F.col("timestamp").isNotNull())
     want = zoned.groupBy(
         F.date_trunc("hour", "timestamp").alias("hour_start"), "device_id", "cyclist", "threshold_speed"
     ).agg(F.count(F.lit(1)).alias("readings"),
           F.count_if(F.col("zone") == "Red zone").alias("red_readings"))
     assert _multiset(got) == _multiset(want.select(*got.columns))
+
+
+def test_an_empty_or_unfinished_attempt(spark, scratch_dir):
+    sink = os.path.join(scratch_dir, "attempts")
+    assert read_batches(spark, sink) is None
+    write_batch(spark.range(3), sink, 0)
+    write_batch(spark.range(2), sink, 1)
+    write_batch(spark.range(0), sink, 0)
+    assert read_batch(spark, sink, 0).count() == 0
+    assert sorted(tuple(r) for r in read_batches(spark, sink).collect()) == [(0, 1), (1, 1)]
+    # An attempt still being written has no mark of its commit yet.
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        os.path.join(sink, "batch_id=1", "attempt=9")
+    )
+    assert read_batches(spark, sink).count() == 2

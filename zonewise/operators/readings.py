@@ -44,21 +44,17 @@ def zone_label(speed: Column, threshold: Column) -> Column:
     return F.when(speed > threshold, F.lit(RED_ZONE)).otherwise(F.lit(SAFE_ZONE))
 
 
-def join_registry(readings: DataFrame, registry: DataFrame,
-                  broadcast: bool | None = None) -> DataFrame:
+def join_registry(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Inner equi-join of readings to registry rows on ``device_id``.
 
     Readings with a NULL or unregistered id drop out; a device registered
-    twice gives two rows. With ``broadcast=None`` the planner decides: it
+    twice gives two rows. The planner
     broadcasts the registry only when its estimated size is under
     ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution
     re-checks the real size at run time); a larger registry is joined by
     shuffle, where adaptive skew handling splits a hot device's partition.
-    ``True`` forces the broadcast, e.g. after ``fits_broadcast`` checked it.
     """
     side = registry.withColumnRenamed("device_id", "_reg_id")
-    if broadcast:
-        side = F.broadcast(side)
     joined = readings.join(side, readings["device_id"].cast("bigint") == side["_reg_id"])
     return joined.drop("_reg_id")
 
@@ -74,11 +70,9 @@ def zero_fill(zoned: DataFrame) -> DataFrame:
     return zoned.na.fill(0, list(MEASURES))
 
 
-def zone_readings(
-    clean: DataFrame, registry: DataFrame, broadcast: bool | None = None, fill: bool = True
-) -> DataFrame:
+def zone_readings(clean: DataFrame, registry: DataFrame, fill: bool = True) -> DataFrame:
     """Zoned readings: join, label, then (by default) zero-fill."""
-    zoned = label_zones(join_registry(clean, registry, broadcast))
+    zoned = label_zones(join_registry(clean, registry))
     if fill:
         zoned = zero_fill(zoned)
     return zoned
@@ -98,28 +92,3 @@ def repeat_rows(df: DataFrame, times: str = "listed") -> DataFrame:
     """Give each row ``times`` copies (a registry row listed k times)."""
     copies = F.explode(F.array_repeat(F.lit(1), F.col(times).cast("int")))
     return df.select("*", copies.alias("_copy")).drop("_copy", times)
-
-
-# Registries are small next to readings, but nothing bounds their size; a
-# caller that wants to force a broadcast checks the row count first.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (runs a job; stops early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread ``df`` over every core when it has fewer partitions.
-
-    A large input already has far more partitions than cores and is left
-    alone; a narrow one (a small file, a small micro-batch) would otherwise
-    leave cores idle during payload parsing. Hashing on ``keys`` (when
-    given) needs no sort to be deterministic on retry, unlike round-robin,
-    and a later grouping on the same keys reuses the partitioning.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df

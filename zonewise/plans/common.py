@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,39 +13,22 @@ from zonewise.sources.tables import read_table
 class Telemetry:
     """Lazy views of the tables in ``folder`` and the readings derived from them."""
 
-    def __init__(self, spark: SparkSession, folder: str,
-                 broadcast_max_rows: int | None = None):
-        """``broadcast_max_rows`` forces a broadcast registry join when a row
-        count shows the registry within it; by default the planner decides
-        from size estimates."""
+    def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
         self.spark = spark
         self.folder = folder
-        self.broadcast_max_rows = broadcast_max_rows
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    @cached_property
+    @property
     def records(self) -> DataFrame:
-        """The stream table, spread over every core when its scan is narrower.
-
-        A large table scans into far more splits than there are cores and is
-        left alone; a small one stored in few row groups would otherwise
-        leave most cores idle while its payloads are parsed.
-        """
-        return readings.spread(self.table("stream_records"), *readings.RECORD_KEY)
+        return self.table("stream_records")
 
     @property
     def registry(self) -> DataFrame:
         return self.table("rider_thresholds")
 
-    @cached_property
-    def broadcast_registry(self) -> bool | None:
-        if self.broadcast_max_rows is None:
-            return None
-        return readings.fits_broadcast(self.registry, self.broadcast_max_rows) or None
-
     def decoded(self) -> DataFrame:
         return envelopes.decode_envelopes(self.records)
 
@@ -66,12 +47,10 @@ class Telemetry:
     def zoned(self, dedup: bool = False, fill: bool = True,
               registry: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
         reg = self.registry if registry is None else registry
-        return readings.zone_readings(
-            self.clean(dedup, keep), reg, self.broadcast_registry, fill
-        )
+        return readings.zone_readings(self.clean(dedup, keep), reg, fill)
 
     def enriched(self, registry: DataFrame | None = None) -> DataFrame:
         """Zoned, not zero-filled, one copy per record, timestamped rows only."""
         clean = self.clean(dedup=True).where(F.col("timestamp").isNotNull())
         reg = self.registry if registry is None else registry
-        return readings.zone_readings(clean, reg, self.broadcast_registry, fill=False)
+        return readings.zone_readings(clean, reg, fill=False)

@@ -133,8 +133,6 @@ def consumer_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
     reg = t.registry.groupBy("device_id", "threshold_speed").agg(F.count(F.lit(1)).alias("listed"))
     reg = reg.select(F.col("device_id").alias("_reg_id"), "threshold_speed", "listed")
-    if t.broadcast_registry:
-        reg = F.broadcast(reg)
     matched = groups.join(reg, groups.device_id.cast("bigint") == reg._reg_id, "left")
     hit = F.col("_reg_id").isNotNull()
     # Each reading group appears once per distinct (device, threshold) it
@@ -162,8 +160,6 @@ def unregistered_readings(spark: SparkSession, folder: str) -> DataFrame:
     t = Telemetry(spark, folder)
     clean = t.clean()
     ids = t.registry.select(F.col("device_id").alias("_reg_id")).distinct()
-    if t.broadcast_registry:
-        ids = F.broadcast(ids)
     unmatched = clean.join(ids, clean.device_id.cast("bigint") == ids._reg_id, "left_anti")
     return unmatched.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),

@@ -119,8 +119,6 @@ def latest_reading_per_device(spark: SparkSession, folder: str) -> DataFrame:
     t = Telemetry(spark, folder)
     clean = t.clean().where(F.col("timestamp").isNotNull())
     ids = t.registry.select(F.col("device_id").alias("_reg_id")).distinct()
-    if t.broadcast_registry:
-        ids = F.broadcast(ids)
     registered = clean.join(ids, clean.device_id.cast("bigint") == ids._reg_id, "left_semi")
     order = F.struct("timestamp", "seq_no")
     latest = registered.groupBy("device_id").agg(

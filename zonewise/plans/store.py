@@ -18,7 +18,7 @@ def _derived_store_rows(t: Telemetry, records: DataFrame | None = None) -> DataF
     if records is None:
         return store.store_rows(t.zoned())
     clean = readings.clean_readings(envelopes.decode_envelopes(records))
-    return store.store_rows(readings.zone_readings(clean, t.registry, t.broadcast_registry))
+    return store.store_rows(readings.zone_readings(clean, t.registry))
 
 
 def store_keyed_view(spark: SparkSession, folder: str) -> DataFrame:

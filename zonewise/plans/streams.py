@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.session import run_dir, use_utc
 from zonewise.sources.tables import read_table
-from zonewise.streaming import consumer, live, ride_state, stateful
+from zonewise.streaming import consumer, live, ride_state
 from zonewise.streaming.sources import stream_table
 
 
@@ -64,7 +64,7 @@ def stream_rider_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rider_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per rider and hour of reading time, counts kept on the stream with a watermark."""
+    """Per rider and hour of reading time, counts kept on the stream."""
     use_utc(spark)
     root = run_dir(spark, "stream_rider_hourly_counts")
     _finish(live.start_rider_hourly_counts(
@@ -97,7 +97,7 @@ def _ride_state(spark: SparkSession, folder: str, job: str) -> str:
     """Run the table-state ride metrics over the stream; returns the run folder."""
     use_utc(spark)
     root = run_dir(spark, job)
-    rows = stateful.series_input(
+    rows = ride_state.series_input(
         stream_table(spark, folder), read_table(spark, folder, "rider_thresholds")
     )
     _finish(ride_state.start_ride_state(rows, root))

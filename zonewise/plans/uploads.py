@@ -94,7 +94,7 @@ def sensor_files_to_zones(spark: SparkSession, folder: str) -> DataFrame:
         *envelopes.envelope_columns(F.col("_env")),
     )
     clean = readings.clean_readings(decoded, keep=("file_key", "line_no"))
-    zoned = readings.zone_readings(clean, t.registry, t.broadcast_registry)
+    zoned = readings.zone_readings(clean, t.registry)
     return zoned.select(
         "file_key", "line_no", "timestamp", "device_id", "speed_km_per_h", "power_watts",
         "elevation_m", "cyclist", "threshold_speed", "zone",

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +41,17 @@ def read_registry_jdbc(spark: SparkSession, url: str, table: str, properties: di
     )
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Newest committed version below ``root`` (``v=<n>`` folders), or None.
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has committed, in name order."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(mark.getPath().getParent().toString() for mark in found or [])
 
-    A version folder only holds data files once its write committed, so
-    partition discovery sees committed versions only; the maximum of the
-    partition column is answered from the file listing.
-    """
-    try:
-        return spark.read.parquet(root).agg(F.max("v")).first()[0]
-    except AnalysisException:
-        return None
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version below ``root`` (``v=<n>`` folders), or None."""
+    versions = [int(path.rsplit("=", 1)[1]) for path in committed_folders(spark, os.path.join(root, "v=*"))]
+    return max(versions, default=None)
 
 
 def replace_table(df: DataFrame, root: str) -> str:
@@ -73,7 +72,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     latest = current_version(spark, root)
     if latest is None:
         raise FileNotFoundError(f"no committed version below {root}")
-    return spark.read.parquet(root).where(F.col("v") == latest).drop("v")
+    return spark.read.parquet(os.path.join(root, f"v={latest}"))
 
 
 def export_documents(documents: DataFrame, path: str) -> None:

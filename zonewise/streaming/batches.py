@@ -13,9 +13,9 @@ import os
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from zonewise.sinks.tables import committed_folders
 
 
 def batch_path(sink: str, batch_id: int) -> str:
@@ -30,25 +30,16 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     )
 
 
-def _newest_attempts(log: DataFrame, by: list[str]) -> DataFrame:
-    latest = log.groupBy(*by).agg(F.max("attempt").alias("attempt"))
-    return log.join(latest, [*by, "attempt"], "left_semi").drop("attempt")
-
-
 def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
-    """Every batch's newest attempt, with a ``batch_id`` column; None if empty."""
-    try:
-        log = spark.read.parquet(sink)
-    except AnalysisException:
+    """Every batch's newest committed attempt, with a ``batch_id`` column; None if there is none."""
+    attempts = committed_folders(spark, os.path.join(sink, "batch_id=*", "attempt=*"))
+    newest = {os.path.dirname(path): path for path in attempts}
+    if not newest:
         return None
-    return _newest_attempts(log, ["batch_id"])
+    return spark.read.option("basePath", sink).parquet(*newest.values()).drop("attempt")
 
 
 def read_batch(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    """The newest attempt of one batch; None when the batch wrote nothing."""
-    try:
-        log = spark.read.parquet(batch_path(sink, batch_id))
-    except AnalysisException:
-        return None
-    latest = log.agg(F.max("attempt")).first()[0]
-    return log.where(F.col("attempt") == latest).drop("attempt")
+    """The newest committed attempt of one batch; None when there is none."""
+    attempts = committed_folders(spark, os.path.join(batch_path(sink, batch_id), "attempt=*"))
+    return spark.read.parquet(attempts[-1]) if attempts else None

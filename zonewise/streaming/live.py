@@ -105,28 +105,24 @@ def live_zoned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_rider_hourly_counts(records: DataFrame, registry: DataFrame, root: str,
-                              lateness: str = "3 hours",
                               trigger: dict | None = None) -> StreamingQuery:
     """Per rider and hour of reading time: readings and red readings, live.
 
-    Tumbling one-hour event-time windows with a watermark on the reading
-    time: an hour's state is dropped once readings ``lateness`` newer have
-    been seen, and readings older than the watermark are left out. Each
-    micro-batch writes the (rider, hour) counts it changed.
+    Each micro-batch writes what it adds to the (rider, hour) counts, so no
+    state is kept and readings count however late they arrive.
     """
     zoned = zoned_stream(records, registry).where(F.col("timestamp").isNotNull())
-    counts = (
-        zoned.withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 hour").alias("hour"), *RIDER_KEY)
-        .agg(
+    additions = os.path.join(root, "additions")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), *RIDER_KEY).agg(
             F.count(F.lit(1)).alias("readings"),
             F.count_if(F.col("zone") == F.lit(RED_ZONE)).alias("red_readings"),
         )
-    )
-    updates = os.path.join(root, "updates")
+        write_batch(counts, additions, batch_id)
+
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, updates, batch_id))
+        zoned.writeStream.foreachBatch(handle)
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -134,9 +130,8 @@ def start_rider_hourly_counts(records: DataFrame, registry: DataFrame, root: str
 
 
 def rider_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Latest counts per (rider, hour) from the update log."""
-    log = read_batches(spark, os.path.join(root, "updates"))
-    latest = F.max_by(F.struct("readings", "red_readings"), F.col("batch_id"))
-    return log.groupBy("hour", *RIDER_KEY).agg(latest.alias("r")).select(
-        F.col("hour.start").alias("hour_start"), *RIDER_KEY, "r.readings", "r.red_readings"
+    """Counts per (rider, hour), summed over the micro-batches."""
+    log = read_batches(spark, os.path.join(root, "additions"))
+    return log.groupBy("hour_start", *RIDER_KEY).agg(
+        F.sum("readings").alias("readings"), F.sum("red_readings").alias("red_readings")
     )

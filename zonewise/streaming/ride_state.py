@@ -1,6 +1,6 @@
 """Ride metrics on the stream with rider state kept in a table.
 
-The alternative to ``stateful`` for very busy riders: each micro-batch is
+Each micro-batch is
 processed with the same bucketed series scan as the batch metrics, seeded
 with each rider's last reading from a state snapshot written by the
 previous batch. Nothing runs in Python and one rider's rows are spread
@@ -10,7 +10,8 @@ Per micro-batch ``N``:
 
 1. read snapshot ``N-1`` (one row per rider: last reading, readings so far,
    red-zone micros so far);
-2. rows ordered at or before the rider's last reading are late: they get
+2. leave out repeated deliveries, within the batch and of earlier batches;
+   then rows ordered at or before the rider's last reading are late: they get
    NULL changes and leave the state alone;
 3. the other rows, with the rider's last reading as a seed row in front,
    go through ``series_scan``: changes and red-zone time come from each
@@ -31,11 +32,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonewise.constants import RIDER_KEY
+from zonewise.constants import RED_ZONE, RIDER_KEY
+from zonewise.operators import envelopes, readings
 from zonewise.operators.series import series_scan
+from zonewise.session import use_utc
 from zonewise.streaming.batches import read_batch, read_batches, write_batch
-from zonewise.streaming.stateful import MEASURE_CHANGES
 
+MEASURE_CHANGES = {
+    "speed_km_per_h": "speed_change",
+    "elevation_m": "elevation_change",
+    "power_watts": "power_change",
+}
 ORDER = ("ts_us", "seq_no", "shard_id")
 LAST = ("ts_us", "seq_no", "shard_id", *MEASURE_CHANGES, "red")
 STATE_SCHEMA = (
@@ -45,6 +52,38 @@ STATE_SCHEMA = (
 )
 
 
+def series_input(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Timestamped, labelled (not zero-filled) rows of stream records.
+
+    However late a shard delivers, its records stay; ``process_batch`` leaves
+    out repeated deliveries.
+    """
+    use_utc(records.sparkSession)
+    clean = readings.clean_readings(envelopes.decode_envelopes(records)).where(
+        F.col("timestamp").isNotNull()
+    )
+    zoned = readings.zone_readings(clean, registry, fill=False)
+    return zoned.select(
+        "shard_id", "seq_no", F.unix_micros("timestamp").alias("ts_us"), *RIDER_KEY,
+        *MEASURE_CHANGES, (F.col("zone") == F.lit(RED_ZONE)).alias("red"),
+    )
+
+
+def first_deliveries(rows: DataFrame, changes_dir: str, batch_id: int) -> DataFrame:
+    """``rows`` less copies of each other and of records in earlier batches.
+
+    Copies carry the same reading time, so only that span of the earlier
+    output is read.
+    """
+    rows = rows.distinct()
+    written = read_batches(rows.sparkSession, changes_dir) if batch_id else None
+    span = rows.agg(F.min("ts_us"), F.max("ts_us")).first() if written is not None else None
+    if span is None or span[0] is None:
+        return rows
+    seen = written.where((F.col("batch_id") < batch_id) & F.col("ts_us").between(*span))
+    return rows.join(seen.select("shard_id", "seq_no", "ts_us"), ["shard_id", "seq_no", "ts_us"], "left_anti")
+
+
 def _series_key() -> F.Column:
     return F.struct(*RIDER_KEY)
 
@@ -81,10 +120,11 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     state_dir, changes_dir = os.path.join(root, "state"), os.path.join(root, "changes")
     previous = latest_snapshot(spark, state_dir, batch_id)
-    rows = batch.select(
+    typed = batch.select(
         "shard_id", "seq_no", "ts_us", *RIDER_KEY, *MEASURE_CHANGES,
         F.coalesce(F.col("red"), F.lit(False)).alias("red"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = first_deliveries(typed, changes_dir, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         last = previous.select(
             _series_key().alias("_k"), *(F.col(c).alias(f"_last_{c}") for c in ORDER)
@@ -153,10 +193,11 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         scanned.unpersist()
     finally:
         rows.unpersist()
+        typed.unpersist()
 
 
 def start_ride_state(rows: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the table-state ride metrics on ``stateful.series_input`` rows."""
+    """Start the table-state ride metrics on ``series_input`` rows."""
     return (
         rows.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root))
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
