@@ -56,8 +56,8 @@ class WordTokenizer:
     line feeds part words here; the tokenizer sees all other white space itself.
     """
 
-    #: Commas and full stops after a letter are tokens of their own anyway.
-    STOPS = re.compile(r"([,.])(?=[ \n])(?<=[^\W\d_][,.])")
+    #: The tokenizer always parts a letter from punctuation that ends the word.
+    STOPS = re.compile(r"([!-/:-@\[-`{-~](?<=[^\W\d_].)[!-/:-@\[-`{-~]*)(?=[ \n])")
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
