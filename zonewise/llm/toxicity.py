@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.llm.columns import let, pack, unpack, words
 from zonewise.session import ship_package
 
 BUCKETS = 2**16
@@ -19,7 +20,10 @@ BUCKETS = 2**16
 PREFIXES = (4, 5, 6)
 PARTS = 1 + len(PREFIXES)
 #: Words scored at once, which bounds a worker's memory however long a text is.
-BLOCK_WORDS = 200_000
+BLOCK_WORDS = 100_000
+#: Words whose buckets a Python worker remembers: about 150 MB.
+CACHED_WORDS = 1_000_000
+WORD = re.compile(r"[^\W\d_]+")
 
 
 class Training(NamedTuple):
@@ -37,13 +41,21 @@ class Training(NamedTuple):
     seed: int = 7
 
 
-def hashed_words(text: Column) -> Column:
-    """``PARTS`` bucket numbers per word of ``text``, one word after another."""
-    def buckets(word: Column) -> Column:
-        pieces = [word, *[F.concat(F.lit("^"), F.left(word, F.lit(n))) for n in PREFIXES]]
-        return F.array(*[F.pmod(F.xxhash64(piece), F.lit(BUCKETS)).cast("int") for piece in pieces])
+class WordBuckets(dict):
+    """The bucket numbers of each word, as bytes. Words repeat, so each is hashed once."""
 
-    return let(words(F.lower(text), r"\p{L}+"), lambda w: F.flatten(F.transform(w, buckets)))
+    def __missing__(self, word: str) -> bytes:
+        pieces = [word, *[f"^{word[:n]}" for n in PREFIXES]]
+        numbers = [xxhash.xxh64_intdigest(piece, seed=42) % BUCKETS for piece in pieces]
+        self[word] = np.array(numbers, "i4").tobytes()
+        return self[word]
+
+    def rows(self, text: str) -> np.ndarray:
+        """``PARTS`` bucket numbers for each word of ``text``."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        found = b"".join(map(self.__getitem__, WORD.findall(text.lower())))
+        return np.frombuffer(found, "i4").reshape(-1, PARTS)
 
 
 class Network:
@@ -78,8 +90,16 @@ class Network:
 
     def pooled(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The largest value of each filter in each text, 0 at least."""
-        _, values = self.activations(ids)
-        return np.maximum(np.concatenate([np.maximum.reduceat(v, starts) for v in values], 1), 0)
+        best = np.zeros((len(starts), len(self.weights["out"])), "f4")
+        for at in range(0, len(ids), BLOCK_WORDS):
+            # The last windows of a block look into the next one.
+            _, values = self.activations(ids[at : at + BLOCK_WORDS + max(self.widths) - 1])
+            block = np.concatenate(values, 1)[:BLOCK_WORDS]
+            first = np.searchsorted(starts, at, "right") - 1
+            texts = slice(first, np.searchsorted(starts, at + len(block)))
+            largest = np.maximum.reduceat(block, np.maximum(starts[texts] - at, 0))
+            best[texts] = np.maximum(best[texts], largest)
+        return best
 
     def scores(self, pooled: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(pooled @ self.weights["out"] + self.weights["bias"], -30, 30)))
@@ -88,8 +108,8 @@ class Network:
 def padded(texts: list[np.ndarray], widest: int) -> tuple[np.ndarray, np.ndarray]:
     """Word rows of all texts and where each starts. Bucket 0 pads and means nothing."""
     gap = np.zeros((widest, PARTS), "i4")
-    rows = np.concatenate([x for text in texts for x in (text.reshape(-1, PARTS), gap)])
-    sizes = np.array([len(text) // PARTS + widest for text in texts])
+    rows = np.concatenate([x for text in texts for x in (text, gap)])
+    sizes = np.array([len(text) + widest for text in texts])
     return rows, np.cumsum(sizes) - sizes
 
 
@@ -142,39 +162,15 @@ def train(texts: list[np.ndarray], labels: np.ndarray, training: Training = Trai
     return network
 
 
-def _scored(network) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = network.value
-        widest = max(model.widths)
-        for batch in batches:
-            column = batch.column("buckets")
-            offsets = column.offsets.to_numpy()
-            ids = column.values.to_numpy()
-            pooled = np.zeros((len(column), len(model.weights["out"])), "f4")
-            block: list[tuple[int, np.ndarray]] = []
-            size = 0
-
-            def flush() -> None:
-                rows, starts = padded([ids_ for _, ids_ in block], widest)
-                np.maximum.at(pooled, [i for i, _ in block], model.pooled(rows, starts))
-                block.clear()
-
-            for i, (a, b) in enumerate(zip(offsets, offsets[1:])):
-                # A long text goes in overlapping parts; the largest values stay the same.
-                for at in range(a, max(b, a + 1), BLOCK_WORDS * PARTS):
-                    part = ids[at : min(b, at + (BLOCK_WORDS + widest - 1) * PARTS)]
-                    block.append((i, part))
-                    size += len(part) // PARTS
-                    if size >= BLOCK_WORDS:
-                        flush()
-                        size = 0
-            if block:
-                flush()
-                size = 0
-            out = pa.array(model.scores(pooled).astype("f8"))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), out], ["row", "score"])
-
-    return score
+def _scorer(network):
+    """A function of a text column that gives each text's score."""
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model, buckets = network.value, WordBuckets()
+        for texts in batches:
+            rows, starts = padded([buckets.rows(text) for text in texts], max(model.widths))
+            yield pd.Series(model.scores(model.pooled(rows, starts)).astype("f8"))
+
+    return F.pandas_udf(score, "double")
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray, harmless_per_toxic: float) -> float:
@@ -189,9 +185,9 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, harmless_per_toxic: f
 def fit(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[Network, dict[str, float]]:
     """A network, and per language the score that best tells the two classes apart.
 
-    Of each class, ``documents`` / 2 labels at most are chosen by hash, and the
-    words of their texts of up to ``max_chars`` characters come to the driver. A
-    fifth of them is kept from the network to calibrate the scores and the
+    Of each class, ``documents`` / 2 labels at most are chosen by hash, and
+    their texts of up to ``max_chars`` characters come to the driver. A fifth
+    of them is kept from the network to calibrate the scores and the
     thresholds; a language without both classes there has 0.5.
     """
     def some(toxic: int) -> DataFrame:
@@ -202,9 +198,10 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[Network
     texts = docs.select("doc_id", "text", F.coalesce(lang, F.lit("")).alias("lang")).where(F.length("text") <= training.max_chars)
     # At most `documents` ids and labels, so texts need no shuffle to meet them.
     chosen = texts.join(F.broadcast(some(0).unionAll(some(1))), "doc_id")
-    rows = chosen.select("lang", "toxic", F.xxhash64("doc_id").alias("order"), hashed_words(F.col("text")).alias("buckets"))
-    sample = rows.toPandas().sort_values(["order", "lang"]).reset_index(drop=True)
-    buckets = [np.asarray(b, "i4") for b in sample["buckets"]]
+    rows = chosen.select("lang", "toxic", F.xxhash64("doc_id").alias("order"), "text")
+    sample = rows.toPandas().sort_values(["order", "lang", "text"]).reset_index(drop=True)
+    known = WordBuckets()
+    buckets = [known.rows(text) for text in sample["text"]]
     labels = sample["toxic"].to_numpy()
     if len(set(labels)) < 2:
         return Network(training), {}
@@ -237,11 +234,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     spark = docs.sparkSession
     ship_package(spark)
     network, thresholds = fit(docs, labels, training)
-    packed = pack(docs).withColumn("buckets", hashed_words(F.coalesce("row.text", F.lit(""))))
-    schema = packed.select("row", F.lit(0.0).alias("score")).schema
-    scored = packed.mapInArrow(_scored(spark.sparkContext.broadcast(network)), schema)
+    score = _scorer(spark.sparkContext.broadcast(network))
     limit = F.lit(0.5)
     if "lang" in docs.columns:
         for lang, threshold in thresholds.items():
-            limit = F.when(F.col("row.lang") == lang, threshold).otherwise(limit)
-    return unpack(scored, score=F.col("score"), toxic=F.col("score") >= limit)
+            limit = F.when(F.col("lang") == lang, threshold).otherwise(limit)
+    scored = docs.withColumn("score", score(F.coalesce("text", F.lit(""))))
+    return scored.withColumn("toxic", F.col("score") >= limit)
