@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from tests.edge_tables import envelope, seq_of, write_tables
-from zonewise.operators.store import document_json, store_rows
-from zonewise.plans import readings, rides
+from zonewise.operators.store import document_json, store_rows, upsert
+from zonewise.plans import readings, rides, store, streams, uploads
+from zonewise.sources.tables import TABLE_SCHEMAS
 from zonewise.streaming.consumer import milestones
 
 
@@ -122,3 +123,40 @@ def test_documents_round_trip_to_store_items(spark):
             assert "timestamp" not in doc
         else:
             assert doc["timestamp"].endswith("Z") and len(doc["timestamp"]) == 24
+
+
+def test_daily_red_share_splits_at_midnight_and_skips_pauses(spark, scratch_dir):
+    # Threshold 30: red for 2 minutes before and 1 after midnight, safe for 4, then a long pause.
+    t0 = dt.datetime(2026, 5, 4, 23, 58, 0)
+    speeds = [(0, "31"), (180, "20"), (420, "35"), (90_000, "36")]
+    payloads = [
+        (f"r{i}", envelope("101", s, ts=(t0 + dt.timedelta(seconds=sec)).strftime("%Y-%m-%dT%H:%M:%S.%f")))
+        for i, (sec, s) in enumerate(speeds)
+    ]
+    folder = _folder(spark, scratch_dir, "edge_share", payloads=payloads, registry=[(101, "A", 30)])
+    got = [
+        (r.day.isoformat(), r.readings, r.covered_micros // 10**6, r.red_micros // 10**6)
+        for r in rides.rider_red_share_by_day(spark, folder).orderBy("day").collect()
+    ]
+    assert got == [("2026-05-04", 1, 120, 120), ("2026-05-05", 2, 300, 60), ("2026-05-06", 1, 0, 0)]
+
+
+def test_writing_jobs_give_empty_results_on_empty_tables(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "edge_empty")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    jobs = [
+        store.zone_store_merge, store.zone_store_compaction, store.consumer_backlog, uploads.registry_load,
+        uploads.sensor_publish, uploads.sensor_files_to_zones, streams.stream_zone_consumer,
+        streams.stream_consumer_resume, streams.consumer_milestones,
+    ]
+    assert [job(spark, folder).count() for job in jobs] == [0] * len(jobs)
+
+
+def test_merging_again_changes_nothing(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    merged = store.zone_store_merge(spark, folder)
+    again = upsert(merged, store_rows(readings.zoned_readings(spark, folder)))
+    measures = ["device_id", "timestamp", "seq_no", "speed_km_per_h", "power_watts", "elevation_m"]
+    assert merged.count() == again.count()
+    assert merged.select(measures).exceptAll(again.select(measures)).count() == 0

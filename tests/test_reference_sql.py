@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import table_dir
 from zonewise.plans import readings, readings_sql, rides, rides_sql, store, store_sql
-from zonewise.plans import stream_reports, uploads
+from zonewise.plans import stream_reports, streams, uploads
 
 PAIRS = {
     "decode_envelopes": (readings.decode_envelopes, readings_sql.DECODED_ENVELOPES_SQL),
@@ -39,7 +39,7 @@ PAIRS = {
     "store_rezone_backfill": (store.store_rezone_backfill, store_sql.STORE_REZONE_BACKFILL_SQL),
     "store_stream_reconciliation": (store.store_stream_reconciliation, store_sql.STORE_STREAM_RECONCILIATION_SQL),
     "zone_store_merge": (store.zone_store_merge, store_sql.ZONE_STORE_MERGE_SQL),
-    "stream_consumer_resume": (store.stream_consumer_resume, store_sql.STREAM_CONSUMER_RESUME_SQL),
+    "stream_consumer_resume": (streams.stream_consumer_resume, store_sql.STREAM_CONSUMER_RESUME_SQL),
     "consumer_backlog": (store.consumer_backlog, store_sql.CONSUMER_BACKLOG_SQL),
     "out_of_order_records": (stream_reports.out_of_order_records, store_sql.OUT_OF_ORDER_RECORDS_SQL),
 }

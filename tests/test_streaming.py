@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
 from zonewise.functions import iso_timestamp
-from zonewise.operators import envelopes
-from zonewise.plans import readings, rides, uploads
+from zonewise.operators import envelopes, positions
+from zonewise.plans import readings, rides, streams, uploads
 from zonewise.sources.tables import TABLE_SCHEMAS, read_table
 from zonewise.streaming import consumer, live, ride_state
 from zonewise.streaming.batches import read_batch, read_batches, write_batch
+from zonewise.streaming.sources import stream_table
 
 
 def _split_stream(spark, folder, parts=4):
@@ -80,7 +81,7 @@ def test_consumer_survives_a_restart(spark, scratch_dir):
     assert _multiset(rejected.select("shard_id", "seq_no", "reason")) == _multiset(
         readings.quarantine_bad_records(spark, folder).select("shard_id", "seq_no", "reason")
     )
-    notices = [m.record_count for m in consumer.milestones(consumer.written_counts(spark, out)).collect()]
+    notices = [m.record_count for m in read_batches(spark, out.notices).collect()]
     assert sorted(notices) == list(range(100, expected_rows + 1, 100))
 
 
@@ -171,31 +172,30 @@ def test_live_registry_edits_reach_later_batches(spark, scratch_dir):
     assert earlier.where(F.col("threshold_speed") == -1).count() == 0
 
 
-def test_consumer_resumed_from_positions_equals_batch_resume(spark, scratch_dir):
-    from zonewise.operators import positions
-    from zonewise.plans import store as store_jobs
-
+def test_resuming_in_several_bounded_batches_equals_one_batch(spark, scratch_dir):
     folder = table_dir("sf0.001")
-    commits = positions.latest_commits(read_table(spark, folder, "shard_checkpoints")).where(
-        F.col("consumer") == "zone-writer"
-    )
-    out = consumer.ConsumerOutputs(os.path.join(scratch_dir, "resume_run"))
-    stream = spark.readStream.schema(TABLE_SCHEMAS["stream_records"]).parquet(
-        os.path.join(folder, "stream_records.parquet")
-    ) if os.path.isdir(os.path.join(folder, "stream_records.parquet")) else spark.readStream.schema(
-        TABLE_SCHEMAS["stream_records"]
-    ).option("pathGlobFilter", "stream_records.parquet").parquet(folder)
-    consumer.start_zone_consumer(
-        stream, lambda: read_table(spark, folder, "rider_thresholds"), out, resume_from=commits
-    ).awaitTermination()
-    got = consumer.keyed_store(spark, out).select(
-        F.col("device_id").cast("bigint"), "timestamp", "seq_no", "speed_km_per_h",
-        "power_watts", "elevation_m",
+    table = os.path.join(scratch_dir, "bounded", "stream_records.parquet")
+    os.makedirs(table)
+    _land(_split_stream(spark, folder), table)
+    whole = stream_table(spark, os.path.dirname(table))
+    # A bound below any file's size takes one file at a time.
+    parts = stream_table(spark, os.path.dirname(table), batch_bytes=1)
+    commits = positions.latest_commits(read_table(spark, folder, "shard_checkpoints"))
+    # Shards without a commit are read from their start.
+    commits = commits.where((F.col("consumer") == "zone-writer") & (F.col("shard_id") < "shard-003"))
+    runs = [streams.consume(records, folder, "resume_test", resume_from=commits) for records in (whole, parts)]
+    assert [read_batches(spark, out.counts).count() for out in runs] == [1, 4]
+    measures = ["device_id", "timestamp", "seq_no", "speed_km_per_h", "power_watts", "elevation_m"]
+    one, several = (
+        [
+            _multiset(consumer.keyed_store(spark, out).select(measures)),
+            _multiset(read_batches(spark, out.notices).drop("batch_id")),
+            _multiset(consumer.latest_positions(spark, out)),
+            _multiset(consumer.quarantined(spark, out)),
+        ]
+        for out in runs
     )
-    want = store_jobs.stream_consumer_resume(spark, folder).select(*got.columns)
-    assert _multiset(got) == _multiset(want)
-    committed = consumer.latest_positions(spark, out).collect()
-    assert committed and all(r.consumer == "zone-writer" for r in committed)
+    assert one == several and all(one[:3])
 
 
 def test_table_state_ride_metrics_equal_batch_across_batches(spark, scratch_dir):

@@ -6,9 +6,12 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
+from zonewise.operators import envelopes, readings
 from zonewise.plans import uploads
+from zonewise.sinks.tables import append_rows, read_rows
 from zonewise.sources.tables import read_table
 
 BOM = "﻿"
@@ -175,15 +178,28 @@ def test_repeated_header_name_keeps_its_last_cell(spark):
     ]
 
 
-def test_registry_bad_rows_are_written_to_a_quarantine_table(spark):
-    import glob as _glob
+def test_appends_add_up_and_an_unfinished_one_does_not_count(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "appended")
+    rows = spark.createDataFrame([(1, "A"), (2, None)], "device_id int, cyclist string")
+    assert Counter(append_rows(rows, root).collect()) == Counter(rows.collect())
+    assert append_rows(rows.limit(0), root).count() == 0
+    append_rows(rows, root)
+    unfinished = os.path.join(root, "load-9")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    assert Counter(read_rows(spark, root).collect()) == Counter(rows.collect() * 2)
 
-    from zonewise.session import shared_dir
 
-    folder = table_dir("sf0.01")
-    rejected = uploads.registry_bad_rows(spark, folder)
-    written = _glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "zonewise",
-                                      "registry_bad_rows", "*", "quarantine"))
-    assert written
-    stored = spark.read.parquet(max(written, key=os.path.getmtime))
-    assert Counter(tuple(r) for r in stored.collect()) == Counter(tuple(r) for r in rejected.collect())
+@pytest.mark.parametrize("scale", SCALES)
+def test_sensor_files_to_zones_equals_zoning_the_messages(spark, scale):
+    folder = table_dir(scale)
+    sent = uploads.sensor_publish(spark, folder).withColumnRenamed("value", "payload")
+    records = sent.select("file_key", "line_no", "payload", F.lit("s").alias("shard_id"), F.lit(0).cast("long").alias("seq_no"))
+    decoded = envelopes.usable_envelopes(records, "file_key", "line_no", "shard_id", "seq_no").select(
+        "file_key", "line_no", "shard_id", "seq_no", *envelopes.envelope_columns(F.col("_env"))
+    )
+    clean = readings.clean_readings(decoded, keep=("file_key", "line_no"))
+    want = readings.zone_readings(clean, read_table(spark, folder, "rider_thresholds"))
+    got = uploads.sensor_files_to_zones(spark, folder)
+    columns = [c for c in got.columns if c != "timestamp"]
+    assert Counter(got.select(columns).collect()) == Counter(want.select(columns).collect())
+    assert got.where("timestamp is null").count() == 0 and got.count() > 0

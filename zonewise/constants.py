@@ -36,7 +36,7 @@ RIDER_KEY = ("device_id", "cyclist", "threshold_speed")
 # Progress notices.
 MILESTONE_EVERY = 100
 PUBLISH_NOTICE = "Total records added: {n}."
-MILESTONE_NOTICE = "{n} records have been loaded to the keyed store."
+MILESTONE_NOTICE = "Zoned readings written so far: {n}"
 
 # Registry load outcomes.
 LOAD_COMMITTED = 200

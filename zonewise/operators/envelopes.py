@@ -140,16 +140,34 @@ def rejection_reason(payload: Column, env: Column | None = None) -> Column:
     )
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    """Every record with its envelope as ``_env``, parsed once inside a generator."""
+    return records.select(
+        "shard_id", "seq_no", "arrival_ts", "payload",
+        F.explode(F.array(parse_envelope(F.col("payload")))).alias("_env"),
+    )
+
+
+def sorted_records(records: DataFrame) -> DataFrame:
+    """Every record once: decoded where usable, else with its payload and the ``reason``.
+
+    Worth caching where both kinds are needed: usable payloads are gone.
+    """
+    usable = is_usable(F.col("_env"))
+    return _parsed(records).select(
+        "shard_id", "seq_no", "arrival_ts", *envelope_columns(F.col("_env")),
+        F.when(~usable, F.col("payload")).alias("payload"),
+        rejection_reason(F.col("payload"), F.col("_env")).alias("reason"),
+    )
+
+
 def quarantine_bad_records(records: DataFrame) -> DataFrame:
     """Stream records whose payload is not a usable envelope, with a reason.
 
-    The payload is parsed once inside a generator; the cheap usability test
-    filters, and the reason (with its second parse) runs for rejects only.
+    The cheap usability test filters, and the reason (with its second parse)
+    runs for rejects only.
     """
-    parsed = records.select(
-        "shard_id", "seq_no", "arrival_ts", "payload",
-        F.explode(F.array(parse_envelope(F.col("payload")))).alias("_env"),
-    )
+    parsed = _parsed(records)
     return parsed.where(~is_usable(F.col("_env"))).select(
         "shard_id", "seq_no", "arrival_ts", "payload",
         rejection_reason(F.col("payload"), F.col("_env")).alias("reason"),

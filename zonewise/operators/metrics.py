@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.constants import RED_ZONE, RIDER_KEY
+from zonewise.functions.time import MICROS_PER_DAY, utc_day
 from zonewise.operators.readings import repeat_rows
 from zonewise.operators.series import series_scan
 
@@ -122,26 +123,35 @@ def rider_metrics_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+# A gap longer than this between a rider's readings ends one ride and
+# starts the next.
+RIDE_GAP_MICROS = 300_000_000
 
-def red_share_by_day(enriched: DataFrame) -> DataFrame:
-    """Per rider series and UTC day: time covered, time in the red zone, share.
 
-    Each row covers the time until the rider's next reading (0 for the last
-    one) and counts toward the UTC day of its own timestamp.
-    """
-    from zonewise.functions import utc_day
+def red_share_by_day(enriched: DataFrame, gap_micros: int = RIDE_GAP_MICROS) -> DataFrame:
+    """Per rider series and UTC day: riding time, time in the red zone, share.
 
+    A reading covers the time until the rider's next one; a gap longer than
+    ``gap_micros`` is a pause and covers none. Time is split at midnight, so a
+    day never holds more than 24 hours.
+    """
     scanned = scanned_series(enriched)
-    gap = F.when(
-        F.col("next_ts").isNotNull(), _micros(F.col("next_ts")) - _micros(F.col("timestamp"))
-    ).otherwise(F.lit(0))
-    per = scanned.select(
-        *RIDER_KEY, "listed", utc_day(F.col("timestamp")).alias("day"),
-        gap.alias("_gap"), red_duration().alias("_red"),
-    ).groupBy("day", *RIDER_KEY, "listed").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum("_gap").cast("bigint").alias("covered_micros"),
-        F.sum("_red").cast("bigint").alias("red_micros"),
+    step = _micros(F.col("next_ts")) - _micros(F.col("timestamp"))
+    ridden = scanned.select(
+        *RIDER_KEY, "listed", "zone", utc_day(F.col("timestamp")).alias("_day"),
+        F.when(step <= F.lit(gap_micros), step).otherwise(F.lit(0)).alias("_step"),
+        (F.lit(MICROS_PER_DAY) - F.pmod(_micros(F.col("timestamp")), F.lit(MICROS_PER_DAY))).alias("_left"),
+    )
+    # A ride's gap is far below a day, so it meets one midnight at most.
+    today = F.struct(F.col("_day").alias("day"), F.lit(1).alias("readings"), F.least("_step", "_left").alias("covered"))
+    later = F.struct(
+        F.date_add("_day", 1).alias("day"), F.lit(0).alias("readings"), (F.col("_step") - F.col("_left")).alias("covered")
+    )
+    parts = F.when(F.col("_step") > F.col("_left"), F.array(today, later)).otherwise(F.array(today))
+    per = ridden.select(*RIDER_KEY, "listed", "zone", F.inline(parts)).groupBy("day", *RIDER_KEY, "listed").agg(
+        F.sum("readings").cast("bigint").alias("readings"),
+        F.sum("covered").cast("bigint").alias("covered_micros"),
+        F.sum(F.when(F.col("zone") == F.lit(RED_ZONE), F.col("covered")).otherwise(0)).cast("bigint").alias("red_micros"),
     )
     share = F.when(
         F.col("covered_micros") > 0, F.col("red_micros") / F.col("covered_micros")
@@ -151,11 +161,6 @@ def red_share_by_day(enriched: DataFrame) -> DataFrame:
     )
 
 
-# A gap longer than this between a rider's readings ends one ride and
-# starts the next.
-RIDE_GAP_MICROS = 300_000_000
-
-
 def rides(enriched: DataFrame, gap_micros: int = RIDE_GAP_MICROS) -> DataFrame:
     """Each rider's series cut into rides at gaps longer than ``gap_micros``.
 

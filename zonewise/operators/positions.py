@@ -33,30 +33,28 @@ def consumer_backlog(checkpoints: DataFrame, records: DataFrame) -> DataFrame:
     """Per consumer and shard: latest commit, position, pending records.
 
     Every consumer named in the checkpoints gets a row for every shard seen
-    in either table. The consumer list is read from the checkpoint table,
-    which holds one row per commit of a handful of consumers.
+    in either table. Records are counted once for all consumers: a record's
+    level is the number of its shard's committed positions that lie before
+    it, and what waits for a consumer is all levels from its own position on.
     """
     commits = latest_commits(checkpoints)
-    consumers = [r[0] for r in checkpoints.select("consumer").distinct().collect()]
-    shards = (
-        records.select("shard_id").distinct()
-        .unionByName(checkpoints.select("shard_id")).distinct()
+    marks = commits.groupBy("shard_id").agg(F.array_sort(F.collect_set("position")).alias("marks"))
+    # Copies of a record are equal, so they collapse in a hash aggregate.
+    distinct_records = records.select("shard_id", "seq_no", "arrival_ts").distinct()
+    level = F.size(F.filter("marks", lambda mark: mark < F.col("seq_no")))
+    levels = (
+        distinct_records.join(marks, "shard_id", "left")
+        .groupBy("shard_id", F.when(F.col("marks").isNull(), 0).otherwise(level).alias("level"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("arrival_ts").alias("oldest"))
+        .groupBy("shard_id").agg(F.collect_list(F.struct("level", "n", "oldest")).alias("levels"))
     )
-    grid = shards.select(
-        F.explode(F.array(*(F.lit(c) for c in consumers))).alias("consumer"), "shard_id"
-    ) if consumers else shards.select(F.lit(None).cast("string").alias("consumer"), "shard_id").limit(0)
-    grid = grid.join(commits, ["consumer", "shard_id"], "left")
-    distinct_records = records.dropDuplicates(["shard_id", "seq_no"]).select(
-        "shard_id", "seq_no", "arrival_ts"
-    )
-    waiting = (
-        distinct_records.join(grid.select("consumer", "shard_id", "position"), "shard_id")
-        .where(F.col("position").isNull() | (F.col("seq_no") > F.col("position")))
-        .groupBy("consumer", "shard_id")
-        .agg(F.count(F.lit(1)).alias("pending"), F.min("arrival_ts").alias("oldest_pending"))
-    )
-    return grid.join(waiting, ["consumer", "shard_id"], "left").select(
+    shards = levels.join(marks, "shard_id", "full")
+    # A row for every pair of a consumer and a shard is what the report is.
+    grid = checkpoints.select("consumer").distinct().crossJoin(shards)
+    first = F.coalesce(F.array_position("marks", F.col("position")), F.lit(0))
+    waiting = F.filter("levels", lambda x: x["level"] >= F.col("first"))
+    return grid.join(commits, ["consumer", "shard_id"], "left").withColumn("first", first).select(
         "consumer", "shard_id", "commit_id", "position",
-        F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
-        "oldest_pending",
+        F.coalesce(F.aggregate(waiting, F.lit(0).cast("bigint"), lambda n, x: n + x["n"]), F.lit(0)).cast("bigint").alias("pending"),
+        F.array_min(F.transform(waiting, lambda x: x["oldest"])).alias("oldest_pending"),
     )

@@ -93,6 +93,17 @@ def sensor_publish(lines: DataFrame, publish_ts: Column | None = None) -> DataFr
     )
 
 
+def stream_records(messages: DataFrame, shards: int = 8) -> DataFrame:
+    """Messages as records of a stream: a shard by partition key, and a number of their own."""
+    shard = F.pmod(F.xxhash64("partition_key"), F.lit(shards))
+    return messages.select(
+        F.monotonically_increasing_id().alias("seq_no"),
+        F.format_string("shard-%03d", shard).alias("shard_id"),
+        "partition_key", F.current_timestamp().alias("arrival_ts"), F.col("value").alias("payload"),
+        "file_key", "line_no",
+    )
+
+
 def publish_total(published: DataFrame) -> DataFrame:
     """One row: how many messages a publish run sent, and the notice text."""
     n = F.count(F.lit(1))

@@ -18,6 +18,8 @@ from zonewise.operators.readings import zone_label
 ITEM_COLUMNS = (
     "device_id", "timestamp", "seq_no", *MEASURES, "cyclist", "threshold_speed", "zone",
 )
+#: Which of a device's registry rows an item shows: the greatest by these.
+REGISTRY_CHOICE = ("threshold_speed", "cyclist")
 LOG_COLUMNS = (*ITEM_COLUMNS, "batch_id", "written_at")
 
 
@@ -39,14 +41,11 @@ def store_rows(zoned: DataFrame) -> DataFrame:
     """Rows a consumer puts in the store: one per key of zero-filled zoned readings.
 
     Re-delivered records share a key; measures come from the record, so any
-    copy will do. With several registry rows for a device, the registry
-    columns come from one of them.
+    copy will do. With several registry rows for a device, the one with the
+    highest threshold counts, so that a repeated run stores the same.
     """
-    return (
-        zoned.select(F.col("device_id").cast("bigint").alias("device_id"),
-                     *(c for c in ITEM_COLUMNS if c != "device_id"))
-        .dropDuplicates(list(STORE_KEY))
-    )
+    items = zoned.withColumn("device_id", F.col("device_id").cast("bigint"))
+    return newest_per_key(items, REGISTRY_CHOICE, ITEM_COLUMNS)
 
 
 def document_json(items: DataFrame) -> DataFrame:
@@ -112,11 +111,16 @@ def reconcile(derived: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def merge_into_store(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Upsert: per key the new row where there is one, else the current item.
+    """Upsert into a write log: per key the new row where there is one, else the current item."""
+    return upsert(store_keyed_view(existing), new_rows)
+
+
+def upsert(items: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Items, one per key, with the new rows in place of those of the same key.
 
     A union and one grouped ``max_by`` on a priority flag -- no join -- so
     re-merging the same new rows changes nothing.
     """
-    current = store_keyed_view(existing).select(*ITEM_COLUMNS, F.lit(0).alias("_new"))
+    current = items.select(*ITEM_COLUMNS, F.lit(0).alias("_new"))
     incoming = new_rows.select(*ITEM_COLUMNS, F.lit(1).alias("_new"))
     return newest_per_key(current.unionByName(incoming), ("_new",), ITEM_COLUMNS)

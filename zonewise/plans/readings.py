@@ -12,7 +12,7 @@ from zonewise.functions import iso_timestamp, lenient_int
 from zonewise.operators import envelopes, readings
 from zonewise.plans.common import Telemetry
 from zonewise.session import run_dir
-from zonewise.sinks.tables import write_rejects
+from zonewise.sinks.tables import append_rows
 
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +27,7 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     usable rows go on through ``decode_envelopes`` untouched.
     """
     rejects = envelopes.quarantine_bad_records(Telemetry(spark, folder).records)
-    write_rejects(rejects, os.path.join(run_dir(spark, "quarantine_bad_records"), "rejects"))
-    return rejects
+    return append_rows(rejects, os.path.join(run_dir(spark, "quarantine_bad_records"), "rejects"))
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:

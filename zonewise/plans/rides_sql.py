@@ -134,15 +134,27 @@ SELECT device_id, arg_max_null("timestamp", ("timestamp", seq_no)) AS "timestamp
 FROM zoned WHERE "timestamp" IS NOT NULL GROUP BY device_id
 """
 
-RIDER_RED_SHARE_BY_DAY_SQL = SERIES_CTES + """
+RIDER_RED_SHARE_BY_DAY_SQL = SERIES_CTES + """,
+ridden AS (
+  SELECT *, CAST("timestamp" AS DATE) AS day,
+         CASE WHEN epoch_us(next_ts) - epoch_us("timestamp") <= 300000000
+              THEN epoch_us(next_ts) - epoch_us("timestamp") ELSE 0 END AS step,
+         epoch_us(CAST(CAST("timestamp" AS DATE) + 1 AS TIMESTAMP)) - epoch_us("timestamp") AS left_today
+  FROM timed
+),
+parts AS (
+  SELECT day, device_id, cyclist, threshold_speed, listed, zone, 1 AS reading, least(step, left_today) AS covered
+  FROM ridden
+  UNION ALL
+  SELECT CAST(day + 1 AS DATE), device_id, cyclist, threshold_speed, listed, zone, 0, step - left_today
+  FROM ridden WHERE step > left_today
+)
 SELECT day, device_id, cyclist, threshold_speed, readings, covered_micros, red_micros,
        CASE WHEN covered_micros > 0 THEN red_micros / covered_micros END AS red_share
-FROM (SELECT CAST("timestamp" AS DATE) AS day, device_id, cyclist, threshold_speed, listed,
-             count(*) AS readings,
-             CAST(sum(CASE WHEN next_ts IS NOT NULL THEN epoch_us(next_ts) - epoch_us("timestamp")
-                           ELSE 0 END) AS BIGINT) AS covered_micros,
-             CAST(sum(red_us) AS BIGINT) AS red_micros
-      FROM timed GROUP BY ALL), range(listed)
+FROM (SELECT day, device_id, cyclist, threshold_speed, listed, CAST(sum(reading) AS BIGINT) AS readings,
+             CAST(sum(covered) AS BIGINT) AS covered_micros,
+             CAST(sum(CASE WHEN zone = 'Red zone' THEN covered ELSE 0 END) AS BIGINT) AS red_micros
+      FROM parts GROUP BY ALL), range(listed)
 """
 
 RIDER_RIDES_SQL = with_ctes(PARSED_CTE, DECODED_CTE, CLEAN_CTE, ENRICHED_CTE) + """,

@@ -5,20 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonewise.operators import envelopes, positions, readings, store
+from zonewise.operators import positions, store
 from zonewise.plans.common import Telemetry
 from zonewise.session import run_dir
-from zonewise.sinks.tables import export_documents, read_current, replace_table
+from zonewise.sinks.tables import append_rows, export_documents, read_current, replace_table
 
 
-def _derived_store_rows(t: Telemetry, records: DataFrame | None = None) -> DataFrame:
+def _derived_store_rows(t: Telemetry) -> DataFrame:
     """The store rows the stream consumer derives from the stream."""
-    if records is None:
-        return store.store_rows(t.zoned())
-    clean = readings.clean_readings(envelopes.decode_envelopes(records))
-    return store.store_rows(readings.zone_readings(clean, t.registry))
+    return store.store_rows(t.zoned())
 
 
 def store_keyed_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +43,10 @@ def zone_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def store_documents_export(spark: SparkSession, folder: str) -> DataFrame:
     """Current store items as one JSON document each, also written as text files."""
     documents = store.document_json(store_keyed_view(spark, folder))
-    export_documents(documents, os.path.join(run_dir(spark, "store_documents_export"), "documents"))
-    return documents
+    root = run_dir(spark, "store_documents_export")
+    stored = append_rows(documents, os.path.join(root, "keyed"))
+    export_documents(stored, os.path.join(root, "documents"))
+    return stored
 
 
 def store_rezone_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,21 +64,11 @@ def store_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_store_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The store after upserting this run's zoned readings."""
+    """The store after upserting this run's zoned readings, written as its next version."""
     t = Telemetry(spark, folder)
-    return store.merge_into_store(t.table("zone_items"), _derived_store_rows(t))
-
-
-def stream_consumer_resume(spark: SparkSession, folder: str,
-                           consumer: str = "zone-writer") -> DataFrame:
-    """Store rows for the records after a consumer's committed positions."""
-    t = Telemetry(spark, folder)
-    commits = positions.latest_commits(t.table("shard_checkpoints")).where(
-        F.col("consumer") == F.lit(consumer)
-    )
-    pending = positions.after_positions(t.records, commits)
-    rows = _derived_store_rows(t, pending)
-    return rows.withColumn("device_id", F.col("device_id").cast("int"))
+    root = os.path.join(run_dir(spark, "zone_store_merge"), "store")
+    replace_table(store.merge_into_store(t.table("zone_items"), _derived_store_rows(t)), root)
+    return read_current(spark, root)
 
 
 def consumer_backlog(spark: SparkSession, folder: str) -> DataFrame:

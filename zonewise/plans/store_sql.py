@@ -18,6 +18,7 @@ derived AS (
          CAST(device_id AS BIGINT) AS device_id, "timestamp", seq_no, speed_km_per_h,
          power_watts, elevation_m, cyclist, threshold_speed, zone
   FROM zoned
+  ORDER BY device_id, "timestamp", seq_no, threshold_speed DESC NULLS LAST, cyclist DESC NULLS LAST
 )"""
 
 STORE_KEYED_VIEW_SQL = "WITH" + CURRENT_ITEMS_CTE + "\nSELECT * FROM current_items"

@@ -8,10 +8,13 @@ contents. Run folders live below the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonewise.operators import positions
 from zonewise.session import run_dir, use_utc
 from zonewise.sources.tables import read_table
 from zonewise.streaming import consumer, live, ride_state
+from zonewise.streaming.batches import read_batches
 from zonewise.streaming.sources import stream_table
 
 
@@ -26,15 +29,18 @@ def _registry_loader(spark: SparkSession, folder: str):
     return lambda: read_table(spark, folder, "rider_thresholds")
 
 
-def run_zone_consumer(spark: SparkSession, folder: str, job: str) -> consumer.ConsumerOutputs:
-    use_utc(spark)
+def consume(records: DataFrame, folder: str, job: str, **options) -> consumer.ConsumerOutputs:
+    """Run the zone consumer over all of ``records`` with the registry in ``folder``."""
+    spark = records.sparkSession
     out = consumer.ConsumerOutputs(run_dir(spark, job))
-    _finish(consumer.start_zone_consumer(
-        stream_table(spark, folder), _registry_loader(spark, folder), out
-    ))
+    _finish(consumer.start_zone_consumer(records, _registry_loader(spark, folder), out, **options))
     return out
 
 
+def run_zone_consumer(spark: SparkSession, folder: str, job: str) -> consumer.ConsumerOutputs:
+    return consume(stream_table(spark, folder), folder, job)
+
+
 def stream_zone_consumer(spark: SparkSession, folder: str) -> DataFrame:
     """The consumer's keyed store after consuming the whole stream."""
     out = run_zone_consumer(spark, folder, "stream_zone_consumer")
@@ -50,7 +56,21 @@ def running_written_count(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_milestones(spark: SparkSession, folder: str) -> DataFrame:
     """Progress notices at every multiple of 100 rows the consumer wrote."""
     out = run_zone_consumer(spark, folder, "consumer_milestones")
-    return consumer.milestones(consumer.written_counts(spark, out))
+    return read_batches(spark, out.notices).select("record_count", "message")
+
+
+def stream_consumer_resume(spark: SparkSession, folder: str,
+                           consumer_name: str = "zone-writer") -> DataFrame:
+    """Restart a consumer after its committed positions; the store rows of what was waiting.
+
+    Each batch commits the positions it reached, so a later run goes on from there.
+    """
+    commits = positions.latest_commits(read_table(spark, folder, "shard_checkpoints"))
+    out = consume(
+        stream_table(spark, folder), folder, "stream_consumer_resume",
+        resume_from=commits.where(F.col("consumer") == F.lit(consumer_name)), consumer_name=consumer_name,
+    )
+    return consumer.keyed_store(spark, out)
 
 
 def stream_rider_zone_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.operators import envelopes, publish, readings, registry
+from zonewise.operators import publish, registry
 from zonewise.plans.common import Telemetry
+from zonewise.plans.streams import consume
 from zonewise.session import run_dir, ship_package
-from zonewise.sinks.tables import write_rejects
+from zonewise.sinks.tables import append_rows
+from zonewise.streaming.batches import read_batches
+from zonewise.streaming.sources import parquet_stream
 
 
 def scan_sensor_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +32,7 @@ def registry_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     The rows are also appended to a quarantine table below the run folder.
     """
     rejected = registry.registry_bad_rows(Telemetry(spark, folder).table("registry_lines"))
-    write_rejects(rejected, os.path.join(run_dir(spark, "registry_bad_rows"), "quarantine"))
-    return rejected
+    return append_rows(rejected, os.path.join(run_dir(spark, "registry_bad_rows"), "quarantine"))
 
 
 def registry_load_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +41,12 @@ def registry_load_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows an all-or-nothing load of every registry file appends."""
-    return registry.registry_load(Telemetry(spark, folder).table("registry_lines"))
+    """Load every registry file, all rows or none, into a new registry table.
+
+    Files are validated before the write, and all rows commit together.
+    """
+    loaded = registry.registry_load(Telemetry(spark, folder).table("registry_lines"))
+    return append_rows(loaded, os.path.join(run_dir(spark, "registry_load"), "registry"))
 
 
 def registry_reload_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,14 +68,22 @@ def rider_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return registry.rider_name_variants(Telemetry(spark, folder).registry)
 
 
+def _publish(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Append the sensor rows' messages to a new stream, then the notice of their number."""
+    root = run_dir(spark, "sensor_publish")
+    messages = publish.sensor_publish(Telemetry(spark, folder).table("sensor_lines"))
+    sent = append_rows(messages, os.path.join(root, "messages"))
+    return sent, append_rows(publish.publish_total(sent), os.path.join(root, "notices"))
+
+
 def sensor_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed JSON envelope messages for every non-blank sensor data row."""
-    return publish.sensor_publish(Telemetry(spark, folder).table("sensor_lines"))
+    """The keyed JSON envelope messages published for every non-blank sensor data row."""
+    return _publish(spark, folder)[0]
 
 
 def publish_total(spark: SparkSession, folder: str) -> DataFrame:
-    """How many messages one publish run sends, with the notice text."""
-    return publish.publish_total(sensor_publish(spark, folder))
+    """How many messages one publish run sent, with the notice text."""
+    return _publish(spark, folder)[1]
 
 
 def sensor_file_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,24 +92,17 @@ def sensor_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_files_to_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Zone every published sensor row as the stream consumer would.
+    """Publish the sensor files to a stream, consume it, and trace each stored row to its line.
 
-    The published envelope text goes through the same decoder, cleaner and
-    zoning as stream payloads, so both paths share one set of rules.
+    A stream record keeps the file and line it came from, and its sequence
+    number is its own, so the store's rows find their line by that number.
     """
-    t = Telemetry(spark, folder)
-    messages = publish.sensor_publish(t.table("sensor_lines")).select(
-        "file_key", "line_no", F.col("value").alias("payload")
-    )
-    decoded = envelopes.usable_envelopes(messages, "file_key", "line_no").select(
-        "file_key", "line_no",
-        F.lit(None).cast("string").alias("shard_id"),
-        F.lit(None).cast("bigint").alias("seq_no"),
-        *envelopes.envelope_columns(F.col("_env")),
-    )
-    clean = readings.clean_readings(decoded, keep=("file_key", "line_no"))
-    zoned = readings.zone_readings(clean, t.registry)
-    return zoned.select(
+    stream = os.path.join(run_dir(spark, "sensor_files_to_zones"), "stream")
+    messages = publish.sensor_publish(Telemetry(spark, folder).table("sensor_lines"))
+    records = append_rows(publish.stream_records(messages), stream)
+    out = consume(parquet_stream(spark, os.path.join(stream, "*")), folder, "sensor_files_to_zones")
+    stored = read_batches(spark, out.store).withColumn("device_id", F.col("device_id").cast("int"))
+    return stored.join(records.select("seq_no", "file_key", "line_no"), "seq_no").select(
         "file_key", "line_no", "timestamp", "device_id", "speed_km_per_h", "power_watts",
         "elevation_m", "cyclist", "threshold_speed", "zone",
     )

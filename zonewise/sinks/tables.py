@@ -9,18 +9,30 @@ replacing the store with a compacted copy.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_registry(rows: DataFrame, path: str) -> None:
-    """Append loaded registry rows to a Parquet table in one write job.
+def append_rows(rows: DataFrame, root: str) -> DataFrame:
+    """Append ``rows`` to the table at ``root`` in one transaction and return them as stored.
 
-    All files of the load commit together, so a failed write leaves the
-    table as it was.
+    Each append has a folder of its own, which counts once its write has
+    committed (``read_rows``), so a failed write leaves the table as it was.
     """
-    rows.write.mode("append").parquet(path)
+    target = os.path.join(root, f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    rows.write.mode("errorifexists").parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
+def read_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All rows that ``append_rows`` has committed to the table at ``root``."""
+    loads = committed_folders(spark, os.path.join(root, "load-*"))
+    if not loads:
+        raise FileNotFoundError(f"nothing was committed below {root}")
+    return spark.read.parquet(*loads)
 
 
 def append_registry_jdbc(rows: DataFrame, url: str, table: str, properties: dict) -> None:
@@ -78,8 +90,3 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def export_documents(documents: DataFrame, path: str) -> None:
     """Write one JSON document per line of text files into a new folder ``path``."""
     documents.select("document").write.mode("errorifexists").text(path)
-
-
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Append quarantined rows (with their reason) to a side table."""
-    rejects.write.mode("append").parquet(path)

@@ -7,7 +7,9 @@ same batch:
   with the reason; the rest of the batch carries on;
 * ``store/batch_id=N`` -- zoned, zero-filled readings handed to the keyed
   store, stamped with the batch id and write time;
-* ``counts/batch_id=N`` -- rows handed to the store and the running total.
+* ``counts/batch_id=N`` -- rows handed to the store and the running total;
+* ``notices/batch_id=N`` -- a notice for each multiple of 100 rows it passed;
+* ``positions/batch_id=N`` -- how far it read in each shard.
 
 The registry is read again for every batch, so threshold edits reach later
 readings. The source checkpoint records which input each batch took, so a
@@ -53,6 +55,10 @@ class ConsumerOutputs:
     def counts(self) -> str:
         return os.path.join(self.root, "counts")
 
+    @property
+    def notices(self) -> str:
+        return os.path.join(self.root, "notices")
+
     @property
     def positions(self) -> str:
         return os.path.join(self.root, "positions")
@@ -102,13 +108,17 @@ def latest_positions(spark: SparkSession, out: ConsumerOutputs) -> DataFrame:
 
 def process_batch(batch: DataFrame, batch_id: int, load_registry: RegistryLoader,
                   out: ConsumerOutputs, consumer_name: str = "zone-writer") -> None:
-    """Quarantine, zone and store one micro-batch, then record its count and
-    the shard positions it reached (as ``shard_checkpoints`` rows)."""
+    """Quarantine, zone and store one micro-batch, then record its count, its
+    notices and the shard positions it reached (as ``shard_checkpoints`` rows)."""
     spark = batch.sparkSession
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    records = envelopes.sorted_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_batch(envelopes.quarantine_bad_records(batch), out.quarantine, batch_id)
-        clean = readings.clean_readings(envelopes.decode_envelopes(batch))
+        rejected = records.where(F.col("reason").isNotNull())
+        write_batch(
+            rejected.select("shard_id", "seq_no", "arrival_ts", "payload", "reason"), out.quarantine, batch_id
+        )
+        usable = records.where(F.col("reason").isNull())
+        clean = readings.clean_readings(usable.select(*envelopes.DECODED_COLUMNS))
         zoned = readings.zone_readings(clean, load_registry())
         items = zoned.select(
             F.col("device_id").cast("bigint").alias("device_id"),
@@ -122,9 +132,10 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: RegistryLoader
         total = previous_total(spark, out.counts, batch_id) + written
         counts = spark.createDataFrame([(written, total)], "n bigint, total bigint")
         write_batch(counts, out.counts, batch_id)
-        write_batch(committed_positions(batch, consumer_name), out.positions, batch_id)
+        write_batch(milestones(counts), out.notices, batch_id)
+        write_batch(committed_positions(records, consumer_name), out.positions, batch_id)
     finally:
-        batch.unpersist()
+        records.unpersist()
 
 
 def start_zone_consumer(
@@ -159,7 +170,7 @@ def start_zone_consumer(
 def keyed_store(spark: SparkSession, out: ConsumerOutputs) -> DataFrame:
     """The consumer's store resolved to one row per key, newest batch first."""
     log = read_batches(spark, out.store)
-    current = store.newest_per_key(log, ("batch_id", "written_at"), (*store.ITEM_COLUMNS,))
+    current = store.newest_per_key(log, ("batch_id", *store.REGISTRY_CHOICE), store.ITEM_COLUMNS)
     return current.select(
         F.col("device_id").cast("int").alias("device_id"),
         *(c for c in store.ITEM_COLUMNS if c != "device_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonewise.sources.tables import TABLE_SCHEMAS, table_path
 from zonewise.sources.uploads import file_key_column, file_lines
 
-__all__ = ["event_stream", "file_lines", "landed_files", "stream_table"]
+__all__ = ["event_stream", "file_lines", "landed_files", "parquet_stream", "stream_table"]
 
 
 def event_stream(raw: DataFrame) -> DataFrame:
@@ -29,28 +29,28 @@ def event_stream(raw: DataFrame) -> DataFrame:
     )
 
 
-def stream_table(
-    spark: SparkSession,
-    folder: str,
-    name: str = "stream_records",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """A telemetry table read as a stream of Parquet files, oldest first.
+#: Bytes of new files in one micro-batch, which is cached and written as a whole.
+BATCH_BYTES = 64 * 2**30
 
-    A table stored as one file is watched through its folder with a name
-    filter, since a file stream source watches folders.
-    """
-    path = table_path(folder, name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-            os.path.dirname(path)
-        )
+
+def parquet_stream(spark: SparkSession, path: str, name: str = "stream_records",
+                   batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files at ``path`` as a stream of table ``name``, oldest first."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    files = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = files.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(files)
+    if found and len(found) == 1 and found[0].isFile():
+        # A file stream watches folders, so a single file is picked by its name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str = "stream_records",
+                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A telemetry table, one file or a folder of files, read as a stream."""
+    return parquet_stream(spark, table_path(folder, name), name, batch_bytes)
+
+
 def landed_files(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
