@@ -49,11 +49,12 @@ class _Letters(dict):
         return self[code]
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Ids of texts by a tokenizer that never joins text across white space.
 
-    Words repeat, so each is tokenised once and then looked up. Only blanks and
-    line feeds part words here; the tokenizer sees all other white space itself.
+    Words repeat, so each is tokenised once and then looked up: this maps words
+    to their ids. Only blanks and line feeds part words here; the tokenizer sees
+    all other white space itself.
     """
 
     #: The tokenizer always parts a letter from punctuation that ends the word.
@@ -63,37 +64,29 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.letters = _Letters(self.tokenizer.pre_tokenizer)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenise new words; plain ones go straight to the model, which is much faster."""
-        rest = []
-        for word in words:
-            # Letters alone are never split before the model sees them.
-            if word.isalpha() and word.isascii():
-                tokens = self.model.tokenize(word.lower())
-                self.known[word] = array("I", [token.id for token in tokens]).tobytes()
-            elif word.isalpha() and (plain := self.normalizer.normalize_str(word)).isalpha():
-                tokens = self.model.tokenize(plain.translate(self.letters))
-                self.known[word] = array("I", [token.id for token in tokens]).tobytes()
-            else:
-                rest.append(word)
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[word] = array("I", found.ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        """Tokenise a new word; a plain one goes straight to the model, which is much faster."""
+        # Letters alone are never split before the model sees them.
+        if word.isalpha() and word.isascii():
+            ids = [token.id for token in self.model.tokenize(word.lower())]
+        elif word.isalpha() and (plain := self.normalizer.normalize_str(word)).isalpha():
+            ids = [token.id for token in self.model.tokenize(plain.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found = array("I", ids).tobytes()
+        return found
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         words = self.STOPS.sub(r" \1", text).replace("\n", " ").split(" ")
-        known = self.known
-        if new := list({w for w in words if w not in known}):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            self.learn(new)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.__getitem__, words))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -103,7 +96,9 @@ def _pieces_of(definition, size: int, end_id: int) -> Callable[[Iterator[pd.Data
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         text = definition.value
         # One for the life of the worker, whose later tasks find its words known.
-        tokenizer = _tokenizers.setdefault(text, _tokenizers.get(text) or WordTokenizer(text))
+        if text not in _tokenizers:
+            _tokenizers[text] = WordTokenizer(text)
+        tokenizer = _tokenizers[text]
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
