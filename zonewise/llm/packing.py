@@ -68,6 +68,7 @@ class WordTokenizer(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.letters = _Letters(self.tokenizer.pre_tokenizer)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
         """Tokenise a new word; a plain one goes straight to the model, which is much faster."""
@@ -85,7 +86,9 @@ class WordTokenizer(dict):
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = self.STOPS.sub(r" \1", text).replace("\n", " ").split(" ")
+        if not any(token in text for token in self.special):  # these end in punctuation of their own
+            text = self.STOPS.sub(r" \1", text)
+        words = text.replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, words))
 
 
