@@ -53,10 +53,15 @@ def start_registry_file_load(spark: SparkSession, landing: str, root: str,
     return _start(landed_files(spark, landing, max_files_per_trigger), handle, root, trigger)
 
 
+def _written(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The rows written to ``sink``; none before the first file has landed."""
+    rows = read_batches(spark, sink)
+    empty = spark.createDataFrame([], schema)
+    return empty if rows is None else rows.select(empty.columns)
+
+
 def loaded_registry(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, os.path.join(root, "registry")).select(
-        "device_id", "cyclist", "threshold_speed"
-    )
+    return _written(spark, os.path.join(root, "registry"), "device_id int, cyclist string, threshold_speed int")
 
 
 def start_sensor_file_publish(spark: SparkSession, landing: str, root: str,
@@ -75,4 +80,8 @@ def start_sensor_file_publish(spark: SparkSession, landing: str, root: str,
 
 
 def published_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, os.path.join(root, "messages")).select(*publish.PUBLISHED_COLUMNS)
+    return _written(
+        spark, os.path.join(root, "messages"),
+        "file_key string, line_no int, record_key string, data map<string,string>, "
+        "timestamp string, partition_key string, value string",
+    )
