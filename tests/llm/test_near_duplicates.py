@@ -59,6 +59,16 @@ def test_large_groups_in_blocks(edited, monkeypatch):
     assert groups(found) == want
 
 
+def test_repeated_rows_count_once(spark):
+    """Made-up pairs of near copies, in tables where all or some rows stand twice."""
+    texts = [" ".join(f"w{pair}x{i}" for i in range(60 + late)) for pair in range(20) for late in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = brute_force(list(enumerate(texts)))
+    for repeated in (docs.unionAll(docs), docs.unionAll(docs.where("doc_id % 2 = 0"))):
+        found = near_duplicates.near_duplicates(repeated).withColumn("kept", F.expr("doc_id = component_id"))
+        assert groups(found) == want
+
+
 def test_components(spark):
     rng = random.Random(1)
     chain = [(i, i + 1) for i in range(100, 160)]

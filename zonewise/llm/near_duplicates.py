@@ -23,7 +23,7 @@ BLOCK = 500
 #: Shingles hashed at once in a Python worker.
 BATCH_SHINGLES = 500_000
 
-SKETCH = "doc_id long, n_shingles long, set1 long, set2 long, keys array<long>"
+SKETCH = "doc_id long, version long, n_shingles long, set1 long, set2 long, keys array<long>"
 
 
 def shingle_hashes(text: Column, size: int) -> Column:
@@ -80,8 +80,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, keys.shape[1], 0))]).astype("i4")), pa.array(keys[filled].ravel())
         )
-        columns = [batch.column("doc_id"), pa.array(sizes.astype("i8")), *[pa.array(s.view(np.int64)) for s in sets], lists]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set1", "set2", "keys"])
+        columns = [batch.column("doc_id"), batch.column("version"), pa.array(sizes.astype("i8")), *[pa.array(s.view(np.int64)) for s in sets], lists]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "n_shingles", "set1", "set2", "keys"])
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -114,10 +114,11 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def find(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("doc_id")
-        ids = group["doc_id"].to_numpy()
+        group = group.sort_values(["doc_id", "version"])
         first = linked(list(group["shingles"]), percent)
-        return pd.DataFrame({"a": ids, "b": ids[first]})[ids != ids[first]]
+        ids, versions = group["doc_id"].to_numpy(), group["version"].to_numpy()
+        columns = {"a_id": ids, "a_version": versions, "b_id": ids[first], "b_version": versions[first]}
+        return pd.DataFrame(columns)[first != np.arange(len(first))]
 
     return find
 
@@ -147,15 +148,21 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
-def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
-    """Groups of documents whose word shingles overlap by ``percent`` or more.
+def text_version(text: Column) -> Column:
+    """Hash that keeps apart the texts of rows which share a ``doc_id``."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def near_duplicate_texts(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
+    """Groups of texts whose word shingles overlap by ``percent`` or more.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` that links reach. A link is 100 * intersection >= percent * union of
-    the sets of ``size``-word shingles, counted in full. Documents without words
-    have no links, and rows without a ``doc_id`` are left out. Rows that share a
-    ``doc_id`` are one document if their sets are equal; else each is linked by
-    its own text, and all get the smallest component of that id.
+    Returns ``doc_id``, ``version`` (the hash of the text), ``n_shingles``,
+    ``component_id``, the smallest ``doc_id`` that links reach, and ``kept``, true
+    for the first text of each group. A link is 100 * intersection >= percent * union
+    of the sets of ``size``-word shingles, counted in full. Texts without words
+    have no links, and rows without a ``doc_id`` are left out. Rows with the same
+    ``doc_id`` and text count as one; different texts under one ``doc_id`` are
+    linked each by its own words.
 
     1. Equal sets are one from here on, so copies cost nothing more.
     2. Each set gets a signature of b-bit minimum hashes, cut into chunks. By the
@@ -168,36 +175,58 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     """
     ensure_checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
-    known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    known = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long"), text_version(F.col("text")).alias("version"), "text"
+    )
     shingles = shingle_hashes(F.col("text"), size).alias("shingles")
-    sketches = known.select("doc_id", shingles).mapInArrow(_sketched, SKETCH).checkpoint()
+    sketches = known.select("doc_id", "version", shingles).mapInArrow(_sketched, SKETCH).checkpoint()
 
-    same_set = ["set1", "set2", "n_shingles"]
-    firsts = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first"))
-    distinct = sketches.join(firsts.withColumnRenamed("first", "doc_id"), ["doc_id", *same_set], "left_semi")
-    keyed = distinct.select("doc_id", F.explode("keys").alias("key"))
+    same_set, node = ["set1", "set2", "n_shingles"], F.struct("doc_id", "version")
+    # Equal sets have equal keys. One row a set, as members met twice would cancel out below.
+    firsts = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min(node).alias("first"), F.first("keys").alias("keys"))
+    keyed = firsts.select("first", F.explode("keys").alias("key"))
     groups = (
         keyed.groupBy("key")
-        .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("y"))
+        .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("first")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "first")).alias("y"))
         .where("members > 1")
         .groupBy("members", "x", "y")
         .agg(F.min("key").alias("key"))
         .select("key", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     )
-    own = F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64(F.lit(2), "first"), F.col("blocks")).cast("int")
     tasks = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.col("key"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
     )
-    members = keyed.join(groups, "key").select("doc_id", tasks.alias("tasks"))
-    wanted = members.groupBy("doc_id").agg(F.flatten(F.collect_list("tasks")).alias("tasks"))
-    compared = known.join(wanted, "doc_id").select("doc_id", shingles, "tasks").select("doc_id", "shingles", F.explode("tasks").alias("task"))
-    links = compared.groupBy("task").applyInPandas(_links(percent), "a long, b long")
-
-    found = components(links).withColumnRenamed("node", "first")
-    placed = sketches.join(firsts, same_set, "left").join(found, "first", "left")
-    return placed.groupBy("doc_id").agg(
-        F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component", "first", "doc_id")).alias("component_id")
+    members = keyed.join(groups, "key").select("first.*", tasks.alias("tasks"))
+    wanted = members.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("tasks")).alias("tasks"))
+    compared = (
+        known.dropDuplicates(["doc_id", "version"])
+        .join(wanted, ["doc_id", "version"])
+        .select("doc_id", "version", shingles, "tasks")
+        .select("doc_id", "version", "shingles", F.explode("tasks").alias("task"))
+    )
+    links = compared.groupBy("task").applyInPandas(_links(percent), "a_id long, a_version long, b_id long, b_version long")
+
+    def end(side: str) -> Column:
+        return F.struct(F.col(f"{side}_id").alias("doc_id"), F.col(f"{side}_version").alias("version")).alias(side)
+
+    found = components(links.select(end("a"), end("b"))).withColumnRenamed("node", "first")
+    placed = sketches.join(firsts.select(*same_set, "first"), same_set, "left").join(found, "first", "left")
+    component = F.coalesce("component", "first", node)
+    return placed.select(
+        "doc_id", "version", "n_shingles", component["doc_id"].alias("component_id"), (component == node).alias("kept")
+    ).distinct()
+
+
+def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
+    """Per ``doc_id``, ``n_shingles`` and ``component_id`` of ``near_duplicate_texts``.
+
+    Where rows with different texts share a ``doc_id``, it gets the largest
+    number of shingles and the smallest component of its texts.
+    """
+    return near_duplicate_texts(docs, size, percent).groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id")
     )
 
 
