@@ -66,6 +66,13 @@ def test_large_benchmarks_are_looked_up_in_blocks(spark, tables, monkeypatch):
     assert by_id(queries.contamination_report(spark, tables[0]), "n_hit", "items_sha256") == whole
 
 
+def test_searched_blocks_leave_no_hashes_in_the_plan(spark, tables, monkeypatch):
+    monkeypatch.setattr(decontamination, "SET_SIZE", 200)
+    docs, items = (spark.read.parquet(f"{tables[0]}/{name}.parquet") for name in ("documents", "benchmark"))
+    found = decontamination.find_contamination(docs, items)
+    assert " IN (" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_contaminated_documents_or_spans_go(spark, tables, odd_docs):
     items = spark.read.parquet(f"{tables[1]}/benchmark.parquet")
     found = by_id(decontamination.decontaminate(odd_docs, items), "n_hit")

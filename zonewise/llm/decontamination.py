@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from zonewise.llm.columns import (
     without_positions,
     words,
 )
+from zonewise.session import run_dir
 
 #: Window hashes sent to the tasks at once, as a set of 8-byte numbers.
 SET_SIZE = 50_000
@@ -68,21 +68,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     benchmark's windows that goes out with the tasks; texts where nothing is
     found for a sparse series of shorter windows are spared that. What passes
     is joined to the benchmark by its words, so that equal hashes alone never
-    count. A benchmark of more than ``SET_SIZE`` windows is looked up in blocks.
+    count. A benchmark of more than ``SET_SIZE`` windows is looked up block by
+    block: what one finds is written below the shared folder before the next is
+    collected, so that the driver never holds more than one.
     ``spans`` holds (pos, n) structs of word positions from 0, sorted. The result
     is keyed by ``doc_id`` and ``version``, the hash of the text, so that rows
     which share a ``doc_id`` stay apart.
     """
-    windows = benchmark_windows(benchmark, size)
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "decontamination")
+    benchmark_windows(benchmark, size).write.parquet(os.path.join(folder, "windows"))
+    windows = spark.read.parquet(os.path.join(folder, "windows"))
     blocks = -(-windows.count() // SET_SIZE)
     text = F.coalesce(F.col("text"), F.lit(""))
     tokens = docs.select("doc_id", F.xxhash64(text).alias("version"), words(lower_ascii(text), PLAIN_WORD).alias("tokens"))
 
-    def candidates(block: int) -> DataFrame:
+    def candidates(block: int) -> DataFrame | None:
         part = windows.where(F.pmod(F.xxhash64("h"), F.lit(blocks)) == block)
         rows = part.groupBy("n").agg(
             F.collect_set("h").alias("h"), F.array_distinct(F.flatten(F.collect_list("inner"))).alias("inner")
         ).collect()
+        if not rows:
+            return None
 
         def search(words_: Column) -> Column:
             def of_length(n: int, hashes: list[int], inner: list[int]) -> Column:
@@ -94,18 +100,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
                 sparse = window_hashes(words_, _inner(n), step=n - _inner(n) + 1)
                 return F.when(F.exists(sparse, lambda h: h.isin(inner)), found).otherwise(F.array())
 
-            return F.concat(*[of_length(*row) for row in rows]) if rows else F.array()
+            return F.concat(*[of_length(*row) for row in rows])
 
         # An outer generator, as the optimizer tests the array of an inner one
         # for rows first and so computes it twice.
-        return tokens.select("doc_id", "version", F.explode_outer(let(F.col("tokens"), search)).alias("found"))
-
+        found = tokens.select("doc_id", "version", F.explode_outer(let(F.col("tokens"), search)).alias("found"))
+        return found.where(F.col("found").isNotNull())
+
+    written = []
+    for block in range(blocks):
+        if (hits := candidates(block)) is not None:
+            written.append(os.path.join(folder, f"hits-{block}"))
+            hits.write.parquet(written[-1])
     none = tokens.limit(0).selectExpr(
         "doc_id", "version", "named_struct('pos', 0, 'n', 0, 'window', tokens) found"
     )
     return (
-        reduce(DataFrame.unionAll, [candidates(block) for block in range(blocks)] or [none])
-        .where(F.col("found").isNotNull())
+        (spark.read.parquet(*written) if written else none)
         .select("doc_id", "version", F.struct("found.pos", "found.n").alias("span"), "found.window")
         .groupBy("doc_id", "version", "window")
         .agg(F.collect_set("span").alias("spans"))
