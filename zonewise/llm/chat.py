@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewise.llm.columns import let
+from zonewise.session import ensure_checkpoint_dir
 
 TURN = "<|{role}|>\n"
 END = "<|end|>\n"
@@ -27,21 +28,25 @@ def rotate_perspectives(
 
     Turns are ordered by ``turn``, then speaker and text; NULL turns come first
     and identical rows count as often as they stand. A conversation is rendered
-    in parts of ``part_turns`` turn numbers, so that no endless dialogue lands
-    in one row; rows that share one turn number stay together. Rows without a
-    ``conv_id`` form one conversation. A NULL speaker is called "unknown", a
+    in parts of ``part_turns`` turns in this order, whatever their numbers, so
+    that no endless dialogue lands in one row. Rows without a ``conv_id`` form
+    one conversation. A NULL speaker is called "unknown", a
     NULL text is empty. Other columns are ignored.
     """
     said = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long").alias("part"),
         F.struct(
             F.col("turn").cast("long").alias("turn"),
             F.coalesce(F.col(speaker), F.lit("unknown")).alias("who"),
             F.coalesce("text", F.lit("")).alias("text"),
         ).alias("said"),
     )
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    # At most one conversation in part_turns rows is long.
+    sizes = said.groupBy("conv_id").agg(F.count("*").alias("size")).where(F.col("size") > part_turns)
+    long = F.broadcast(sizes.select(F.col("conv_id").alias("long_id"))), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = said.join(*long, "left_anti").select("conv_id", F.lit(0).cast("long").alias("part"), "said")
+    dealt = short.unionAll(_in_parts(said.join(*long, "left_semi"), part_turns))
+    parts = dealt.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
     people = said.where(~F.col("said.who").isin(*narrators)).select("conv_id", F.col("said.who").alias("participant")).distinct()
     mine = parts.withColumnRenamed("conv_id", "conv").join(people, F.col("conv").eqNullSafe(F.col("conv_id")))
     return mine.select(
@@ -49,6 +54,35 @@ def rotate_perspectives(
     )
 
 
+def _in_parts(said: DataFrame, part_turns: int) -> DataFrame:
+    """``said`` with the ``part`` of each turn, by its rank in the conversation.
+
+    Equal turns are counted first, then all are dealt out in order, so that a
+    conversation of any size spreads over many tasks. Each task ranks its own
+    slice, and the sizes of the slices before are added.
+    """
+    ensure_checkpoint_dir(said.sparkSession)
+    counted = said.groupBy("conv_id", "said").agg(F.count("*").alias("n"))
+    # Kept, as the limits of the slices may differ when they are drawn again.
+    slices = counted.repartitionByRange("conv_id", "said").withColumn("slice", F.spark_partition_id()).checkpoint()
+
+    def before(window: Window) -> Column:
+        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    sizes = slices.groupBy("conv_id", "slice").agg(F.sum("n").alias("n"))
+    offsets = sizes.select(
+        F.col("conv_id").alias("conv"), F.col("slice").alias("at"), before(Window.partitionBy("conv_id").orderBy("slice")).alias("offset")
+    ).where("offset > 0")  # at most one conversation a slice began in an earlier one
+    ranked = slices.withColumn("rank", before(Window.partitionBy("conv_id", "slice").orderBy("said"))).join(
+        F.broadcast(offsets), F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("slice") == F.col("at")), "left"
+    )
+    first = F.col("rank") + F.coalesce("offset", F.lit(0))
+    placed = ranked.select("conv_id", "said", first.alias("first"), (first + F.col("n")).alias("end"))
+    part = F.explode(F.sequence(F.floor(F.col("first") / part_turns), F.floor((F.col("end") - 1) / part_turns))).alias("part")
+    copies = F.least("end", (F.col("part") + 1) * part_turns) - F.greatest("first", F.col("part") * part_turns)
+    return placed.select("*", part).select("conv_id", "part", F.explode(F.array_repeat("said", copies.cast("int"))).alias("said"))
+
+
 def _render(turns: Column, participant: Column, narrators: tuple[str, ...]) -> Column:
     """Struct of the rendered ``text`` and its ``mask``."""
     def piece(turn: Column) -> Column:
