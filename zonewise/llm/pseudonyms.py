@@ -165,17 +165,65 @@ MARKS = re.compile(r"[0-9@]|[=:] ?[\"']?\w")
 PSEUDONYMISERS = {kind: new for kind, _, new in KINDS}
 
 
-def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
-    """``text`` with pseudonyms, and the kind of each value replaced."""
-    kinds: list[str] = []
+#: What a value looks like that is only a part of a match: card numbers have
+#: groups of four or more digits but for the last, so that rows of small numbers are none.
+PARTS = {
+    "card": re.compile(r"(?=(?:\D?\d){13,19}$)\d{4,}(?:[ -]\d{4,})*(?:[ -]\d{1,3})?", re.ASCII),
+    "iban": re.compile(KINDS[3][1], re.ASCII),
+    "phone": re.compile(r"\+\d[\d ().-]{6,18}\d", re.ASCII),
+}
+#: Characters of an account number, by country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
+def _ends(kind: str, text: str, within: bool) -> Iterator[int]:
+    """Where a value at the start of ``text`` may end, likeliest first.
+
+    A pattern also takes what follows a number after a blank, such as a card's
+    expiry month. ``within`` tells that ``text`` starts inside an earlier match.
+    """
+    blanks = [i for i, c in enumerate(text) if c == " "]
+    size = IBAN_SIZES.get(text[:2]) if kind == "iban" else None
+    usual = (15 if text[:2] in ("34", "37") else 16) if kind == "card" else size
+    yield from (i for i in blanks if sum(c.isalnum() for c in text[:i]) == usual and PARTS[kind].fullmatch(text, 0, i))
+    if not within or kind not in PARTS or PARTS[kind].fullmatch(text):
+        yield len(text)
+    if kind in PARTS and not size and (kind != "phone" or sum(c.isdigit() for c in text) > 15):
+        yield from (i for i in reversed(blanks) if PARTS[kind].fullmatch(text, 0, i))
 
-    def replaced(match: re.Match) -> str:
-        kind = match.lastgroup
-        new = PSEUDONYMISERS[kind](match[0], hashlib.blake2b(kind.encode(), key=key).digest())
-        kinds.append(kind) if new is not None else None
-        return match[0] if new is None else new
 
-    return (PATTERN.sub(replaced, text), kinds) if MARKS.search(text) else (text, kinds)
+def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
+    """``text`` with pseudonyms, and the kind of each value replaced.
+
+    Where a match fails its check, its shorter beginnings are tried, then what
+    starts later in it.
+    """
+    kinds: list[str] = []
+    if not MARKS.search(text):
+        return text, kinds
+    pieces, done, at, failed = [], 0, 0, 0
+    while match := PATTERN.search(text, at):
+        kind, start = match.lastgroup, match.start()
+        secret = hashlib.blake2b(kind.encode(), key=key).digest()
+        for end in _ends(kind, match[0], start < failed):
+            new = PSEUDONYMISERS[kind](match[0][:end], secret)
+            if new is not None:
+                kinds.append(kind)
+                pieces += text[done:start], new
+                done = at = start + end
+                break
+        else:
+            at, failed = start + 1, max(failed, match.end())
+    return "".join([*pieces, text[done:]]), kinds
 
 
 def pseudonymise_documents(docs: DataFrame, key: str) -> DataFrame:
@@ -186,7 +234,8 @@ def pseudonymise_documents(docs: DataFrame, key: str) -> DataFrame:
     the valid values of the same format by a Feistel network under ``key``; so
     are the names in e-mail addresses, and secrets. Equal values get equal
     pseudonyms in every document, different ones different pseudonyms, and who
-    has the key can reverse them. What fails its check stays.
+    has the key can reverse them. What fails its check stays, but for a shorter
+    number in it that passes.
 
     A NULL text stays NULL. Each text is handled by itself, whole and without a
     shuffle. Columns of ``docs`` pass through, except those named as an added one.
