@@ -1,5 +1,7 @@
 """Line dedup, quality rules, decontamination and licence scans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +109,29 @@ def test_license_rules_suppress_inner_matches(spark):
     assert all((score > 0) == bool(labels) and 0 <= score <= 1 for labels, score in got.values())
 
 
+def test_licenses_named_without_a_version(spark):
+    notice = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"
+    texts = {
+        "Licensed under the BSD license": ["bsd"],
+        "Licensed under the GPL": ["gpl"],
+        "Licensed under the Apache License": ["apache"],
+        "GNU Lesser General Public License": ["lgpl"],
+        "Mozilla Public License": ["mpl"],
+        "Licensed under the GPL, see the GPL version 2 license": ["gpl-2"],
+        f"You can redistribute it {notice}": ["gpl-3"],
+        "An apache helicopter under a tree": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(licenses.scan_licenses(docs), "labels", "score")
+    assert [got[i][0] for i in range(len(texts))] == list(texts.values())
+    assert all((score > 0) == bool(labels) for labels, score in got.values())
+
+
+def test_every_license_sentence_has_a_keyword():
+    for _, pattern in licenses.NOTICES + licenses.SENTENCES:
+        assert set(licenses.KEYWORDS) & set(re.findall("[a-z]+", pattern)), pattern
+
+
 @pytest.mark.parametrize("operator", [
     line_dedup.dedup_lines, quality.apply_quality_rules, licenses.scan_licenses,
     lambda docs: decontamination.decontaminate(docs, docs.select(F.col("doc_id").alias("item_id"), "text")),

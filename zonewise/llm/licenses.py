@@ -53,6 +53,71 @@ NAMES = (
     ("cc-by-nc", r"(cc by nc|creative commons attribution non ?commercial)( \d \d)?"),
     ("cc-by-nc-sa", r"(cc by nc sa|creative commons attribution non ?commercial share ?alike)( \d \d)?"),
     ("cc-by-nc-nd", r"(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s)( \d \d)?"),
+    ("apache-1", r"apache (software )?(license )?(version |v )?1 0"),
+    ("gpl-1", r"(gnu )?(general public license|gpl) (version |v )?1( 0)?|gplv1"),
+    ("lgpl-2", r"(gnu )?(library general public license|lgpl) (version |v )?2( 0)?|lgplv2"),
+    ("mpl-1", r"(mozilla public license|mpl) (version |v )?1 0"),
+    ("eupl-1.1", r"(european union public licen[sc]e|eupl) (version |v )?1 1"),
+    ("artistic-1", r"(perl )?artistic (license )?(version |v )?1( 0)?"),
+    ("cpl-1", r"(common public license (version |v )?1( 0)?|cpl 1 0)"),
+    ("osl-3", r"(open software license|osl) (version |v )?3( 0)?"),
+    ("afl-3", r"(academic free license|afl) (version |v )?3( 0)?"),
+    ("php-3", r"php (license )?(version |v )?3( 0\d?)?"),
+    ("zpl-2", r"(zope public license|zpl) (version |v )?2( [01])?"),
+    ("lppl-1", r"(latex project public license|lppl) (version |v )?1( \d\w?)?"),
+    ("cecill-2", r"cecill (version |v )?2( [01])?"),
+    ("cecill-b", r"cecill b"),
+    ("cecill-c", r"cecill c"),
+    ("mit-0", r"(mit 0|mit no attribution)"),
+    ("ms-rl", r"(microsoft reciprocal license|ms rl)"),
+    ("ncsa", r"(university of illinois (open source|ncsa)|uiuc|ncsa)"),
+    ("openssl", r"openssl"),
+    ("ssleay", r"ssleay"),
+    ("ruby", r"ruby"),
+    ("vim", r"vim"),
+    ("curl", r"curl"),
+    ("libpng", r"libpng"),
+    ("ijg", r"(independent jpeg group|ijg)"),
+    ("freetype", r"(freetype( project)?|ftl)"),
+    ("icu", r"icu"),
+    ("unicode", r"unicode( dfs 201[56]| inc| v3)?"),
+    ("w3c", r"w3c( software)?( notice and)?"),
+    ("beerware", r"beer ?ware"),
+    ("json", r"json"),
+    ("qpl-1", r"(q public license|qpl)( (version |v )?1 0)?"),
+    ("ipl-1", r"ibm public license( (version |v )?1 0)?"),
+    ("sleepycat", r"sleepycat"),
+    ("bsl-1.1", r"(business source license|busl)( (version |v )?1 1)?"),
+    ("sspl-1", r"(server side public license|sspl)( (version |v )?1( 0)?)?"),
+    ("elastic-2", r"elastic license( (version |v )?2( 0)?)?"),
+    ("mulan-2", r"mulan (psl|permissive software license)( (version |v )?2( 0)?)?"),
+    ("upl-1", r"(universal permissive license|upl)( (version |v )?1( 0)?)?"),
+    ("blueoak-1", r"blue ?oak( model license)?( 1 0 0)?"),
+    ("hpnd", r"(historical permission notice and disclaimer|hpnd)"),
+    ("odc-by", r"(open data commons attribution|odc by)( (version |v )?1 0)?"),
+    ("pddl", r"(public domain dedication and license|pddl)( (version |v )?1 0)?"),
+    ("ogl-3", r"open government licen[sc]e (version |v )?3( 0)?"),
+    ("openrail", r"(bigscience |creativeml )?open ?rail( \+?\+?m)?"),
+    ("llama", r"llama (2|3|3 \d) community"),
+)
+#: Names without a version. They do not count where the text also names a version.
+FAMILIES = (
+    ("apache", r"(apache (software )?(foundation )?license|apache|asl)"),
+    ("gpl", r"(gnu )?(general public licen[sc]e|gpl)"),
+    ("lgpl", r"(gnu )?((lesser|library) general public licen[sc]e|lgpl)"),
+    ("agpl", r"(gnu )?(affero general public licen[sc]e|agpl)"),
+    ("bsd", r"(bsd( style)?|berkeley software distribution)"),
+    ("mpl", r"(mozilla public licen[sc]e|mozilla|mpl)"),
+    ("epl", r"(eclipse public licen[sc]e|epl)"),
+    ("eupl", r"(european union public licen[sc]e|eupl)"),
+    ("artistic", r"(perl )?artistic"),
+    ("cpl", r"common public licen[sc]e"),
+    ("osl", r"open software licen[sc]e"),
+    ("afl", r"academic free licen[sc]e"),
+    ("php", r"php"),
+    ("zpl", r"(zope public licen[sc]e|zpl)"),
+    ("lppl", r"(latex project public licen[sc]e|lppl)"),
+    ("cecill", r"cecill"),
 )
 #: How a text declares a licence that it names: pattern, priority (1 is best), score.
 DECLARATIONS = (
@@ -67,8 +132,61 @@ DECLARATIONS = (
     (r"licen[sc]ed?( is| as| type)? (the )?{name}", 3, 0.85),
     (r"(the )?{name} licen[sc]e", 4, 0.7),
 )
+_GNU = r"public license as published by the free software foundation (either )?(in )?"
+#: Notices that texts carry as their licences recommend, as sure as a declaration.
+NOTICES = (
+    ("gpl-2", rf"gnu general {_GNU}version 2( of the license)?"),
+    ("gpl-3", rf"gnu general {_GNU}version 3( of the license)?"),
+    ("lgpl-2", rf"gnu library general {_GNU}version 2( of the license)?"),
+    ("lgpl-2.1", rf"gnu lesser general {_GNU}version 2 1( of the license)?"),
+    ("lgpl-3", rf"gnu lesser general {_GNU}version 3( of the license)?"),
+    ("agpl-3", rf"gnu affero general {_GNU}version 3( of the license)?"),
+    ("apache-2", r"apache org licenses license 2 0"),
+    ("mpl-2", r"subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", r"subject to the mozilla public license version 1 1"),
+    ("epl-1", r"eclipse public license v1 0"),
+    ("epl-2", r"eclipse public license v( )?2 0"),
+    ("gfdl", r"under the terms of the gnu free documentation license"),
+    ("bsd", r"governed by a bsd style license"),
+    ("boost-1", r"distributed under the boost software license"),
+    ("perl", r"under the same terms as perl( itself)?"),
+)
 #: Sentences of the licence texts themselves, and general notices.
 SENTENCES = (
+    ("mit", r"the above copyright notice and this permission notice shall be included in all copies"),
+    ("isc", r"permission to use copy modify and distribute this software for any purpose with or without fee"),
+    ("bsd", r"redistributions of source code must retain the above copyright notice .{1,200} reserved"),
+    ("bsd", r"this software is provided by the (copyright holders|regents|author) and contributors as is"),
+    ("bsd-4-clause", r"all advertising materials mentioning features or use of this software must display"),
+    ("apache", r"unless required by applicable law or agreed to in writing software distributed under the license"),
+    ("apache-2", r"terms and conditions for use reproduction and distribution 1 definitions license shall mean"),
+    ("apache-1.1", r"this product includes software developed by the apache software foundation"),
+    ("gpl", r"the licenses for most software are designed to take away your freedom"),
+    ("gpl-3", r"the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl", r"this license the lesser general public license applies to some specially designated software"),
+    ("lgpl-3", r"incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("agpl-3", r"the gnu affero general public license is a free copyleft license"),
+    ("mpl", r"this source code form is subject to the terms of the mozilla public license"),
+    ("mpl-2", r"incompatible with secondary licenses .{1,80} under the terms"),
+    ("epl", r"the accompanying program is provided under the terms of this eclipse public license"),
+    ("cddl-1", r"contents of this file are subject to the terms of the common development and distribution license"),
+    ("artistic", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("boost-1", r"obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("zlib", r"the origin of this software must not be misrepresented"),
+    ("zlib", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("python-2", r"psf is making python available to licensee .{0,40}under"),
+    ("openssl", r"this product includes software developed by the openssl project"),
+    ("ssleay", r"this product includes cryptographic software written by eric young"),
+    ("ijg", r"this software is based in part on the work of the independent jpeg group"),
+    ("json", r"the software shall be used for good not evil"),
+    ("ofl-1.1", r"the font software may be sold as part of a larger software package"),
+    ("ncsa", r"permission is hereby granted .{1,300} to deal with the software without restriction"),
+    ("cc0", r"waives? all .{0,60}rights to the work .{0,40}under copyright"),
+    ("creative-commons", r"this work is licensed under a creative commons"),
+    ("public-domain", r"this (work|file|software|code) is (in )?the public domain"),
+    ("proprietary", r"unauthorized (copying|use|distribution) of this (file|software) .{0,60}is strictly prohibited"),
     ("mit", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", r"permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", r"redistribution and use in source and binary forms with or without modification"),
@@ -77,6 +195,22 @@ SENTENCES = (
     ("gpl", r"this program is free software you can redistribute it and or modify it"),
     ("lgpl", r"this library is free software you can redistribute it and or modify it"),
     ("gpl", r"gnu general public license"),
+    ("gpl-2", r"gnu general public license (version |v )?2( 0)?"),
+    ("gpl-3", r"gnu general public license (version |v )?3( 0)?"),
+    ("lgpl", r"gnu (lesser|library) general public license"),
+    ("lgpl-2.1", r"gnu lesser general public license (version |v )?2 1"),
+    ("lgpl-3", r"gnu lesser general public license (version |v )?3( 0)?"),
+    ("agpl", r"gnu affero general public license"),
+    ("agpl-3", r"gnu affero general public license (version |v )?3( 0)?"),
+    ("gfdl", r"gnu free documentation license"),
+    ("mpl", r"mozilla public license"),
+    ("mpl-1.1", r"mozilla public license (version |v )?1 1"),
+    ("mpl-2", r"mozilla public license (version |v )?2( 0)?"),
+    ("epl", r"eclipse public license"),
+    ("epl-1", r"eclipse public license (version |v )?1( 0)?"),
+    ("epl-2", r"eclipse public license (version |v )?2( 0)?"),
+    ("eupl", r"european union public licen[sc]e"),
+    ("cddl-1", r"common development and distribution license"),
     ("unlicense", r"this is free and unencumbered software released into the public domain"),
     ("public-domain", r"(dedicated to|released into|placed in|in) the public domain"),
     ("all-rights-reserved", r"all rights reserved"),
@@ -84,10 +218,11 @@ SENTENCES = (
     ("creative-commons", r"creative commons"),
 )
 SENTENCE_PRIORITY, SENTENCE_SCORE = 5, 0.6
+NOTICE_RANK = 2, 0.95
 #: Every match of a phrase, declaration or sentence has one of these words in it.
 KEYWORDS = (
     "license licence licensed licenced spdx under cc subject governed covered accordance permission "
-    "redistribution neither software library public reserved proprietary creative"
+    "redistribution neither software library public reserved proprietary creative licenses prohibited"
 ).split()
 
 _SPANS = "array<struct<start:int,n:int>>"
@@ -119,8 +254,13 @@ def _places(line: Column, pattern: Column) -> Column:
 
 def _rules(line: Column) -> Column:
     """The signature rules whose licence name, or sentence, stands in ``line``."""
-    names = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f"(?:{name})").alias("name")) for label, name in NAMES])
-    present = F.filter(names, lambda x: F.rlike(line, F.concat(F.lit(" "), x["name"], F.lit(" "))))
+    def standing(rules: list[tuple[str, Column]]) -> Column:
+        # Literal patterns are compiled once, not for every text.
+        return F.array_compact(F.array(*[F.when(F.rlike(line, F.lit(f" (?:{pattern}) ")), found) for pattern, found in rules]))
+
+    present = standing([
+        (name, F.struct(F.lit(label).alias("label"), F.lit(f"(?:{name})").alias("name"))) for label, name in NAMES + FAMILIES
+    ])
 
     def rule(label: Column, pattern: Column, priority: int, score: float) -> Column:
         return F.struct(
@@ -137,12 +277,23 @@ def _rules(line: Column) -> Column:
             for pattern, priority, score in DECLARATIONS
         ]),
     )
-    sentences = F.array(*[
-        rule(F.lit(label), F.lit(pattern), SENTENCE_PRIORITY, SENTENCE_SCORE) for label, pattern in SENTENCES
+    fixed = [(NOTICES, *NOTICE_RANK), (SENTENCES, SENTENCE_PRIORITY, SENTENCE_SCORE)]
+    sentences = standing([
+        (pattern, rule(F.lit(label), F.lit(f"(?:{pattern})"), priority, score))
+        for rules, priority, score in fixed for label, pattern in rules
     ])
     return F.concat(F.flatten(declared), sentences)
 
 
+def _versioned(found: Column) -> Column:
+    """``found`` without names of a family of which a version was found too."""
+    families = [label for label, _ in FAMILIES]
+    return F.filter(
+        found,
+        lambda x: ~(x["label"].isin(families) & F.exists(found, lambda y: F.startswith(y["label"], F.concat(x["label"], F.lit("-"))))),
+    )
+
+
 def _outermost(found: Column) -> Column:
     """Detections that lie in no other one of the same or a better priority."""
     best = F.struct(
@@ -179,7 +330,7 @@ def _detections(line: Column) -> Column:
 
     found = F.sort_array(F.flatten(F.transform(_rules(line), matches)))
     return F.transform(
-        let(found, _outermost), lambda x: F.struct(x["label"], x["start"], x["n"], x["priority"], x["score"])
+        let(let(found, _outermost), _versioned), lambda x: F.struct(x["label"], x["start"], x["n"], x["priority"], x["score"])
     )
 
 
@@ -199,8 +350,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``phrases`` holds (start, label) of every place of a phrase in ``PHRASES``.
     ``detections`` holds (label, start, n, priority, score) of the signature
     rules' matches: each licence name in each form of declaration, then
-    sentences of licence texts. One inside another of the same or a better
-    priority is left out, so "CC BY-NC" is not also "CC BY". Also added are
+    notices and sentences of licence texts. One inside another of the same or a
+    better priority is left out, so "CC BY-NC" is not also "CC BY", and "GPL" is
+    where a version of it is found anywhere in the text. Also added are
     ``n_words``, ``labels`` (of both, distinct and sorted) and ``score``, that
     of the surest find or 0.
 
