@@ -69,6 +69,12 @@ def test_repeated_rows_count_once(spark):
         assert groups(found) == want
 
 
+def test_unique_text_stays_under_a_shared_id(spark):
+    copied, unique = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, unique)], "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()} == {(1, copied), (2, unique)}
+
+
 def test_components(spark):
     rng = random.Random(1)
     chain = [(i, i + 1) for i in range(100, 160)]

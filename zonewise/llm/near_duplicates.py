@@ -233,8 +233,10 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id.
 
+    Rows that share a ``doc_id`` but not the text are judged each by its own text.
     Documents without words and rows without a ``doc_id`` stay. All columns of
     ``docs`` pass through.
     """
-    gone = near_duplicates(docs, size, percent).where("component_id != doc_id").select(F.col("doc_id").alias("gone"))
-    return unpack(pack(docs).join(gone.hint("shuffle_hash"), F.col("row.doc_id") == F.col("gone"), "left_anti"))
+    gone = near_duplicate_texts(docs, size, percent).where("not kept").select("doc_id", "version")
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (text_version(F.col("row.text")) == F.col("version"))
+    return unpack(pack(docs).join(gone.hint("shuffle_hash"), same, "left_anti"))
