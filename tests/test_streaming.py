@@ -5,14 +5,15 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
-from zonewise.functions import iso_timestamp
-from zonewise.operators import envelopes, positions
+from zonewise.operators import metrics, positions
 from zonewise.plans import readings, rides, streams, uploads
+from zonewise.plans.common import Telemetry
 from zonewise.sources.tables import TABLE_SCHEMAS, read_table
-from zonewise.streaming import consumer, live, ride_state
+from zonewise.streaming import consumer, live, ride_metrics
 from zonewise.streaming.batches import read_batch, read_batches, write_batch
 from zonewise.streaming.sources import stream_table
 
@@ -198,53 +199,60 @@ def test_resuming_in_several_bounded_batches_equals_one_batch(spark, scratch_dir
     assert one == several and all(one[:3])
 
 
-def test_table_state_ride_metrics_equal_batch_across_batches(spark, scratch_dir):
+def _batch_metrics(spark, folder):
+    """The batch queries' changes and red time of the stream in ``folder``."""
+    enriched = Telemetry(spark, folder).enriched()
+    scanned = metrics.with_changes(metrics.scanned_series(enriched.distinct().withColumn("listed", F.lit(1))))
+    rows = scanned.withColumn("red_micros", metrics.red_duration().cast("bigint"))
+    registry = read_table(spark, folder, "rider_thresholds")
+    listed = registry.groupBy(F.struct(*registry.columns).alias("_r")).count()
+    rider = F.struct(F.col("device_id").cast("bigint").alias("device_id"), "cyclist", "threshold_speed")
+    rows = rows.withColumn("_r", rider).join(listed, "_r")
+    return rows.select("*", F.explode(F.sequence(F.lit(1), "count")))
+
+
+@pytest.mark.parametrize("cut", ["one batch", "a batch a shard", "newest first"])
+def test_ride_metrics_do_not_depend_on_the_batches(spark, scratch_dir, cut):
     folder = table_dir("sf0.001")
-    registry = read_table(spark, folder, "rider_thresholds").dropDuplicates(
-        ["device_id", "cyclist", "threshold_speed"]
-    )
-    # In reading-time order, cut into three files: three micro-batches.
-    staged = tempfile.mkdtemp(prefix="zonewise-ordered-")
-    ts = envelopes.parse_envelope(F.col("payload"))
-    text = F.expr("cast(variant_get(e.timestamp, '$', 'string') as string)")
-    order_key = F.coalesce(F.unix_micros(iso_timestamp(text)), F.lit(0))
-    read_table(spark, folder, "stream_records").select("*", ts.alias("e"), order_key.alias("_o")) \
-        .repartitionByRange(3, "_o").sortWithinPartitions("_o").drop("e", "_o") \
-        .write.parquet(os.path.join(staged, "all"))
-    files = sorted(glob.glob(os.path.join(staged, "all", "part-*.parquet")))
-    landing = os.path.join(scratch_dir, "ride_state_landing")
-    os.makedirs(landing)
-    _land(files, landing)
-    root = os.path.join(scratch_dir, "ride_state_run")
-    rows = ride_state.series_input(_stream(spark, landing), registry)
-    ride_state.start_ride_state(rows, root).awaitTermination()
-    key = ["shard_id", "seq_no", "device_id", "cyclist", "threshold_speed"]
-    got = ride_state.ride_changes(spark, root)
-    for measure in ("speed_change", "power_change", "elevation_change"):
-        want = getattr(rides, measure)(spark, folder).select(*key, measure).distinct()
-        assert _multiset(got.select(*key, measure)) == _multiset(want)
-    red = ride_state.red_time(spark, root)
-    want = rides.time_in_red_zone(spark, folder).distinct()
-    assert _multiset(red) == _multiset(want.select(*red.columns))
-
-
-def test_table_state_carries_a_null_last_measure(spark, scratch_dir):
-    # Made-up rider rows over two micro-batches: the first batch ends on a
-    # reading without a speed, so the next batch's first change is NULL.
-    schema = ("shard_id string, seq_no bigint, ts_us bigint, device_id int, cyclist string, "
-              "threshold_speed int, speed_km_per_h int, elevation_m int, power_watts int, red boolean")
-    first = spark.createDataFrame(
-        [("s", 1, 1_000_000, 5, "A", 30, 20, 1, 100, False),
-         ("s", 2, 2_000_000, 5, "A", 30, None, 1, 100, False)], schema)
-    second = spark.createDataFrame(
-        [("s", 3, 3_000_000, 5, "A", 30, 25, 2, 110, False),
-         ("s", 4, 4_000_000, 5, "A", 30, 27, 2, 120, False)], schema)
-    root = os.path.join(scratch_dir, "null_last_measure")
-    ride_state.process_batch(first, 0, root)
-    ride_state.process_batch(second, 1, root)
-    got = {r.seq_no: (r.speed_change, r.power_change)
-           for r in ride_state.ride_changes(spark, root).collect()}
-    assert got == {1: (None, None), 2: (None, 0), 3: (None, 10), 4: (2, 10)}
+    records = read_table(spark, folder, "stream_records")
+    parts = {
+        "one batch": records.coalesce(1),
+        "a batch a shard": records.repartitionByRange(8, "shard_id"),
+        "newest first": records.orderBy(F.desc("arrival_ts")).coalesce(1).repartitionByRange(5, F.desc("arrival_ts")),
+    }[cut]
+    staged = tempfile.mkdtemp(prefix="zonewise-cut-")
+    parts.write.parquet(os.path.join(staged, "all"))
+    landing, root = tempfile.mkdtemp(prefix="zonewise-land-"), tempfile.mkdtemp(prefix="zonewise-metrics-")
+    _land(sorted(glob.glob(os.path.join(staged, "all", "part-*.parquet"))), landing)
+    # The stream stops after every run and is started again from its checkpoint.
+    rows = ride_metrics.device_readings(_stream(spark, landing))
+    ride_metrics.start_ride_metrics(rows, root).awaitTermination()
+    registry = read_table(spark, folder, "rider_thresholds")
+    got = ride_metrics.ride_metrics(spark, root, registry)
+    assert _multiset(got) == _multiset(_batch_metrics(spark, folder).select(*got.columns))
+    red = ride_metrics.red_time(spark, root, registry)
+    assert _multiset(red) == _multiset(rides.time_in_red_zone(spark, folder).select(*red.columns))
+
+
+def test_late_readings_correct_their_neighbours(spark, scratch_dir):
+    # Made-up readings of one device, days apart; each batch falls between earlier ones.
+    day = 86_400
+
+    def batch(*rows):
+        data = [("s", seq, seconds, 5, speed, 100, None) for seq, seconds, speed in rows]
+        return spark.createDataFrame(data, ride_metrics.READING_SCHEMA.replace("timestamp timestamp", "timestamp bigint")) \
+            .withColumn("timestamp", F.timestamp_seconds("timestamp"))
+
+    registry = spark.createDataFrame([(5, "A", 30)], "device_id bigint, cyclist string, threshold_speed int")
+    root = os.path.join(scratch_dir, "late_readings")
+    ride_metrics.process_batch(batch((1, 0, 31), (2, 9 * day, 40)), 0, root)
+    ride_metrics.process_batch(batch((3, 4 * day, None)), 1, root)
+    ride_metrics.process_batch(batch((4, 2 * day, 35), (1, 0, 31)), 2, root)
+    ride_metrics.process_batch(batch((4, 2 * day, 35)), 2, root)
+    ride_metrics.process_batch(batch(), 3, root)
+    got = {r.seq_no: (r.speed_change, r.red_micros // 1_000_000)
+           for r in ride_metrics.ride_metrics(spark, root, registry).collect()}
+    assert got == {1: (None, 2 * day), 4: (4, 2 * day), 3: (None, 0), 2: (None, 0)}
 
 
 def _land_by_shard(spark, folder, landing):
@@ -265,10 +273,10 @@ def test_lagging_shards_keep_every_record(spark, scratch_dir):
     os.makedirs(landing)
     shards = _land_by_shard(spark, folder, landing)
     root = os.path.join(scratch_dir, "shard_changes")
-    ride_state.start_ride_state(ride_state.series_input(_stream(spark, landing), registry), root).awaitTermination()
+    ride_metrics.start_ride_metrics(ride_metrics.device_readings(_stream(spark, landing)), root).awaitTermination()
     key = ["shard_id", "seq_no", "device_id", "cyclist", "threshold_speed"]
     want = rides.speed_change(spark, folder).where(F.col("shard_id").isin(shards)).select(*key).distinct()
-    assert _multiset(ride_state.ride_changes(spark, root).select(*key)) == _multiset(want)
+    assert _multiset(ride_metrics.ride_metrics(spark, root, registry).select(*key)) == _multiset(want)
 
     root = os.path.join(scratch_dir, "shard_hours")
     live.start_rider_hourly_counts(_stream(spark, landing), registry, root).awaitTermination()

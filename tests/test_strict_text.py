@@ -21,7 +21,8 @@ def test_very_long_quoted_cells(spark):
 
 def test_only_whole_json_objects_are_envelopes(spark):
     # Made-up corrupt payloads.
-    bad = ['{"data": {}} x', "{'data': {}}", '{"data": {"a": NaN}}', '{"data": {}},"y":{}', "NaN", "", None, '{"data": {}']
+    bad = ['{"data": {}} x', "{'data': {}}", '{"data": {"a": NaN}}', '{"data": {}},"y":{}', "NaN", "", None, '{"data": {}',
+           '{"data":{}}}', '{"data":{}}} any text', '{"data":{}}] x', '{"data":{}},{"end":"1"}]', '[{"data":{}}]']
     good = ['{"data": {}}', ' {"data": {"Speed (km/h)": "3"}, "timestamp": "t"} ']
     rows = [("s", i, None, p) for i, p in enumerate(bad + good)]
     records = spark.createDataFrame(rows, "shard_id string, seq_no long, arrival_ts timestamp, payload string")
@@ -29,3 +30,10 @@ def test_only_whole_json_objects_are_envelopes(spark):
     assert {r["seq_no"] for r in kept} == set(range(len(bad)))
     assert all(r["reason"] for r in kept)
     assert decode_envelopes(records).count() == len(good)
+
+
+def test_bare_numbers_keep_their_text(spark):
+    payload = '{"timestamp": 1.50, "data": {"\\ufeffDevice ID": 7, "Speed (km/h)": 1e2, "Power (watts)" : 1.50, "Notes": "Speed (km/h): 1e2"}}'
+    records = spark.createDataFrame([("s", 1, None, payload)], "shard_id string, seq_no long, arrival_ts timestamp, payload string")
+    row = decode_envelopes(records).first()
+    assert (row.ts_text, row.device_id_text, row.speed_text, row.power_text) == (None, "7", "1e2", "1.50")

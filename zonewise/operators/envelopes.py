@@ -1,9 +1,9 @@
 """Stream payloads: JSON envelopes in, typed-as-text columns out.
 
 A payload is ``{"timestamp": text, "data": {header: cell}, "device_id": text}``.
-It is parsed once with ``from_json`` against a declared schema; the
-corrupt-record column and a NULL ``data`` member split usable envelopes from
-the rest, so a bad record is set aside instead of failing its batch.
+It is parsed once with ``from_json`` against a declared schema. Only a whole
+JSON object with an object as ``data`` gives an envelope; any other payload
+gives NULL, so a bad record is set aside instead of failing its batch.
 """
 
 from __future__ import annotations
@@ -17,23 +17,30 @@ from zonewise.constants import (
     ELEVATION_HEADER,
     ID_HEADER,
     POWER_HEADER,
+    SENSOR_HEADERS,
     SPEED_HEADER,
 )
 
-CORRUPT = "_corrupt_record"
-
 # ``timestamp`` and ``device_id`` are variants so that a JSON string can be
 # told apart from a number or object; ``data`` is a map so that the presence
-# of a key is visible and other JSON values keep their JSON text.
+# of a key is visible and other JSON values keep their JSON text. ``end`` is
+# not part of an envelope: it marks what is put behind the payload.
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.VariantType()),
         T.StructField("data", T.MapType(T.StringType(), T.StringType())),
         T.StructField("device_id", T.VariantType()),
-        T.StructField(CORRUPT, T.StringType()),
+        T.StructField("end", T.StringType()),
     ]
 )
 
+# A sensor cell that is a bare JSON number, as in ``"Power (watts)": 1e2``.
+NUMBER_CELL = (
+    r'("(?:\uFEFF|\\u[fF][eE][fF][fF])?(?:'
+    + "|".join(rf"\Q{header}\E" for header in SENSOR_HEADERS)
+    + r')"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+)
+
 DECODED_COLUMNS = (
     "shard_id",
     "seq_no",
@@ -47,29 +54,34 @@ DECODED_COLUMNS = (
 )
 
 
-def is_one_json_value(payload: Column) -> Column:
-    """True when the whole text is one JSON value; text after it does not count as JSON."""
-    keys = F.json_object_keys(F.concat(F.lit('{"x":'), payload, F.lit("}")))
-    return F.coalesce(keys == F.array(F.lit("x")), F.lit(False))
+def _end_mark(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
 
 
-def parse_envelope(payload: Column) -> Column:
-    """Parse a payload into the envelope struct; never fails on bad input."""
-    return F.from_json(
-        F.when(is_one_json_value(payload), payload),
-        ENVELOPE_SCHEMA,
-        {
-            "mode": "PERMISSIVE",
-            "columnNameOfCorruptRecord": CORRUPT,
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": "false",
-        },
-    )
+def _before_end_mark(payload: Column) -> Column:
+    """A JSON array of the payload and a last element that names the payload's hash.
 
+    Only when the payload is one whole JSON value does the array have two
+    elements and end with that hash: brackets, values or text too many in the
+    payload close the array early, lengthen it or make it unreadable.
+    """
+    return F.concat(F.lit("["), payload, F.lit(',{"end":"'), _end_mark(payload), F.lit('"}]'))
 
-def is_usable(env: Column) -> Column:
-    """A JSON object whose ``data`` member is a JSON object."""
-    return env[CORRUPT].isNull() & env["data"].isNotNull()
+
+def parse_envelope(payload: Column) -> Column:
+    """The payload's envelope struct, or NULL unless it is one JSON object with
+    an object as ``data``; never fails on bad input. Number cells keep their text."""
+    whole = F.regexp_replace(payload, NUMBER_CELL, '$1"$2"')
+    parsed = F.from_json(
+        _before_end_mark(whole),
+        T.ArrayType(ENVELOPE_SCHEMA),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    usable = F.filter(
+        F.array(parsed),
+        lambda both: (F.size(both) == 2) & (both[1]["end"] == _end_mark(whole)) & both[0]["data"].isNotNull(),
+    )
+    return F.try_element_at(usable, F.lit(1))[0]
 
 
 def json_string(value: Column) -> Column:
@@ -104,11 +116,11 @@ def envelope_columns(env: Column) -> list[Column]:
 def usable_envelopes(df: DataFrame, *keep: str, payload: str = "payload") -> DataFrame:
     """Rows of ``df`` whose payload is a usable envelope, parsed once as ``_env``.
 
-    The parse and the usability test sit inside one generator, which Spark
-    does not split: the JSON is parsed once per row, and the filter is not
-    pushed below (and re-evaluated before) earlier operators.
+    The parse sits inside a generator, which Spark does not split: the JSON is
+    parsed once per row, and the filter is not pushed below (and re-evaluated
+    before) earlier operators.
     """
-    env = F.explode(F.filter(F.array(parse_envelope(F.col(payload))), is_usable))
+    env = F.explode(F.filter(F.array(parse_envelope(F.col(payload))), lambda found: found.isNotNull()))
     return df.select(*keep, env.alias("_env"))
 
 
@@ -126,15 +138,20 @@ def rejection_reason(payload: Column, env: Column | None = None) -> Column:
     second, variant parse only runs for rejected rows, which are rare.
     """
     env = parse_envelope(payload) if env is None else env
-    tree = F.try_parse_json(payload)
-    data = F.try_variant_get(tree, "$.data", "variant")
-    data_json = F.to_json(data)
+    both = F.try_parse_json(_before_end_mark(payload))
+    whole = F.coalesce(
+        (F.try_variant_get(both, "$[1].end", "string") == _end_mark(payload))
+        & F.try_variant_get(both, "$[2]", "variant").isNull(),
+        F.lit(False),
+    )
+    data_json = F.to_json(F.try_variant_get(both, "$[0].data", "variant"))
     return (
-        F.when(is_usable(env), F.lit(None).cast("string"))
+        F.when(env.isNotNull(), F.lit(None).cast("string"))
         .when(payload.isNull() | (F.trim(payload) == ""), F.lit("empty payload"))
-        .when(tree.isNull() | ~is_one_json_value(payload), F.lit("not JSON text"))
-        .when(~F.startswith(F.to_json(tree), F.lit("{")), F.lit("JSON but not an object"))
-        .when(data.isNull() | (data_json == "null"), F.lit("data member missing or null"))
+        .when(~whole, F.lit("not JSON text"))
+        .when(~F.startswith(F.to_json(F.try_variant_get(both, "$[0]", "variant")), F.lit("{")),
+              F.lit("JSON but not an object"))
+        .when(data_json.isNull() | (data_json == "null"), F.lit("data member missing or null"))
         .when(~F.startswith(data_json, F.lit("{")), F.lit("data member not an object"))
         .otherwise(F.lit("unreadable envelope"))
     )
@@ -153,10 +170,9 @@ def sorted_records(records: DataFrame) -> DataFrame:
 
     Worth caching where both kinds are needed: usable payloads are gone.
     """
-    usable = is_usable(F.col("_env"))
     return _parsed(records).select(
         "shard_id", "seq_no", "arrival_ts", *envelope_columns(F.col("_env")),
-        F.when(~usable, F.col("payload")).alias("payload"),
+        F.when(F.col("_env").isNull(), F.col("payload")).alias("payload"),
         rejection_reason(F.col("payload"), F.col("_env")).alias("reason"),
     )
 
@@ -168,7 +184,7 @@ def quarantine_bad_records(records: DataFrame) -> DataFrame:
     runs for rejects only.
     """
     parsed = _parsed(records)
-    return parsed.where(~is_usable(F.col("_env"))).select(
+    return parsed.where(F.col("_env").isNull()).select(
         "shard_id", "seq_no", "arrival_ts", "payload",
         rejection_reason(F.col("payload"), F.col("_env")).alias("reason"),
     )

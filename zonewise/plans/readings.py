@@ -117,7 +117,7 @@ def consumer_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Telemetry(spark, folder)
     env = envelopes.parse_envelope(F.col("payload"))
     parsed = t.records.select(env.alias("_env")).select(
-        envelopes.is_usable(F.col("_env")).alias("usable"), *envelopes.envelope_columns(F.col("_env"))
+        F.col("_env").isNotNull().alias("usable"), *envelopes.envelope_columns(F.col("_env"))
     )
     kept = parsed.usable & parsed.device_id_text.isNotNull() & parsed.ts_text.isNotNull()
     typed = parsed.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonewise.operators import positions
 from zonewise.session import run_dir, use_utc
 from zonewise.sources.tables import read_table
-from zonewise.streaming import consumer, live, ride_state
+from zonewise.streaming import consumer, live, ride_metrics
 from zonewise.streaming.batches import read_batches
 from zonewise.streaming.sources import stream_table
 
@@ -113,27 +113,32 @@ def stream_zones_live_registry(spark: SparkSession, folder: str) -> DataFrame:
     return live.live_zoned(spark, root)
 
 
-def _ride_state(spark: SparkSession, folder: str, job: str) -> str:
-    """Run the table-state ride metrics over the stream; returns the run folder."""
-    use_utc(spark)
+def _ride_metrics(spark: SparkSession, folder: str, job: str) -> str:
+    """Keep ride metrics over the whole stream; returns the run folder."""
     root = run_dir(spark, job)
-    rows = ride_state.series_input(
-        stream_table(spark, folder), read_table(spark, folder, "rider_thresholds")
-    )
-    _finish(ride_state.start_ride_state(rows, root))
+    _finish(ride_metrics.start_ride_metrics(ride_metrics.device_readings(stream_table(spark, folder)), root))
     return root
 
 
-def stream_ride_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-reading speed, elevation and power changes computed on the stream.
+def stream_ride_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registered reading with its changes and red-zone time, kept right on the stream.
 
-    Each rider's last reading is carried between micro-batches in a state
-    table, and every batch runs the bucketed series scan, so a busy rider's
-    rows are spread over many tasks (``streaming.ride_state``).
+    Late readings get their own values and correct their neighbours', so the
+    result doesn't depend on arrival order or on how the stream is cut.
     """
-    return ride_state.ride_changes(spark, _ride_state(spark, folder, "stream_ride_changes"))
+    root = _ride_metrics(spark, folder, "stream_ride_metrics")
+    return ride_metrics.ride_metrics(spark, root, read_table(spark, folder, "rider_thresholds"))
+
+
+def stream_ride_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered reading, the speed, elevation and power changes kept on the stream."""
+    root = _ride_metrics(spark, folder, "stream_ride_changes")
+    return ride_metrics.ride_metrics(spark, root, read_table(spark, folder, "rider_thresholds")).drop(
+        "zone", "red_micros"
+    )
 
 
 def stream_time_in_red_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """Running red-zone time per rider, carried in per-rider stream state."""
-    return ride_state.red_time(spark, _ride_state(spark, folder, "stream_time_in_red_zone"))
+    """Running red-zone time per registry row, kept on the stream."""
+    root = _ride_metrics(spark, folder, "stream_time_in_red_zone")
+    return ride_metrics.red_time(spark, root, read_table(spark, folder, "rider_thresholds"))
