@@ -18,6 +18,9 @@ TABLES = (
     "rider_thresholds",
     "zone_items",
     "shard_checkpoints",
+    "store_versions",
+    "upload_pieces",
+    "threshold_edits",
 )
 
 

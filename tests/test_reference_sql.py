@@ -29,6 +29,9 @@ PAIRS = {
     "top_red_time_riders": (rides.top_red_time_riders, rides_sql.TOP_RED_TIME_RIDERS_SQL),
     "rider_red_share_by_day": (rides.rider_red_share_by_day, rides_sql.RIDER_RED_SHARE_BY_DAY_SQL),
     "rider_rides": (rides.rider_rides, rides_sql.RIDER_RIDES_SQL),
+    "best_power_by_duration": (rides.best_power_by_duration, rides_sql.BEST_POWER_SQL),
+    "republished_readings": (rides.republished_readings, rides_sql.REPUBLISHED_READINGS_SQL),
+    "zones_at_reading_time": (rides.zones_at_reading_time, rides_sql.ZONES_AT_READING_TIME_SQL),
     "daily_zone_counts": (rides.daily_zone_counts, rides_sql.DAILY_ZONE_COUNTS_SQL),
     "rider_zone_summary": (rides.rider_zone_summary, rides_sql.RIDER_ZONE_SUMMARY_SQL),
     "latest_reading_per_device": (rides.latest_reading_per_device, rides_sql.LATEST_READING_PER_DEVICE_SQL),
@@ -36,6 +39,7 @@ PAIRS = {
     "rider_name_variants": (uploads.rider_name_variants, store_sql.RIDER_NAME_VARIANTS_SQL),
     "store_keyed_view": (store.store_keyed_view, store_sql.STORE_KEYED_VIEW_SQL),
     "zone_store_compaction": (store.zone_store_compaction, store_sql.STORE_KEYED_VIEW_SQL),
+    "store_retention": (store.store_retention, store_sql.STORE_RETENTION_SQL),
     "store_rezone_backfill": (store.store_rezone_backfill, store_sql.STORE_REZONE_BACKFILL_SQL),
     "store_stream_reconciliation": (store.store_stream_reconciliation, store_sql.STORE_STREAM_RECONCILIATION_SQL),
     "zone_store_merge": (store.zone_store_merge, store_sql.ZONE_STORE_MERGE_SQL),

@@ -2,16 +2,18 @@
 
 import csv
 import io
+import json
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
-from zonewise.operators import envelopes, readings
+from zonewise.operators import envelopes, publish, readings, registry
 from zonewise.plans import uploads
-from zonewise.sinks.tables import append_rows, read_rows
+from zonewise.sinks.tables import append_rows, read_rows, replace_table
 from zonewise.sources.tables import read_table
 
 BOM = "﻿"
@@ -63,6 +65,51 @@ def test_scan_sensor_csv(spark, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_scan_registry_csv(spark, scale):
+    folder = table_dir(scale)
+    want = Counter(
+        (key, no, *(_bound(names, cells, h) for h in ("Device ID", "Cyclist", "Threshold Speed")))
+        for key, no, names, _, cells, _ in _parse(_files(spark, folder, "registry_lines"))
+    )
+    assert Counter(tuple(r) for r in uploads.scan_registry_csv(spark, folder).collect()) == want
+
+
+def _content(pairs):
+    return frozenset((k.removeprefix(BOM), v) for k, v in pairs if v is not None)
+
+
+@pytest.mark.parametrize("scale", [s for s in SCALES if s != "sf0.1"])
+def test_upload_delivery_check(spark, scale):
+    folder = table_dir(scale)
+    arrived = set()
+    for row in read_table(spark, folder, "stream_records").select("payload").distinct().collect():
+        try:
+            data = json.loads(row.payload)["data"]
+            arrived.add(_content(data.items()))
+        except (ValueError, TypeError, KeyError, AttributeError):
+            pass
+    files = _files(spark, folder, "sensor_lines")
+    sent = {key: [] for key in files}
+    for key, no, _, written, cells, _ in _parse(files):
+        cells = [*cells, *[None] * len(written)][:len(written)]
+        if any(c is not None and re.search(r"\S", c) for c in cells):
+            sent[key].append((no, _content(zip(written, cells)) in arrived))
+    want = {
+        (key, len(rows), len(lost := [no for no, there in rows if not there]), min(lost, default=None))
+        for key, rows in sent.items()
+    }
+    got = uploads.upload_delivery_check(spark, folder).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_a_digest_ignores_order_marks_and_missing_cells(spark):
+    maps = [[("a", "1"), ("b", "2")], [("b", "2"), (BOM + "a", "1"), ("c", None)], [("a", "1"), ("b", "2 ")], [("A", "1"), ("b", "2")]]
+    df = spark.createDataFrame([(dict(m),) for m in maps], "m map<string,string>")
+    first, same, spaces, case = (r[0] for r in df.select(publish.cells_digest(F.col("m"))).collect())
+    assert first == same and len({first, spaces, case}) == 3
+
+
 def _int(text):
     if text is None:
         return None
@@ -203,3 +250,38 @@ def test_sensor_files_to_zones_equals_zoning_the_messages(spark, scale):
     columns = [c for c in got.columns if c != "timestamp"]
     assert Counter(got.select(columns).collect()) == Counter(want.select(columns).collect())
     assert got.where("timestamp is null").count() == 0 and got.count() > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_registry_upsert_and_quarantine(spark, scale):
+    folder = table_dir(scale)
+    lines = read_table(spark, folder, "registry_lines")
+    loaded = {}
+    for r in sorted(registry.loaded_rows(lines).collect(), key=lambda r: (r.file_key, r.line_no)):
+        loaded[r.device_id] = (r.device_id, r.cyclist, r.threshold_speed)
+    table = [tuple(r) for r in read_table(spark, folder, "rider_thresholds").collect()]
+    want = Counter([*loaded.values(), *(r for r in table if r[0] not in loaded)])
+    new = uploads.registry_upsert(spark, folder)
+    assert Counter(tuple(r) for r in new.collect()) == want
+
+    aside = uploads.registry_load_quarantine(spark, folder).collect()
+    kept = {(r.file_key, r.line_no) for r in registry.loaded_rows(lines).collect()}
+    rows = {(key, no) for key, no, *_ in _parse(_files(spark, folder, "registry_lines"))}
+    assert {(r.file_key, r.line_no) for r in aside} == rows - kept and len(aside) == len(rows - kept)
+    bad = {(r.file_key, r.line_no): r.bad_column for r in registry.registry_bad_rows(lines).collect()}
+    assert all(r.reason == bad.get((r.file_key, r.line_no), "rolled back") for r in aside)
+
+
+def test_a_repeated_or_failed_upsert_changes_nothing(spark, scratch_dir):
+    # Made-up riders: device 1 is uploaded twice, device 2 stays listed twice, the newest file is bad.
+    root = os.path.join(scratch_dir, "upserted")
+    table = [(1, "Old", 20), (1, "Older", 21), (2, "Two", 30), (2, "Two", 31)]
+    replace_table(spark.createDataFrame(table, "device_id bigint, cyclist string, threshold_speed int"), root)
+    head = "Device ID,Cyclist,Threshold Speed"
+    files = {"a": [head, "1,First,40", "3,Three,33"], "b": [head, "1,Second,41", "1,Last,42"], "c": [head, "1,Bad,fast"]}
+    lines = spark.createDataFrame(
+        [(k, i + 1, line) for k, v in files.items() for i, line in enumerate(v)], "file_key string, line_no int, line string"
+    )
+    want = [(1, "Last", 42), (2, "Two", 30), (2, "Two", 31), (3, "Three", 33)]
+    for _ in range(2):
+        assert sorted(tuple(r) for r in uploads.upsert_registry(lines, root).collect()) == want

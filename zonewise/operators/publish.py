@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.constants import (
+    BOM,
     ELEVATION_HEADER,
     ID_HEADER,
     POWER_HEADER,
@@ -26,6 +27,7 @@ from zonewise.operators.csv_files import (
     paired_cells,
     parsed_lines,
 )
+from zonewise.operators.envelopes import usable_envelopes
 
 SENSOR_CELLS = {
     "device_id_text": ID_HEADER,
@@ -93,6 +95,38 @@ def sensor_publish(lines: DataFrame, publish_ts: Column | None = None) -> DataFr
     )
 
 
+def cells_digest(data: Column) -> Column:
+    """A digest that is equal for maps of the same names and cells.
+
+    Order doesn't matter, nor does a byte-order mark before a name; a NULL
+    cell is like a missing one.
+    """
+    filled = F.filter(F.map_entries(data), lambda e: e["value"].isNotNull())
+    plain = F.transform(filled, lambda e: F.struct(
+        F.regexp_replace(e["key"], "^" + BOM, "").alias("name"), e["value"].alias("cell")
+    ))
+    return F.unhex(F.sha2(F.to_json(F.array_sort(F.array_distinct(plain))), 256))
+
+
+def delivery_check(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per sensor file: rows published, and how many of them no stream record holds.
+
+    A row has arrived when an envelope holds the same names and cells,
+    whatever its time and key. Only digests meet, each once.
+    """
+    sent = sensor_publish(lines).select("file_key", "line_no", cells_digest(F.col("data")).alias("digest"))
+    envelopes = usable_envelopes(records).select(cells_digest(F.col("_env.data")).alias("digest")).distinct()
+    missing = sent.join(envelopes, "digest", "left_anti").groupBy("file_key").agg(
+        F.count(F.lit(1)).alias("missing"), F.min("line_no").alias("first_missing_line")
+    )
+    published = sent.groupBy("file_key").agg(F.count(F.lit(1)).alias("published"))
+    files = lines.select("file_key").distinct()
+    return files.join(published, "file_key", "left").join(missing, "file_key", "left").select(
+        "file_key", F.coalesce("published", F.lit(0)).cast("bigint").alias("published"),
+        F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"), "first_missing_line",
+    )
+
+
 def stream_records(messages: DataFrame, shards: int = 8) -> DataFrame:
     """Messages as records of a stream: a shard by partition key, and a number of their own."""
     shard = F.pmod(F.xxhash64("partition_key"), F.lit(shards))

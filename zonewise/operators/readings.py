@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from zonewise.constants import MEASURES, RED_ZONE, RIDER_KEY, SAFE_ZONE
 from zonewise.functions.text import lenient_int
@@ -78,6 +79,33 @@ def zone_readings(clean: DataFrame, registry: DataFrame, fill: bool = True) -> D
     return zoned
 
 
+def threshold_periods(edits: DataFrame) -> DataFrame:
+    """Threshold edits with the time until which each is in force (NULL: still).
+
+    Of a device's edits for the same instant the one entered last counts.
+    """
+    row = F.max_by(F.struct("cyclist", "threshold_speed"), "edit_id")
+    kept = edits.groupBy("device_id", "valid_from").agg(row.alias("_edit"))
+    later = F.lead("valid_from").over(Window.partitionBy("device_id").orderBy("valid_from"))
+    return kept.select(
+        F.col("device_id").alias("_edit_id"), "valid_from", later.alias("valid_until"), "_edit.cyclist",
+        "_edit.threshold_speed",
+    )
+
+
+def zone_at_reading_time(readings: DataFrame, edits: DataFrame) -> DataFrame:
+    """Readings labelled against the threshold in force at their own time, then zero-filled.
+
+    Readings before their device's first edit drop out. Each reading meets
+    one period only, so a later edit changes no earlier label.
+    """
+    periods = threshold_periods(edits)
+    at = F.col("timestamp")
+    in_force = (at >= F.col("valid_from")) & (F.col("valid_until").isNull() | (at < F.col("valid_until")))
+    joined = readings.join(periods, (F.col("device_id").cast("bigint") == F.col("_edit_id")) & in_force)
+    return zero_fill(label_zones(joined)).select(*ZONED_COLUMNS)
+
+
 def dedup_records(records: DataFrame) -> DataFrame:
     """One row per (shard_id, seq_no): a re-delivered record counts once."""
     return records.dropDuplicates(list(RECORD_KEY))

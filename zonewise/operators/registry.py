@@ -99,12 +99,42 @@ def registry_load_status(lines: DataFrame) -> DataFrame:
     )
 
 
-def registry_load(lines: DataFrame) -> DataFrame:
-    """Rows of every file that passes validation in full; none of a failing file."""
+def loaded_rows(lines: DataFrame) -> DataFrame:
+    """Typed rows of every file that passes validation in full, with file and line."""
     rows = validated_rows(lines)
     good = registry_load_status(lines).where(F.col("status_code") == LOAD_COMMITTED)
     return rows.join(good.select("file_key"), "file_key", "left_semi").select(
-        "device_id", "cyclist", "threshold_speed"
+        "file_key", "line_no", "device_id", "cyclist", "threshold_speed"
+    )
+
+
+def registry_load(lines: DataFrame) -> DataFrame:
+    """Rows of every file that passes validation in full; none of a failing file."""
+    return loaded_rows(lines).select("device_id", "cyclist", "threshold_speed")
+
+
+def registry_load_quarantine(lines: DataFrame) -> DataFrame:
+    """All data rows of every file that fails, with what is wrong with each.
+
+    A good row in a failed file was 'rolled back' with it.
+    """
+    failed = registry_load_status(lines).where(F.col("status_code") != LOAD_COMMITTED)
+    return validated_rows(lines).join(failed.select("file_key"), "file_key", "left_semi").select(
+        "file_key", "line_no", "line", F.coalesce("bad_column", F.lit("rolled back")).alias("reason")
+    )
+
+
+def registry_upsert(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """The registry after uploads replace the rows of the devices they list.
+
+    A listed device keeps one row: the last line of the last file, by name,
+    that passed validation. All rows of other devices stay as they are.
+    """
+    row = F.max_by(F.struct("cyclist", "threshold_speed"), F.struct("file_key", "line_no"))
+    newest = loaded_rows(lines).groupBy(F.col("device_id").cast("bigint").alias("device_id")).agg(row.alias("_row"))
+    others = table.join(newest, "device_id", "left_anti")
+    return others.select("device_id", "cyclist", "threshold_speed").unionByName(
+        newest.select("device_id", "_row.cyclist", "_row.threshold_speed")
     )
 
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from zonewise.constants import MEASURES, STORE_KEY
+from zonewise.functions.time import MICROS_PER_DAY
 from zonewise.operators.readings import zone_label
 
 ITEM_COLUMNS = (
@@ -124,3 +126,40 @@ def upsert(items: DataFrame, new_rows: DataFrame) -> DataFrame:
     current = items.select(*ITEM_COLUMNS, F.lit(0).alias("_new"))
     incoming = new_rows.select(*ITEM_COLUMNS, F.lit(1).alias("_new"))
     return newest_per_key(current.unionByName(incoming), ("_new",), ITEM_COLUMNS)
+
+
+def deletable_versions(versions: DataFrame) -> DataFrame:
+    """Store versions that a committed compaction has made superfluous, and since when.
+
+    A compaction holds all that had committed before it started. A version may
+    go once such a compaction has committed: ``deletable_since`` is the least
+    ``committed_at`` of the compactions that started after the version's own
+    commit. Versions that never committed stay, since they may still run.
+
+    Seen from the newest event back, that is a running minimum over the
+    compactions' starts. It runs inside each day, and once over one row a day.
+    """
+    done = versions.where(F.col("committed_at").isNotNull())
+    committed = done.select(
+        "version_id", "path", "size_bytes", F.unix_micros("committed_at").alias("at"), F.lit(None).cast("bigint").alias("frees")
+    )
+    # A compaction that starts after its own commit would free itself.
+    starts = done.where((F.col("kind") == "compaction") & (F.col("started_at") <= F.col("committed_at"))).select(
+        F.unix_micros("started_at").alias("at"), F.unix_micros("committed_at").alias("frees")
+    )
+    events = committed.unionByName(starts, allowMissingColumns=True).withColumn(
+        "day", F.floor(F.col("at") / F.lit(MICROS_PER_DAY))
+    )
+    newest_first = Window.partitionBy("day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("day").agg(F.min("frees").alias("frees")).select(
+        "day", F.min("frees").over(
+            Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_later"),
+    )
+    since = F.least(F.col("_today"), F.col("_later"))
+    return (
+        events.withColumn("_today", F.min("frees").over(newest_first))
+        .join(days, "day")
+        .where(F.col("version_id").isNotNull() & since.isNotNull())
+        .select("version_id", "path", "size_bytes", F.timestamp_micros(since).alias("deletable_since"))
+    )

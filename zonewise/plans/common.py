@@ -44,6 +44,10 @@ class Telemetry:
             clean = readings.dedup_records(clean)
         return clean
 
+    def device_readings(self, dedup: bool = True) -> DataFrame:
+        """Clean readings that carry a device and a time, registered or not."""
+        return self.clean(dedup).where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+
     def zoned(self, dedup: bool = False, fill: bool = True,
               registry: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
         reg = self.registry if registry is None else registry

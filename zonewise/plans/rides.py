@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from zonewise.constants import RED_ZONE, RIDER_KEY
 from zonewise.functions import utc_day
-from zonewise.operators import metrics, readings
+from zonewise.operators import metrics, power, readings, repeats
 from zonewise.plans.common import Telemetry
 from zonewise.session import ensure_checkpoint_dir
 
@@ -89,6 +89,22 @@ def top_red_time_riders(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     )
 
 
+def best_power_by_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's best average power over 5 seconds and 1, 5 and 20 minutes."""
+    return power.best_power(Telemetry(spark, folder).device_readings(dedup=False))
+
+
+def republished_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that repeat an earlier stretch of the same device under new timestamps."""
+    return repeats.republished_readings(Telemetry(spark, folder).device_readings())
+
+
+def zones_at_reading_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings labelled against the threshold their rider had at that moment."""
+    t = Telemetry(spark, folder)
+    return readings.zone_at_reading_time(t.device_readings(), t.table("threshold_edits"))
+
+
 def daily_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per rider and UTC day: readings, red readings, first and last time."""
     t = Telemetry(spark, folder)

@@ -187,3 +187,67 @@ FROM (SELECT device_id, cyclist, threshold_speed, listed, min("timestamp") AS ri
              avg(speed_km_per_h)::DOUBLE AS avg_speed, CAST(sum(red_us) AS BIGINT) AS red_micros
       FROM numbered GROUP BY device_id, cyclist, threshold_speed, listed, ride), range(listed)
 """
+
+DEVICE_READINGS_CTES = with_ctes(PARSED_CTE, DECODED_CTE, CLEAN_CTE) + """,
+device_readings AS (
+  SELECT DISTINCT * FROM clean WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL
+)"""
+
+#: Mean power of every window by comparing it with all readings of its device.
+BEST_POWER_SQL = DEVICE_READINGS_CTES + """,
+held AS (
+  SELECT device_id, epoch_us("timestamp") AS us, power_watts AS watts,
+         lead(epoch_us("timestamp")) OVER (PARTITION BY device_id ORDER BY "timestamp", seq_no, shard_id) AS next_us
+  FROM device_readings WHERE power_watts IS NOT NULL
+),
+steps AS (SELECT *, CASE WHEN next_us - us <= 30000000 THEN next_us ELSE us END AS held_until FROM held),
+energies AS (
+  SELECT w.device_id, d.duration_s, w.us,
+         sum(s.watts::HUGEINT * greatest(0, least(s.held_until, w.us + d.duration_s * 1000000) - s.us)) AS energy
+  FROM (SELECT DISTINCT device_id, us FROM steps) w
+  CROSS JOIN (VALUES (5), (60), (300), (1200)) d(duration_s)
+  JOIN steps s ON s.device_id = w.device_id AND s.us >= w.us AND s.us <= w.us + d.duration_s * 1000000
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, duration_s ORDER BY energy DESC, us) AS place FROM energies
+)
+SELECT device_id, duration_s, energy::DOUBLE / (duration_s * 1000000) AS best_watts,
+       make_timestamptz(us) AS start_ts
+FROM ranked WHERE place = 1
+"""
+
+#: Every stretch of five readings compared with all earlier ones of its device.
+REPUBLISHED_READINGS_SQL = DEVICE_READINGS_CTES + """,
+placed AS (
+  SELECT *, row_number() OVER w AS pos,
+         [{'s': speed_km_per_h, 'p': power_watts, 'e': elevation_m}] AS m
+  FROM device_readings WINDOW w AS (PARTITION BY device_id ORDER BY "timestamp", seq_no, shard_id)
+),
+stretches AS (
+  SELECT device_id, pos, m || lead(m, 1) OVER w || lead(m, 2) OVER w || lead(m, 3) OVER w || lead(m, 4) OVER w AS content
+  FROM placed WINDOW w AS (PARTITION BY device_id ORDER BY pos)
+),
+moving AS (
+  SELECT device_id, pos, content::VARCHAR AS content FROM stretches
+  WHERE len(content) = 5 AND len(list_distinct(list_transform(content, lambda x: x::VARCHAR))) > 1
+),
+again AS (
+  SELECT DISTINCT b.device_id, b.pos FROM moving a JOIN moving b
+  ON a.device_id = b.device_id AND a.content = b.content AND a.pos + 5 <= b.pos
+)
+SELECT shard_id, seq_no, "timestamp", device_id FROM placed p
+WHERE EXISTS (SELECT 1 FROM again a WHERE a.device_id = p.device_id AND p.pos BETWEEN a.pos AND a.pos + 4)
+"""
+
+ZONES_AT_READING_TIME_SQL = DEVICE_READINGS_CTES + """,
+in_force AS (
+  SELECT r.*, e.cyclist, e.threshold_speed,
+         row_number() OVER (PARTITION BY r.shard_id, r.seq_no ORDER BY e.valid_from DESC, e.edit_id DESC) AS place
+  FROM device_readings r JOIN threshold_edits e ON e.device_id = r.device_id AND e.valid_from <= r."timestamp"
+)
+SELECT shard_id, seq_no, "timestamp", device_id, coalesce(speed_km_per_h, 0) AS speed_km_per_h,
+       coalesce(power_watts, 0) AS power_watts, coalesce(elevation_m, 0) AS elevation_m, cyclist, threshold_speed,
+       CASE WHEN speed_km_per_h > threshold_speed THEN 'Red zone' ELSE 'Safe zone' END AS zone
+FROM in_force WHERE place = 1
+"""

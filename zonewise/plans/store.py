@@ -40,6 +40,11 @@ def zone_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
         run_dir(spark, "zone_store_compaction"), "store"))
 
 
+def store_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Store versions a retention job may delete, and since when."""
+    return store.deletable_versions(Telemetry(spark, folder).table("store_versions"))
+
+
 def store_documents_export(spark: SparkSession, folder: str) -> DataFrame:
     """Current store items as one JSON document each, also written as text files."""
     documents = store.document_json(store_keyed_view(spark, folder))

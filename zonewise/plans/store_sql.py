@@ -116,3 +116,12 @@ WITH named AS (
 SELECT name_key, count(DISTINCT cyclist) AS spellings, count(DISTINCT device_id) AS devices
 FROM named GROUP BY name_key HAVING count(DISTINCT cyclist) >= 2
 """
+
+#: Every version compared with every compaction.
+STORE_RETENTION_SQL = """
+SELECT v.version_id, v.path, v.size_bytes, min(c.committed_at) AS deletable_since
+FROM store_versions v JOIN store_versions c
+  ON c.kind = 'compaction' AND c.committed_at IS NOT NULL AND c.version_id <> v.version_id
+ AND c.started_at > v.committed_at
+GROUP BY ALL
+"""

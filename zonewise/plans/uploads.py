@@ -11,7 +11,7 @@ from zonewise.operators import publish, registry
 from zonewise.plans.common import Telemetry
 from zonewise.plans.streams import consume
 from zonewise.session import run_dir, ship_package
-from zonewise.sinks.tables import append_rows
+from zonewise.sinks.tables import append_rows, read_current, replace_table
 from zonewise.streaming.batches import read_batches
 from zonewise.streaming.sources import parquet_stream
 
@@ -49,6 +49,31 @@ def registry_load(spark: SparkSession, folder: str) -> DataFrame:
     return append_rows(loaded, os.path.join(run_dir(spark, "registry_load"), "registry"))
 
 
+def registry_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that failed registry loads set aside, written to a quarantine table."""
+    rows = registry.registry_load_quarantine(Telemetry(spark, folder).table("registry_lines"))
+    return append_rows(rows, os.path.join(run_dir(spark, "registry_load_quarantine"), "quarantine"))
+
+
+def upsert_registry(lines: DataFrame, root: str) -> DataFrame:
+    """Merge uploaded files into the registry table at ``root`` and return the new table.
+
+    The new version counts once its write has committed, so a failed run
+    changes nothing, and a repeated one writes the same rows.
+    """
+    spark = lines.sparkSession
+    replace_table(registry.registry_upsert(lines, read_current(spark, root)), root)
+    return read_current(spark, root)
+
+
+def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The rider registry after uploaded files replaced the rows of the devices they list."""
+    t = Telemetry(spark, folder)
+    root = os.path.join(run_dir(spark, "registry_upsert"), "registry")
+    replace_table(t.registry, root)
+    return upsert_registry(t.table("registry_lines"), root)
+
+
 def registry_reload_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Device-by-device comparison of the uploaded registry with the current table."""
     t = Telemetry(spark, folder)
@@ -91,6 +116,12 @@ def sensor_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return publish.sensor_file_report(Telemetry(spark, folder).table("sensor_lines"))
 
 
+def upload_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor file, which of its rows never reached the event stream."""
+    t = Telemetry(spark, folder)
+    return publish.delivery_check(t.table("sensor_lines"), t.records)
+
+
 def sensor_files_to_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the sensor files to a stream, consume it, and trace each stored row to its line.
 

@@ -28,6 +28,14 @@ TABLE_SCHEMAS = {
         "commit_id bigint, consumer string, shard_id string, seq_no bigint, "
         "committed_at timestamp"
     ),
+    "store_versions": (
+        "version_id bigint, kind string, path string, started_at timestamp, "
+        "committed_at timestamp, size_bytes bigint"
+    ),
+    "upload_pieces": "file_key string, piece_no int, text string",
+    "threshold_edits": (
+        "edit_id bigint, device_id bigint, cyclist string, threshold_speed int, valid_from timestamp"
+    ),
 }
 
 
