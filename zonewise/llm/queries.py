@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import chat, decontamination, licenses, line_dedup, near_duplicates, packing, pseudonyms, quality, toxicity, warc
+from zonewise.llm import chat, decontamination, licenses, line_dedup, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, warc
 from zonewise.session import run_dir
 from zonewise.sources.tables import read_table
 
@@ -101,3 +101,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates; the first of each group is kept."""
     found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of near-equal size, read back from their files."""
+    path = run_dir(spark, "shards")
+    sharding.write_shards(read_table(spark, folder, "documents"), path, 40)
+    return sharding.read_shards(spark, path, "doc_id long, text string, size long").select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
