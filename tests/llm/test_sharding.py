@@ -31,7 +31,8 @@ def test_documents_fill_shards_of_equal_size(spark, small_dir):
 def _placed(spark, docs, path, shards):
     sharding.write_shards(docs, path, shards)
     rows = sharding.read_shards(spark, path, "doc_id long, text string, size long")
-    return rows.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary"))).collect()
+    rows = rows.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return sharding.number_slots(rows).collect()
 
 
 def test_copies_and_odd_texts(spark, odd_docs, empty_docs, tmp_path):

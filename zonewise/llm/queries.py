@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import chat, decontamination, licenses, line_dedup, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, warc
+from zonewise.llm import chat, decontamination, hard_negatives, licenses, line_dedup, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, warc
 from zonewise.session import run_dir
 from zonewise.sources.tables import read_table
 
@@ -107,12 +107,18 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 40 shards of near-equal size, read back from their files."""
     path = run_dir(spark, "shards")
     sharding.write_shards(read_table(spark, folder, "documents"), path, 40)
-    return sharding.read_shards(spark, path, "doc_id long, text string, size long").select(
-        "doc_id",
-        "size",
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    rows = sharding.read_shards(spark, path, "doc_id long, text string, size long").withColumn(
+        "text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    )
+    return sharding.number_slots(rows.drop("text")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with the labels of every seventh moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0).select(
+        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )

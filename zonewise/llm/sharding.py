@@ -101,13 +101,18 @@ def write_shards(docs: DataFrame, path: str, shards: int = 40) -> None:
 
 
 def read_shards(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Documents of ``write_shards`` with their ``slot``, the place in the shard from 0 on.
+    """The columns in ``schema`` of documents that ``write_shards`` wrote, with ``sort_key`` and ``shard``."""
+    columns = f"{schema}, sort_key long, shard int"
+    return spark.read.schema(columns).parquet(path) if _written(spark, path) else spark.createDataFrame([], columns)
+
 
-    ``schema`` names the columns wanted. A shard is numbered in ranges of keys
-    that hold about as many documents each, so that no task sees a whole shard.
+def number_slots(rows: DataFrame) -> DataFrame:
+    """Add ``slot``, each document's place in its shard from 0 on, in the order of the files.
+
+    A shard is numbered in ranges of keys that hold about as many documents
+    each, so that no task sees a whole shard. Leave out columns such as the text
+    first: all of ``rows`` is sorted.
     """
-    columns = f"{schema}, sort_key long, shard int"
-    rows = spark.read.schema(columns).parquet(path) if _written(spark, path) else spark.createDataFrame([], columns)
     bits = int(rows.count() // 100_000).bit_length()
     rows = rows.withColumn("_range", F.shiftright("sort_key", KEY_BITS - bits))
     inside = Window.partitionBy("shard", "_range").orderBy("sort_key")
