@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import chat, decontamination, hard_negatives, licenses, line_dedup, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, warc
+from zonewise.llm import alignment, chat, decontamination, hard_negatives, licenses, line_dedup, near_duplicates, packing, pseudonyms, quality, sharding, toxicity, warc
 from zonewise.session import run_dir
 from zonewise.sources.tables import read_table
 
@@ -122,3 +122,13 @@ def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
     return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens under a byte-level and a piece tokenizer, aligned by bytes."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(
+        read_table(spark, folder, "documents"),
+        os.path.join(tokenizers, "byte_bpe_50k.json"),
+        os.path.join(tokenizers, "piece_bpe_32k.model"),
+    )
