@@ -58,14 +58,14 @@ def test_every_document_is_aligned(spark, small_dir):
     assert Counter(tuple(r) for r in queries.aligned_tokenizers(spark, small_dir).collect()) == brute_force(docs)
 
 
-@pytest.mark.parametrize("pairs", [50, 10**6])
-def test_odd_texts_in_blocks_of_any_size(spark, odd_docs, empty_docs, pairs):
+@pytest.mark.parametrize("chars", [50, 10**7])
+def test_odd_texts_in_blocks_of_any_size(spark, odd_docs, empty_docs, chars):
     # Made-up texts that are hard on tokenizers.
     texts = ["<|endoftext|> </s> <0x0A> <unk>", "a▁b", "  two  blanks  ", "\n\n \tx\r\n y z \x1c q", "日本語\U0001f600\U0001f469‍\U0001f680 é",
              "a" * 5000, "it's 12,345.67% don't", " ", "\x00\x01 b", "x　 y\x85z \r", "नमस्ते دنيا"]
     odd = odd_docs.select("doc_id", "text", "lang").unionByName(
         spark.createDataFrame([(i if i % 3 else None, t, "en") for i, t in enumerate(texts, 200)], "doc_id long, text string, lang string")
     ).withColumnRenamed("lang", "block")
-    found = alignment.align_tokenizers(odd, *FILES, pairs).collect()
+    found = alignment.align_tokenizers(odd, *FILES, chars).collect()
     assert Counter(tuple(r) for r in found) == brute_force([tuple(r)[:2] for r in odd.collect()])
     assert alignment.align_tokenizers(empty_docs, *FILES).count() == 0

@@ -8,8 +8,9 @@ token of a group is linked with all those of the other side.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,12 +23,18 @@ from pyspark.sql.window import Window
 
 from zonewise.session import run_dir, ship_package
 
-#: Pairs of ids, one a document, after which a worker closes a block of documents.
-BLOCK_PAIRS = 2_000_000
-#: Stretches of text that a worker remembers, and the longest of them.
-CACHED, CACHED_LENGTH = 300_000, 60
+#: Characters of text in one block of documents, which a worker aligns together.
+BLOCK_CHARS = 16_000_000
+#: Characters given to a tokenizer at once.
+CHUNK_CHARS = 50_000
 #: An id pair is one number: the first id times this, plus the second.
 PAIR = 2**20
+#: Links of a group that are written out one by one; longer groups are counted by their ids.
+LISTED_LINKS = 1000
+#: How the byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Neither tokenizer joins a blank or line feed to a character before it, so texts can be cut there.
+STRETCH = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 
 ALIGNED = (
     "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -36,13 +43,21 @@ ALIGNED = (
 SUMMED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-class Aligned(NamedTuple):
-    """Alignment of one stretch of text; ``groups`` is None if its bytes don't come back."""
+class Stretches(NamedTuple):
+    """Alignments of distinct stretches of text, in the order given.
 
-    sizes: tuple[int, int, int, int]
-    groups: str | None
+    ``sizes`` has a row for each: tokens of either side, groups, links. The links
+    of stretch i are ``pairs[at[i]:at[i + 1]]``, which point into ``codes``, and
+    each stands for ``times`` links.
+    """
+
+    lost: np.ndarray
+    sizes: np.ndarray
+    groups: list[str]
     codes: np.ndarray
+    pairs: np.ndarray
     times: np.ndarray
+    at: np.ndarray
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,81 +71,143 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def group_tokens(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """The ids of both sides between neighbouring byte offsets at which both end a token."""
-    def ends(ids: list[int], token_bytes: list[bytes]) -> dict[int, int]:
-        at, found = 0, {}
-        for i, token in enumerate(ids, 1):
-            at += len(token_bytes[token])
-            found[at] = i
-        return found
+def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int], list[int]]:
+    """Byte offsets at which tokens of both sides end, and how many tokens of each lie before them."""
+    def indexed(sizes: np.ndarray) -> dict[int, int]:
+        return dict(zip(np.cumsum(sizes).tolist(), range(1, len(sizes) + 1), strict=True))
 
-    a_ends, b_ends = ends(a, a_bytes), ends(b, b_bytes)
-    groups, i, j = [], 0, 0
-    for at in sorted(a_ends.keys() & b_ends.keys()):
-        groups.append((a[i : a_ends[at]], b[j : b_ends[at]]))
-        i, j = a_ends[at], b_ends[at]
-    return groups
+    a_ends, b_ends = indexed(a), indexed(b)
+    common = sorted(a_ends.keys() & b_ends.keys())
+    return common, list(map(a_ends.__getitem__, common)), list(map(b_ends.__getitem__, common))
 
 
-class Aligner(dict):
-    """Alignments of texts, stretch by stretch: this maps stretches to their alignment.
+def expanded(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    Neither tokenizer joins a blank or line feed to a character before it, so
-    texts can be cut there, and the words that repeat are aligned once.
-    """
 
-    STRETCH = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
+class Aligner:
+    """Both tokenizers, with the bytes of each token."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        super().__init__()
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True
+        letters, definition = byte_letters(), json.loads(byte_level)
+        special = {token["id"] for token in definition["added_tokens"]}
+        # Ids number the merges in their order, and so are ranks.
+        ranks = {bytes(letters[c] for c in t): i for t, i in definition["model"]["vocab"].items() if i not in special}
+        self.first = Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_proto=pieces)
-        letters, n = byte_letters(), self.first.get_vocab_size()
-        self.first_bytes = [bytes(letters.get(c, 0) for c in self.first.id_to_token(i)) for i in range(n)]
         self.second_bytes = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))
         ]
+        self.first_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.first_sizes[list(ranks.values())] = list(map(len, ranks))
+        self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        self.names = list(map(str, range(max(len(self.first_sizes), len(self.second_sizes)))))
 
-    def __missing__(self, stretch: str) -> Aligned:
-        a = self.first.encode(stretch, add_special_tokens=False).ids
+    def second_ids(self, text: str) -> list[int]:
+        """Ids of a text that starts with a blank or line feed."""
         # A letter in front takes the blank that this tokenizer adds, as one token.
-        b = self.second.encode("a" + stretch)[1:]
-        whole = stretch.encode()
-        if b"".join(map(self.first_bytes.__getitem__, a)) != whole or b"".join(map(self.second_bytes.__getitem__, b)) != whole:
-            found = Aligned((0, 0, 0, 0), None, np.zeros(0, np.int64), np.zeros(0, np.int64))
-        else:
-            groups, links = group_tokens(a, b, self.first_bytes, self.second_bytes), Counter()
-            for left, right in groups:
-                # Ids repeat in long groups, so each pair of ids is made once.
-                right_times = Counter(right)
-                for i, n in Counter(left).items():
-                    for j, m in right_times.items():
-                        links[i * PAIR + j] += n * m
-            text = ";".join(f"{','.join(map(str, left))}|{','.join(map(str, right))}" for left, right in groups)
-            codes, times = np.array([*links], np.int64), np.array([*links.values()], np.int64)
-            found = Aligned((len(a), len(b), len(groups), int(times.sum())), text, codes, times)
-        if len(stretch) <= CACHED_LENGTH:
-            if len(self) >= CACHED:
-                self.clear()
-            self[stretch] = found
-        return found
-
-    def align(self, text: str | None) -> Aligned:
-        """The alignment of a blank and ``text``; nothing if bytes get lost on either side."""
-        parts = [self[s] for s in self.STRETCH.findall(" " + text)] if text else []
-        if not parts or any(part.groups is None for part in parts):
-            return Aligned((0, 0, 0, 0), None, np.zeros(0, np.int64), np.zeros(0, np.int64))
-        codes, place = np.unique(np.concatenate([part.codes for part in parts]), return_inverse=True)
-        times = np.zeros(len(codes), np.int64)
-        np.add.at(times, place, np.concatenate([part.times for part in parts]))
-        sizes = tuple(map(sum, zip(*(part.sizes for part in parts), strict=True)))
-        return Aligned(sizes, ";".join([part.groups for part in parts]), codes, times)
+        return self.second.encode("a" + text)[1:]
+
+    def whole_ids(self, stretches: list[str]) -> tuple[list[int], list[int]]:
+        """(ids by the second tokenizer, places of stretches that it does not give back byte for byte).
+
+        The first one always does. The ids leave lost stretches out, and halves
+        are searched only where something is lost.
+        """
+        text = "".join(stretches)
+        ids = self.second_ids(text)
+        if b"".join(map(self.second_bytes.__getitem__, ids)) == text.encode():
+            return ids, []
+        if len(stretches) == 1:
+            return [], [0]
+        half = len(stretches) // 2
+        (left, left_lost), (right, right_lost) = self.whole_ids(stretches[:half]), self.whole_ids(stretches[half:])
+        return left + right, [*left_lost, *(half + i for i in right_lost)]
+
+    def align(self, stretches: list[str]) -> Stretches:
+        """Align distinct stretches, joined to longer texts for the tokenizers."""
+        n, sizes = len(stretches), np.array([len(s.encode()) for s in stretches], np.int64)
+        lost = np.zeros(n, bool)
+        # White space at a text's end would run into the next stretch, so it ends its chunk.
+        loose = np.array([False, *(s[-1:].isspace() for s in stretches)])[:n]
+        chunk = (np.cumsum(sizes) - sizes) // CHUNK_CHARS + np.cumsum(loose)
+        starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
+        ids, bounds, owners, tokens = ([], []), ([], []), [], [0, 0]
+        for start, end in zip(starts, [*starts[1:], n], strict=True):
+            b_ids, missing = self.whole_ids(stretches[start:end])
+            lost[[start + i for i in missing]] = True
+            kept = start + np.flatnonzero(~lost[start:end])
+            if not len(kept):
+                continue
+            text = "".join([stretches[i] for i in kept])
+            a, b = np.array(self.first.encode_ordinary(text)), np.array(b_ids)
+            common, *places = common_ends(self.first_sizes[a], self.second_sizes[b])
+            # Every stretch ends where tokens of both sides end.
+            owners.append(kept[np.searchsorted(np.cumsum(sizes[kept]), common)])
+            for side, (new, place) in enumerate(zip((a, b), places, strict=True)):
+                ids[side].append(new)
+                bounds[side].append(np.array(place) + tokens[side])
+                tokens[side] += len(new)
+        nothing = [np.zeros(0, np.int64)]
+        a, b = (np.concatenate(nothing + side) for side in ids)
+        a_ends, b_ends = (np.concatenate([[0], *side]).astype(np.int64) for side in bounds)
+        owner = np.concatenate(nothing + owners)
+        return self._linked(n, lost, owner, (a, a_ends), (b, b_ends))
+
+    def _linked(self, n: int, lost: np.ndarray, owner: np.ndarray, first: tuple, second: tuple) -> Stretches:
+        """Slice both id lists into groups and link the ids within each."""
+        (a, a_ends), (b, b_ends) = first, second
+        in_a, in_b = np.diff(a_ends), np.diff(b_ends)
+        links = in_a * in_b
+        few = links <= LISTED_LINKS
+        # Each first id of a group, with all second ones.
+        each = np.repeat(in_b * few, in_a)
+        codes = [np.repeat(a, each) * PAIR + b[expanded(np.repeat(b_ends[:-1], in_a), each)]]
+        owners, times = [np.repeat(owner, links * few)], [np.ones(len(codes[0]), np.int64)]
+        for g in np.flatnonzero(~few):
+            x, x_times = np.unique(a[a_ends[g] : a_ends[g + 1]], return_counts=True)
+            y, y_times = np.unique(b[b_ends[g] : b_ends[g + 1]], return_counts=True)
+            codes.append((x[:, None] * PAIR + y).ravel())
+            times.append((x_times[:, None] * y_times).ravel())
+            owners.append(np.full(len(x) * len(y), owner[g]))
+        codes, owners, times = map(np.concatenate, (codes, owners, times))
+        order = np.argsort(owners, kind="stable")
+        codes, pairs = np.unique(codes[order], return_inverse=True)
+
+        a_names, b_names = ([self.names[i] for i in side.tolist()] for side in (a, b))
+        i, j = a_ends.tolist(), b_ends.tolist()
+        groups = [
+            f"{','.join(a_names[p:q])}|{','.join(b_names[r:s])}" for p, q, r, s in zip(i, i[1:], j, j[1:], strict=False)
+        ]
+        ends = np.searchsorted(owner, np.arange(n + 1)).tolist()
+        texts = [";".join(groups[p:q]) for p, q in zip(ends, ends[1:], strict=False)]
+        counted = [np.bincount(owner, weights=w, minlength=n).astype(np.int64) for w in (in_a, in_b, None, links)]
+        at = np.searchsorted(owners[order], np.arange(n + 1))
+        return Stretches(lost, np.stack(counted, 1), texts, codes, pairs, times[order], at)
+
+
+def _digested(aligner: Aligner, texts: list[str | None]) -> tuple[list[tuple], np.ndarray]:
+    """Per text its sizes, digest, id pairs and how often each is linked; and the codes of the pairs."""
+    known: defaultdict[str, int] = defaultdict()
+    known.default_factory = known.__len__
+    numbered = [np.fromiter(map(known.__getitem__, STRETCH.findall(" " + t)), np.int64) if t else np.zeros(0, np.int64) for t in texts]
+    found, out = aligner.align(list(known)), []
+    for stretches in numbered:
+        if found.lost[stretches].any():
+            stretches = stretches[:0]
+        starts, ends = found.at[stretches], found.at[stretches + 1]
+        links = expanded(starts, ends - starts)
+        pairs, place = np.unique(found.pairs[links], return_inverse=True)
+        times = np.bincount(place, weights=found.times[links], minlength=len(pairs)).astype(np.int64)
+        groups = ";".join(map(found.groups.__getitem__, stretches.tolist()))
+        digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+        out.append((found.sizes[stretches].sum(0).tolist(), digest, pairs, times))
+    return out, found.codes
 
 
 def _lists(values: np.ndarray, sizes: list[int], kind: pa.DataType, after: int) -> pa.Array:
@@ -140,16 +217,18 @@ def _lists(values: np.ndarray, sizes: list[int], kind: pa.DataType, after: int)
     return pa.concat_arrays([lists.slice(0, len(sizes)), pa.nulls(after, lists.type)])
 
 
-def _block(number: int, ids: list[int | None], found: list[tuple]) -> pa.RecordBatch:
+def _block(number: int, ids: list[int | None], aligner: Aligner, texts: list[str | None]) -> pa.RecordBatch:
     """A row for each document, and a last one with the block's id pairs and how many documents hold each."""
-    sizes, digests, codes, times = zip(*found, strict=True)
-    each = [len(c) for c in codes]
-    pairs, place, holders = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
-    directory = [pa.concat_arrays([pa.nulls(len(ids), pa.list_(pa.int64())), pa.array([v], pa.list_(pa.int64()))]) for v in (pairs, holders)]
+    found, codes = _digested(aligner, texts)
+    sizes, digests, pairs, times = zip(*found, strict=True)
+    each = [len(p) for p in pairs]
+    pairs = np.concatenate(pairs)
+    holders = np.bincount(pairs, minlength=len(codes))
+    directory = [pa.concat_arrays([pa.nulls(len(ids), pa.list_(pa.int64())), pa.array([v], pa.list_(pa.int64()))]) for v in (codes, holders)]
     columns = [
         pa.array([number] * (len(ids) + 1), pa.int64()), pa.array([*ids, None], pa.int64()),
         *(pa.array([*column, None], pa.int64()) for column in zip(*sizes, strict=True)), pa.array([*digests, None], pa.string()),
-        _lists(place, each, pa.int32(), 1), _lists(np.concatenate(times), each, pa.int64(), 1), *directory,
+        _lists(pairs, each, pa.int32(), 1), _lists(np.concatenate(times), each, pa.int64(), 1), *directory,
     ]
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in ALIGNED.split(", ")])
 
@@ -157,26 +236,24 @@ def _block(number: int, ids: list[int | None], found: list[tuple]) -> pa.RecordB
 _aligners: dict[str, Aligner] = {}
 
 
-def _aligned(definitions, block_pairs: int):
+def _aligned(definitions, block_chars: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_level, pieces = definitions.value
-        # One for the life of the worker, whose later tasks find its words known.
+        # Loading both takes a while, so a worker keeps them for its later tasks.
         name = hashlib.sha256(byte_level.encode() + pieces).hexdigest()
         aligner = _aligners.setdefault(name, None) or Aligner(byte_level, pieces)
         _aligners[name] = aligner
-        number, ids, found, held = TaskContext.get().partitionId() << 32, [], [], 0
+        number, ids, texts, held = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                sizes, groups, codes, times = aligner.align(text.as_py())
-                digest = "" if groups is None else hashlib.sha256(groups.encode()).hexdigest()
                 ids.append(doc_id)
-                found.append((sizes, digest, codes, times))
-                held += len(codes)
-                if held >= block_pairs:
-                    yield _block(number, ids, found)
-                    number, ids, found, held = number + 1, [], [], 0
+                texts.append(text.as_py())
+                held += len(texts[-1] or "")
+                if held >= block_chars:
+                    yield _block(number, ids, aligner, texts)
+                    number, ids, texts, held = number + 1, [], [], 0
         if ids:
-            yield _block(number, ids, found)
+            yield _block(number, ids, aligner, texts)
 
     return align
 
@@ -199,7 +276,7 @@ def _summed(docs: pa.Table, counts: pa.Table) -> pa.Table:
 
 
 def align_tokenizers(
-    docs: DataFrame, byte_level_file: str, pieces_file: str, block_pairs: int = BLOCK_PAIRS
+    docs: DataFrame, byte_level_file: str, pieces_file: str, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """Align the tokens of every document under two tokenizers, and weigh the links.
 
@@ -212,8 +289,8 @@ def align_tokenizers(
     repeated ones too; other columns are ignored.
 
     1. Documents are tokenised and aligned once. Each worker keeps them in blocks
-       that hold a bounded number of id pairs, with one list of the pairs and of
-       how many of the block's documents hold them.
+       of bounded length, aligns the words that repeat in a block once, and adds one
+       list of the block's id pairs and of how many of its documents hold them.
     2. Only these lists are counted over the corpus, and the counts return to them.
     3. Each block looks its documents' pairs up in its own list.
     """
@@ -223,7 +300,7 @@ def align_tokenizers(
         definitions = spark.sparkContext.broadcast((byte_level.read(), pieces.read()))
     path = run_dir(spark, "alignment")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts.mapInArrow(_aligned(definitions, block_pairs), ALIGNED).write.parquet(path)
+    texts.mapInArrow(_aligned(definitions, block_chars), ALIGNED).write.option("compression", "zstd").parquet(path)
     # Read once for each use, which keeps their columns apart.
     blocks, documents = (spark.read.schema(ALIGNED).parquet(path) for _ in range(2))
 
