@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from zonewise.session import run_dir, ship_package
 
 #: Characters of text in one block of documents, which a worker aligns together.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 #: Characters given to a tokenizer at once.
 CHUNK_CHARS = 50_000
 #: An id pair is one number: the first id times this, plus the second.
