@@ -93,3 +93,13 @@ def test_every_capacity_holds():
     bins = packing.best_fit(lengths, capacity)
     for of, most in ((lengths, 100), (np.ones_like(lengths), 3), (lengths**2, 10_000)):
         assert np.bincount(bins, of).max() <= most
+
+
+def test_punctuation_after_every_letter():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    letters = [chr(i) for i in range(0x110000) if chr(i).isalpha() and not 0x3400 <= i < 0xAC00 and i < 0x17000]
+    texts = [f"x{letter}. b" for letter in letters] + ["TÜRKİYE CUMHURİYETİ. Bu"]
+    want = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, w in zip(texts, want, strict=True) if np.frombuffer(words.ids(t), "<u4").tolist() != w.ids]
+    assert not wrong

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -49,6 +51,17 @@ class _Letters(dict):
         return self[code]
 
 
+def closing_punctuation() -> re.Pattern[str]:
+    """ASCII punctuation between a letter and white space.
+
+    The tokenizer parts it from the letter, unless the letter's normal form ends
+    in a mark, as that of a capital I with a dot does: then both go together.
+    """
+    letters = filter(str.isalpha, map(chr, range(0x80, sys.maxunicode + 1)))
+    marked = "".join(c for c in letters if not unicodedata.normalize("NFC", c).lower()[-1].isalpha())
+    return re.compile(rf"([!-/:-@\[-`{{-~](?<=[^\W\d_{marked}].)[!-/:-@\[-`{{-~]*)(?=[ \n])")
+
+
 class WordTokenizer(dict):
     """Ids of texts by a tokenizer that never joins text across white space.
 
@@ -57,9 +70,6 @@ class WordTokenizer(dict):
     all other white space itself.
     """
 
-    #: The tokenizer always parts a letter from punctuation that ends the word.
-    STOPS = re.compile(r"([!-/:-@\[-`{-~](?<=[^\W\d_].)[!-/:-@\[-`{-~]*)(?=[ \n])")
-
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -67,6 +77,7 @@ class WordTokenizer(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.stops = closing_punctuation()
         self.letters = _Letters(self.tokenizer.pre_tokenizer)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
@@ -87,7 +98,7 @@ class WordTokenizer(dict):
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         if not any(token in text for token in self.special):  # these end in punctuation of their own
-            text = self.STOPS.sub(r" \1", text)
+            text = self.stops.sub(r" \1", text)
         words = text.replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, words))
 
