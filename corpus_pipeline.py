@@ -29,9 +29,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.apply_quality_rules(docs).where("kept").select(docs.columns)
 
 
+#: Documents that keep a smaller share of their text than this were copies of others.
+LEAST_OWN_TEXT = 0.1
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep lines that several documents share in one of them only."""
-    return _like(docs, line_dedup.dedup_lines(docs))
+    """Keep lines that several documents share in one of them only.
+
+    A near copy shares almost all its lines. The scraps left of it resemble
+    nothing, so no later stage would find them; they go here.
+    """
+    deduped = line_dedup.dedup_lines(docs.withColumn("_length_before", F.length("text")))
+    left = F.coalesce(F.length("text"), F.lit(0))
+    return _like(docs, deduped.where(left >= LEAST_OWN_TEXT * F.coalesce("_length_before", F.lit(0))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
