@@ -110,3 +110,23 @@ def test_pipeline_stages(spark, small_dir):
         docs = after
     placed = corpus_pipeline.run(spark, small_dir)
     assert placed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_keeps_one_of_each_group_and_no_scraps(spark, small_dir):
+    # Made-up documents in groups of four: a text, an exact copy and two near copies.
+    rng = random.Random(3)
+    rows = []
+    for group in range(12):
+        words = [f"w{rng.randrange(5000)}" for _ in range(240)]
+        # Texts of one line are left to the near duplicates, those of many to the shared lines.
+        width = 240 if group % 2 else 12
+        for copy in range(4):
+            changed = [f"new{copy}" if copy > 1 and i == 50 * copy else w for i, w in enumerate(words)]
+            text = "\n".join(" ".join(changed[i : i + width]) for i in range(0, 240, width))
+            rows.append((4 * group + copy, text, "en", "src", len(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, small_dir).checkpoint()
+    kept = {r.doc_id: len(r.text) for r in docs.collect()}
+    assert sorted(kept) == list(range(0, 48, 4))
+    assert all(size == rows[i][4] for i, size in kept.items())
