@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.operators import publish, registry
+from zonewise.operators import publish, registry, whole_files
 from zonewise.plans.common import Telemetry
 from zonewise.plans.streams import consume
 from zonewise.session import run_dir, ship_package
@@ -26,6 +26,12 @@ def scan_registry_csv(spark: SparkSession, folder: str) -> DataFrame:
     return registry.scan_registry_csv(Telemetry(spark, folder).table("registry_lines"))
 
 
+def scan_whole_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole uploaded files, whose quoted cells may span lines, as one row per data row."""
+    ship_package(spark)
+    return whole_files.scan_whole_files(Telemetry(spark, folder).table("upload_pieces"))
+
+
 def registry_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Registry data rows that fail validation, with the first bad column.
 
