@@ -30,6 +30,7 @@ PAIRS = {
     "rider_red_share_by_day": (rides.rider_red_share_by_day, rides_sql.RIDER_RED_SHARE_BY_DAY_SQL),
     "rider_rides": (rides.rider_rides, rides_sql.RIDER_RIDES_SQL),
     "best_power_by_duration": (rides.best_power_by_duration, rides_sql.BEST_POWER_SQL),
+    "daily_ride_totals": (rides.daily_ride_totals, rides_sql.DAILY_RIDE_TOTALS_SQL),
     "republished_readings": (rides.republished_readings, rides_sql.REPUBLISHED_READINGS_SQL),
     "zones_at_reading_time": (rides.zones_at_reading_time, rides_sql.ZONES_AT_READING_TIME_SQL),
     "daily_zone_counts": (rides.daily_zone_counts, rides_sql.DAILY_ZONE_COUNTS_SQL),

@@ -8,9 +8,9 @@ from pyspark.sql.window import Window
 
 from zonewise.constants import RED_ZONE, RIDER_KEY
 from zonewise.functions import utc_day
-from zonewise.operators import metrics, power, readings, repeats
+from zonewise.operators import metrics, power, readings, repeats, training
 from zonewise.plans.common import Telemetry
-from zonewise.session import ensure_checkpoint_dir
+from zonewise.session import ensure_checkpoint_dir, ship_package
 
 
 def _enriched_by_rider(t: Telemetry) -> DataFrame:
@@ -99,6 +99,17 @@ def republished_readings(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.republished_readings(Telemetry(spark, folder).device_readings())
 
 
+def climbs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every climb each device recorded, with its gain and average power."""
+    ship_package(spark)
+    return training.climbs(Telemetry(spark, folder).device_readings())
+
+
+def daily_ride_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, climbing, work and riding time per device and UTC day."""
+    return training.daily_totals(Telemetry(spark, folder).device_readings())
+
+
 def zones_at_reading_time(spark: SparkSession, folder: str) -> DataFrame:
     """Readings labelled against the threshold their rider had at that moment."""
     t = Telemetry(spark, folder)

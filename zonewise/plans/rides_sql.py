@@ -251,3 +251,32 @@ SELECT shard_id, seq_no, "timestamp", device_id, coalesce(speed_km_per_h, 0) AS
        CASE WHEN speed_km_per_h > threshold_speed THEN 'Red zone' ELSE 'Safe zone' END AS zone
 FROM in_force WHERE place = 1
 """
+
+#: Time held cut at midnight by comparing it with the day's bounds.
+DAILY_RIDE_TOTALS_SQL = DEVICE_READINGS_CTES + """,
+neighbours AS (
+  SELECT *, epoch_us("timestamp") AS us, lead(epoch_us("timestamp")) OVER w AS next_us,
+         lead(elevation_m) OVER w AS next_elevation
+  FROM device_readings WINDOW w AS (PARTITION BY device_id ORDER BY "timestamp", seq_no, shard_id)
+),
+held AS (
+  SELECT *, CASE WHEN next_us - us <= 30000000 THEN next_us ELSE us END AS held_until,
+         CASE WHEN next_us - us <= 30000000 AND next_elevation > elevation_m
+              THEN next_elevation::BIGINT - elevation_m END AS ascent
+  FROM neighbours
+),
+days AS (SELECT DISTINCT device_id, us // 86400000000 AS day FROM held),
+parts AS (
+  SELECT d.device_id, d.day, h.us // 86400000000 = d.day AS own, speed_km_per_h, power_watts,
+         greatest(0, least(held_until, (d.day + 1) * 86400000000) - greatest(us, d.day * 86400000000)) AS lasts,
+         CASE WHEN held_until // 86400000000 = d.day THEN ascent END AS rise
+  FROM days d JOIN held h ON h.device_id = d.device_id
+   AND (us // 86400000000 = d.day OR held_until // 86400000000 = d.day)
+)
+SELECT device_id, DATE '1970-01-01' + day::INT AS day, count(*) FILTER (own) AS readings,
+       coalesce(sum(lasts), 0)::BIGINT AS riding_micros,
+       coalesce(sum(speed_km_per_h::HUGEINT * lasts), 0)::DOUBLE / 3.6e9 AS distance_km,
+       coalesce(sum(power_watts::HUGEINT * lasts), 0)::DOUBLE / 1e9 AS work_kj,
+       coalesce(sum(rise), 0)::BIGINT AS ascent_m
+FROM parts GROUP BY device_id, day
+"""
