@@ -127,6 +127,15 @@ def test_licenses_named_without_a_version(spark):
     assert all((score > 0) == bool(labels) for labels, score in got.values())
 
 
+def test_a_long_text_of_licenses(spark):
+    """A made-up text with more matches than one block holds."""
+    count = 3 * licenses.BLOCK + 5
+    docs = spark.createDataFrame([(1, "Under the MIT license. " * count)], "doc_id long, text string")
+    row = licenses.scan_licenses(docs).first()
+    assert [x.start for x in row.phrases] == [4 * i for i in range(count)]
+    assert [x.start for x in row.detections] == [4 * i + 1 for i in range(count)]  # "the MIT license"
+
+
 def test_every_license_sentence_has_a_keyword():
     for _, pattern in licenses.NOTICES + licenses.SENTENCES:
         assert set(licenses.KEYWORDS) & set(re.findall("[a-z]+", pattern)), pattern

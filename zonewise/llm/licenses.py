@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -232,21 +234,44 @@ def _blanks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+#: Items that share one array while they are put out.
+BLOCK = 256
+
+
+def _running(items: Column, state: Column, none: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """All arrays that ``step`` makes of the state and the next item, put together.
+
+    It also returns the next state. ``none`` is an empty array of the result's
+    type. Appending copies an array, so a long one is made in blocks.
+    """
+    def add(done: Column, item: Column) -> Column:
+        following, out = step(done["state"], item)
+        return F.struct(following.alias("state"), F.concat(done["out"], out).alias("out"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        items_done = F.aggregate(block, F.struct(done["state"].alias("state"), none.alias("out")), add)
+        return let(items_done, lambda x: F.struct(
+            x["state"].alias("state"), F.concat(done["blocks"], F.array(x["out"])).alias("blocks")
+        ))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice(items, start, F.lit(BLOCK)))
+    start = F.struct(state.alias("state"), F.array(none).alias("blocks"))
+    return F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["blocks"]))
+
+
 def _places(line: Column, pattern: Column) -> Column:
     """(start, n) in words of every match in ``line``, which has a blank before each word.
 
     ``pattern`` starts with a blank, so that the blanks before a match count the words.
     """
     def spans(parts: Column) -> Column:
-        def add(state: Column, i: Column) -> Column:
-            start = state["at"] + _blanks(F.get(parts["between"], i))
-            n = _blanks(F.get(parts["hits"], i))
-            span = F.array(F.struct(start.alias("start"), n.alias("n")))
-            return F.struct((start + n).alias("at"), F.concat(state["spans"], span).alias("spans"))
+        def add(at: Column, i: Column) -> tuple[Column, Column]:
+            start, n = at + _blanks(F.get(parts["between"], i)), _blanks(F.get(parts["hits"], i))
+            return start + n, F.array(F.struct(start.alias("start"), n.alias("n")))
 
-        none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
         each = F.transform(parts["hits"], lambda _, i: i)
-        return F.aggregate(each, none, add, lambda state: state["spans"])
+        return _running(each, F.lit(0), F.array().cast(_SPANS), add)
 
     hits = F.regexp_extract_all(line, pattern, F.lit(0))
     return let(F.struct(hits.alias("hits"), F.split(line, pattern, -1).alias("between")), spans)
@@ -288,29 +313,23 @@ def _rules(line: Column) -> Column:
 def _versioned(found: Column) -> Column:
     """``found`` without names of a family of which a version was found too."""
     families = [label for label, _ in FAMILIES]
-    return F.filter(
-        found,
-        lambda x: ~(x["label"].isin(families) & F.exists(found, lambda y: F.startswith(y["label"], F.concat(x["label"], F.lit("-"))))),
-    )
+    labels = F.array_distinct(F.transform(found, lambda x: x["label"]))
+    explained = let(labels, lambda named: F.filter(
+        named, lambda x: x.isin(families) & F.exists(named, lambda y: F.startswith(y, F.concat(x, F.lit("-"))))
+    ))
+    return let(explained, lambda gone: F.filter(found, lambda x: ~F.array_contains(gone, x["label"])))
 
 
 def _outermost(found: Column) -> Column:
     """Detections that lie in no other one of the same or a better priority."""
-    best = F.struct(
-        F.array(*[F.lit(-1)] * SENTENCE_PRIORITY).alias("ends"),
-        F.filter(found, lambda _: F.lit(False)).alias("kept"),
-    )
-
-    def add(state: Column, x: Column) -> Column:
+    def add(ends: Column, x: Column) -> tuple[Column, Column]:
         end = x["start"] + x["n"]
-        covered = F.array_max(F.slice(state["ends"], 1, x["priority"])) >= end
-        ends = F.transform(
-            state["ends"], lambda e, i: F.when(i == x["priority"] - 1, F.greatest(e, end)).otherwise(e)
-        )
-        kept = F.when(covered, state["kept"]).otherwise(F.concat(state["kept"], F.array(x)))
-        return F.struct(ends.alias("ends"), kept.alias("kept"))
+        covered = F.array_max(F.slice(ends, 1, x["priority"])) >= end
+        longer = F.transform(ends, lambda e, i: F.when(i == x["priority"] - 1, F.greatest(e, end)).otherwise(e))
+        return longer, F.filter(F.array(x), lambda _: ~covered)
 
-    return F.aggregate(found, best, add, lambda state: state["kept"])
+    ends = F.array(*[F.lit(-1)] * SENTENCE_PRIORITY)
+    return _running(found, ends, F.filter(found, lambda _: F.lit(False)), add)
 
 
 def _detections(line: Column) -> Column:
