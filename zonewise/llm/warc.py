@@ -33,15 +33,19 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Per page and digest, the page that keeps the payload: ``original``.
 
     Of equal payloads of ``min_bytes`` or more, that is the largest ``page_id``.
-    Only ids and digests are shuffled, and the largest id is found before the
-    shuffle, so a payload that a third of all pages share is no hot key.
+    Only ids, digests and sizes are shuffled. The largest id is found before the
+    shuffle, and Spark can split the pages that share a very common payload.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     headers = pages.select(
         "page_id", payload_digest(payload).alias("digest"), F.octet_length(payload).alias("size")
     ).distinct()
-    originals = headers.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("original"))
-    return headers.join(originals, "digest", "left").select("page_id", "digest", F.coalesce("original", "page_id").alias("original"))
+    originals = headers.where(F.col("size") >= min_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("original"), F.max("size").alias("size")
+    )
+    # Equal digests have equal sizes. With both as keys, rows are dealt anew for the
+    # join, and no aggregate keeps Spark from splitting them.
+    return headers.join(originals, ["digest", "size"], "left").select("page_id", "digest", F.coalesce("original", "page_id").alias("original"))
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
