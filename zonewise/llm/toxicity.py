@@ -198,7 +198,9 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[Network
     texts = docs.select("doc_id", "text", F.coalesce(lang, F.lit("")).alias("lang")).where(F.length("text") <= training.max_chars)
     # At most `documents` ids and labels, so texts need no shuffle to meet them.
     chosen = texts.join(F.broadcast(some(0).unionAll(some(1))), "doc_id")
-    rows = chosen.select("lang", "toxic", F.xxhash64("doc_id").alias("order"), "text")
+    # One text each, however many rows share an id.
+    single = chosen.groupBy("doc_id", "toxic").agg(F.min(F.struct("text", "lang")).alias("first"))
+    rows = single.select("first.lang", "toxic", F.xxhash64("doc_id").alias("order"), "first.text")
     sample = rows.toPandas().sort_values(["order", "lang", "text"]).reset_index(drop=True)
     known = WordBuckets()
     buckets = [known.rows(text) for text in sample["text"]]
