@@ -31,7 +31,8 @@ def rotate_perspectives(
     in parts of ``part_turns`` turns in this order, whatever their numbers, so
     that no endless dialogue lands in one row. Rows without a ``conv_id`` form
     one conversation. A NULL speaker is called "unknown", a
-    NULL text is empty. Other columns are ignored.
+    NULL text is empty. Other columns are ignored. Marks of the template that
+    stand in a text or name get a blank inside, so that they end no turn.
     """
     said = turns.select(
         "conv_id",
@@ -41,9 +42,10 @@ def rotate_perspectives(
             F.coalesce("text", F.lit("")).alias("text"),
         ).alias("said"),
     )
-    # At most one conversation in part_turns rows is long.
     sizes = said.groupBy("conv_id").agg(F.count("*").alias("size")).where(F.col("size") > part_turns)
-    long = F.broadcast(sizes.select(F.col("conv_id").alias("long_id"))), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    # The hash deals all rows anew for the join, where Spark can split a long conversation.
+    ids = sizes.select(F.col("conv_id").alias("long_id"), F.xxhash64("conv_id").alias("long_hash"))
+    long = ids, F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.xxhash64("conv_id") == F.col("long_hash"))
     short = said.join(*long, "left_anti").select("conv_id", F.lit(0).cast("long").alias("part"), "said")
     dealt = short.unionAll(_in_parts(said.join(*long, "left_semi"), part_turns))
     parts = dealt.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
@@ -83,6 +85,10 @@ def _in_parts(said: DataFrame, part_turns: int) -> DataFrame:
     return placed.select("*", part).select("conv_id", "part", F.explode(F.array_repeat("said", copies.cast("int"))).alias("said"))
 
 
+def _unmarked(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
 def _render(turns: Column, participant: Column, narrators: tuple[str, ...]) -> Column:
     """Struct of the rendered ``text`` and its ``mask``."""
     def piece(turn: Column) -> Column:
@@ -90,9 +96,9 @@ def _render(turns: Column, participant: Column, narrators: tuple[str, ...]) -> C
         head = (
             F.when(own, F.lit(TURN.format(role="assistant")))
             .when(turn["who"].isin(*narrators), F.lit(TURN.format(role="system")))
-            .otherwise(F.concat(F.lit("<|user name="), turn["who"], F.lit("|>\n")))
+            .otherwise(F.concat(F.lit("<|user name="), _unmarked(turn["who"]), F.lit("|>\n")))
         )
-        body = F.concat(turn["text"], F.lit(END))
+        body = F.concat(_unmarked(turn["text"]), F.lit(END))
         return F.struct(head.alias("head"), body.alias("body"), own.alias("own"))
 
     def masked(pieces: Column) -> Column:
